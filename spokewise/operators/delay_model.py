@@ -105,9 +105,9 @@ def fit_delay_model(known: DataFrame) -> DataFrame:
     r2 = 1.0 - ss["rss"] / ss["tss"] if ss["tss"] else float("nan")
     rows = []
     for i, term in enumerate(TERMS):
-        se = math.sqrt(cov[i, i]) if cov[i, i] >= 0 else float("nan")
-        t = beta[i] / se if se else float("nan")
-        rows.append((term, float(beta[i]), se, t, t_two_sided_p(t, dof), r2, int(n)))
+        se = math.sqrt(float(cov[i, i])) if cov[i, i] >= 0 else float("nan")
+        t = float(beta[i]) / se if se else float("nan")
+        rows.append((term, float(beta[i]), se, t, float(t_two_sided_p(t, dof)), float(r2), int(n)))
     return spark.createDataFrame(
         rows,
         "term string, estimate double, std_error double, t_value double, p_value double, r_squared double, n bigint",

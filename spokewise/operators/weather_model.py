@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.sources.tables import cut_lineage
+
 TERMS = (
     "const", "b_weekday", "b_expansion", "b_weather", "b_precip", "b_snow",
     "weather_scurve_center", "weather_scurve_width",
@@ -62,20 +64,26 @@ def predict(theta, df: DataFrame) -> Column:
 
 
 def _normal_sums(df: DataFrame, theta) -> tuple[np.ndarray, np.ndarray, float, int]:
-    v = _inputs(df)
-    f, jac, _ = model_column(theta, v)
-    r = v["y"] - f
-    k = len(jac)
-    aggs = [F.sum(jac[i] * jac[j]).alias(f"a{i}_{j}") for i in range(k) for j in range(i, k)]
-    aggs += [F.sum(jac[i] * r).alias(f"g{i}") for i in range(k)]
-    aggs += [F.sum(r * r).alias("sse"), F.count(F.lit(1)).alias("n")]
-    row = df.agg(*aggs).first()
-    jtj = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            jtj[i, j] = jtj[j, i] = row[f"a{i}_{j}"] if row[f"a{i}_{j}"] is not None else np.nan
-    jtr = np.array([row[f"g{i}"] if row[f"g{i}"] is not None else np.nan for i in range(k)])
-    return jtj, jtr, row["sse"] if row["sse"] is not None else np.nan, row["n"]
+    """JᵀJ, Jᵀr, squared error and row count at ``theta``, summed across partitions.
+
+    Each partition reduces its rows to 46 numbers with vectorised NumPy; only
+    those partial sums (one row per partition) reach the driver.
+    """
+    theta = [float(t) for t in theta]
+    k = len(TERMS)
+
+    def partial(batches):
+        jtj, jtr, sse, n = np.zeros((k, k)), np.zeros(k), 0.0, 0
+        for frame in batches:
+            if len(frame):
+                a, g, e, m = _numpy_sums(frame)(theta)
+                jtj, jtr, sse, n = jtj + a, jtr + g, sse + e, n + m
+        yield pd.DataFrame({"jtj": [jtj.ravel().tolist()], "jtr": [jtr.tolist()], "sse": [sse], "n": [n]})
+
+    parts = df.mapInPandas(partial, "jtj array<double>, jtr array<double>, sse double, n bigint").collect()
+    jtj = sum((np.array(p["jtj"]).reshape(k, k) for p in parts), np.zeros((k, k)))
+    jtr = sum((np.array(p["jtr"]) for p in parts), np.zeros(k))
+    return jtj, jtr, float(sum(p["sse"] for p in parts)), int(sum(p["n"] for p in parts))
 
 
 def levenberg_marquardt(sums, theta0, max_iter: int = MAX_ITER):
@@ -155,11 +163,8 @@ class WeatherFit:
 
 def fit_weather_model(daily: DataFrame, start=START, max_iter: int = MAX_ITER) -> WeatherFit:
     """System-wide fit on training days; the day table is cached across iterations."""
-    train = training_days(daily).cache()
-    try:
-        theta, ok, jtj, sse, n = levenberg_marquardt(lambda th: _normal_sums(train, th), start, max_iter)
-    finally:
-        train.unpersist()
+    train = cut_lineage(training_days(daily))
+    theta, ok, jtj, sse, n = levenberg_marquardt(lambda th: _normal_sums(train, th), start, max_iter)
     return WeatherFit(theta, ok, jtj, sse, n)
 
 

@@ -1,0 +1,391 @@
+"""Reference SQL for DuckDB over the same input tables, registered as views by name.
+
+Each statement states what a named query returns in plain SQL, written
+independently of the Spark code (brute-force joins where the Spark version
+uses a cleverer plan), so the two can be compared row for row.
+"""
+
+from __future__ import annotations
+
+# Trip ingest in SQL: file selection, null markers, both time layouts,
+# whole-file rejection, id = file ordinal * 2^32 + line number.
+TRIP_LINES_SQL = r"""
+raw_lines AS (
+  SELECT source_file, line_number, 'legacy' AS layout,
+         trip_duration, start_time, stop_time, start_station_id, start_station_name,
+         start_station_latitude, start_station_longitude, end_station_id, end_station_name,
+         end_station_latitude, end_station_longitude, bike_id, user_type, birth_year, gender,
+         CAST(NULL AS VARCHAR) AS ride_id, CAST(NULL AS VARCHAR) AS rideable_type
+  FROM legacy_rides
+  UNION ALL
+  SELECT source_file, line_number, 'modern',
+         NULL, start_time, stop_time, start_station_id, start_station_name,
+         start_station_latitude, start_station_longitude, end_station_id, end_station_name,
+         end_station_latitude, end_station_longitude, NULL, user_type, NULL, NULL,
+         ride_id, rideable_type
+  FROM modern_rides
+),
+kept AS (
+  SELECT * FROM raw_lines
+  WHERE regexp_matches(source_file, '^[^/]+/[^/]+/[^/]+$') OR regexp_matches(source_file, '^2024[^/]*$')
+),
+scrubbed AS (
+  SELECT source_file, line_number,
+    CASE WHEN trip_duration IN ('', '\N') THEN NULL ELSE trip_duration END AS trip_duration,
+    CASE WHEN start_time IN ('', '\N') THEN NULL ELSE start_time END AS start_time,
+    CASE WHEN stop_time IN ('', '\N') THEN NULL ELSE stop_time END AS stop_time,
+    CASE WHEN start_station_id IN ('', '\N') THEN NULL ELSE start_station_id END AS start_station_id,
+    CASE WHEN start_station_name IN ('', '\N') THEN NULL ELSE start_station_name END AS start_station_name,
+    CASE WHEN start_station_latitude IN ('', '\N') THEN NULL ELSE start_station_latitude END AS slat,
+    CASE WHEN start_station_longitude IN ('', '\N') THEN NULL ELSE start_station_longitude END AS slon,
+    CASE WHEN end_station_id IN ('', '\N') THEN NULL ELSE end_station_id END AS end_station_id,
+    CASE WHEN end_station_name IN ('', '\N') THEN NULL ELSE end_station_name END AS end_station_name,
+    CASE WHEN end_station_latitude IN ('', '\N') THEN NULL ELSE end_station_latitude END AS elat,
+    CASE WHEN end_station_longitude IN ('', '\N') THEN NULL ELSE end_station_longitude END AS elon,
+    CASE WHEN bike_id IN ('', '\N') THEN NULL ELSE bike_id END AS bike_id,
+    CASE WHEN user_type IN ('', '\N') THEN NULL ELSE user_type END AS user_type,
+    CASE WHEN birth_year IN ('', '\N', 'NULL') THEN NULL ELSE birth_year END AS birth_year,
+    CASE WHEN gender IN ('', '\N', 'NULL') THEN NULL ELSE gender END AS gender,
+    CASE WHEN ride_id IN ('', '\N') THEN NULL ELSE ride_id END AS ride_id,
+    CASE WHEN rideable_type IN ('', '\N') THEN NULL ELSE rideable_type END AS rideable_type
+  FROM kept
+),
+typed AS (
+  SELECT source_file, line_number,
+    trip_duration AS t_dur, TRY_CAST(trip_duration AS DOUBLE) AS trip_duration,
+    start_time AS t_start,
+    CASE WHEN regexp_matches(start_time, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$') THEN TRY_CAST(start_time AS TIMESTAMP)
+         ELSE coalesce(try_strptime(start_time, '%m/%d/%Y %H:%M:%S'), try_strptime(start_time, '%m/%d/%Y %H:%M')) END AS start_time,
+    stop_time AS t_stop,
+    CASE WHEN regexp_matches(stop_time, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$') THEN TRY_CAST(stop_time AS TIMESTAMP)
+         ELSE coalesce(try_strptime(stop_time, '%m/%d/%Y %H:%M:%S'), try_strptime(stop_time, '%m/%d/%Y %H:%M')) END AS stop_time,
+    start_station_id, start_station_name, end_station_id, end_station_name,
+    slat AS t_slat, TRY_CAST(slat AS DECIMAL(18,15)) AS slat,
+    slon AS t_slon, TRY_CAST(slon AS DECIMAL(18,15)) AS slon,
+    elat AS t_elat, TRY_CAST(elat AS DECIMAL(18,15)) AS elat,
+    elon AS t_elon, TRY_CAST(elon AS DECIMAL(18,15)) AS elon,
+    bike_id AS t_bike, TRY_CAST(bike_id AS INTEGER) AS bike_id,
+    user_type,
+    birth_year AS t_by, CAST(round(TRY_CAST(birth_year AS DECIMAL(38,10))) AS INTEGER) AS birth_year,
+    gender AS t_g, CAST(round(TRY_CAST(gender AS DECIMAL(38,10))) AS INTEGER) AS gender,
+    ride_id, rideable_type
+  FROM scrubbed
+),
+flagged AS (
+  SELECT *,
+    (t_dur IS NOT NULL AND trip_duration IS NULL) OR (t_start IS NOT NULL AND start_time IS NULL)
+    OR (t_stop IS NOT NULL AND stop_time IS NULL) OR (t_slat IS NOT NULL AND slat IS NULL)
+    OR (t_slon IS NOT NULL AND slon IS NULL) OR (t_elat IS NOT NULL AND elat IS NULL)
+    OR (t_elon IS NOT NULL AND elon IS NULL) OR (t_bike IS NOT NULL AND bike_id IS NULL)
+    OR (t_by IS NOT NULL AND birth_year IS NULL) OR (t_g IS NOT NULL AND gender IS NULL) AS bad
+  FROM typed
+),
+files AS (
+  SELECT source_file, NOT bool_or(bad) AS file_ok,
+         row_number() OVER (ORDER BY source_file) AS ordinal
+  FROM flagged GROUP BY source_file
+),
+lines AS (
+  SELECT f.*, CAST(files.ordinal * 4294967296 + f.line_number AS BIGINT) AS id
+  FROM flagged f JOIN files USING (source_file) WHERE files.file_ok
+)
+"""
+
+
+def _norm(col: str) -> str:
+    return (
+        f"CASE WHEN start_time >= TIMESTAMP '2021-02-01 00:00:00' THEN "
+        f"(CASE WHEN regexp_matches({col}, '^\\d+\\.\\d$') THEN {col} || '0' ELSE {col} END) "
+        f"WHEN start_time < TIMESTAMP '2021-02-01 00:00:00' THEN regexp_replace({col}, '\\.00?$', '') END"
+    )
+
+
+TRIPS_SQL = (
+    "WITH "
+    + TRIP_LINES_SQL
+    + """,
+trips AS (
+  SELECT id, trip_duration, start_time, stop_time,
+    """
+    + _norm("start_station_id")
+    + """ AS start_station_id,
+    """
+    + _norm("end_station_id")
+    + """ AS end_station_id,
+    bike_id, user_type, birth_year, gender, ride_id, rideable_type,
+    nullif(slat, 0) AS start_latitude, nullif(slon, 0) AS start_longitude,
+    nullif(elat, 0) AS end_latitude, nullif(elon, 0) AS end_longitude,
+    start_station_name, end_station_name
+  FROM lines WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL
+)
+"""
+)
+
+HOLIDAYS_SQL = (
+    "(DATE '2013-07-04', DATE '2013-09-02', DATE '2013-11-28', DATE '2013-11-29', DATE '2013-12-24', "
+    "DATE '2013-12-25', DATE '2014-01-01', DATE '2014-01-20', DATE '2014-02-17', DATE '2014-05-26', "
+    "DATE '2014-07-04', DATE '2014-09-01', DATE '2014-11-27', DATE '2014-11-28', DATE '2014-12-24', "
+    "DATE '2014-12-25', DATE '2015-01-01', DATE '2015-01-19', DATE '2015-02-16', DATE '2015-05-25', "
+    "DATE '2015-07-03', DATE '2015-09-07', DATE '2015-11-26', DATE '2015-11-27', DATE '2015-12-24', "
+    "DATE '2015-12-25')"
+)
+
+RUSH = "dayofweek(start_time) BETWEEN 1 AND 5 AND hour(start_time) IN (7, 8, 9, 17, 18, 19)"
+SINCE = "CAST(start_time AS DATE) >= DATE '2015-09-01'"
+
+TRIP_INGEST_SQL = TRIPS_SQL + "SELECT * FROM trips"
+
+DOCKLESS_TRIP_INGEST_SQL = (
+    "WITH "
+    + TRIP_LINES_SQL
+    + """
+SELECT id, trip_duration, start_time, stop_time, slat AS start_latitude, slon AS start_longitude,
+       elat AS end_latitude, elon AS end_longitude, bike_id, user_type, birth_year, gender, ride_id, rideable_type
+FROM lines WHERE start_station_id IS NULL OR end_station_id IS NULL
+"""
+)
+
+STATION_PAIR_COUNTS_SQL = TRIPS_SQL + f"""
+SELECT start_station_id, end_station_id, count(*) AS count FROM trips WHERE {SINCE} GROUP BY 1, 2"""
+
+RUSH_HOUR_PAIR_COUNTS_SQL = TRIPS_SQL + f"""
+SELECT start_station_id, end_station_id, count(*) AS count FROM trips WHERE {SINCE} AND {RUSH} GROUP BY 1, 2"""
+
+WEEKDAY_HOURLY_PAIR_COUNTS_SQL = TRIPS_SQL + f"""
+SELECT CAST(start_time AS DATE) AS date, CAST(hour(start_time) AS INTEGER) AS hour, start_station_id, end_station_id,
+       count(*) AS trips
+FROM trips WHERE {SINCE} AND dayofweek(start_time) BETWEEN 1 AND 5 GROUP BY 1, 2, 3, 4"""
+
+HOURLY_PROFILE_SQL = TRIPS_SQL + f"""
+SELECT CAST(hour(start_time) AS INTEGER) AS hour, dayofweek(start_time) BETWEEN 1 AND 5 AS weekday,
+       count(*) AS trips, count(DISTINCT CAST(start_time AS DATE)) AS number_of_days,
+       count(*) / count(DISTINCT CAST(start_time AS DATE)) AS avg
+FROM trips WHERE {SINCE} GROUP BY 1, 2"""
+
+DAILY_STATION_PRESENCE_SQL = TRIPS_SQL + """
+SELECT DISTINCT CAST(start_time AS DATE) AS date, start_station_id AS station_id FROM trips
+UNION
+SELECT DISTINCT CAST(start_time AS DATE), end_station_id FROM trips"""
+
+DAILY_BIKE_PRESENCE_SQL = TRIPS_SQL + """
+SELECT DISTINCT CAST(start_time AS DATE) AS date, bike_id FROM trips"""
+
+
+def _rolling(presence: str, key: str, out: str) -> str:
+    # Brute force: every calendar day joined to every presence row of its 28-day window.
+    return TRIPS_SQL + f""",
+presence AS ({presence}),
+days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2013-08-01', DATE '2016-01-01', INTERVAL 1 DAY) t(d))
+SELECT days.date, count(DISTINCT p.{key}) AS {out}
+FROM days JOIN presence p ON p.date BETWEEN days.date - INTERVAL 27 DAY AND days.date
+GROUP BY days.date"""
+
+
+ROLLING_ACTIVE_STATIONS_SQL = _rolling(
+    "SELECT CAST(start_time AS DATE) AS date, start_station_id AS station_id FROM trips "
+    "UNION SELECT CAST(start_time AS DATE), end_station_id FROM trips",
+    "station_id", "stations",
+)
+ROLLING_ACTIVE_BIKES_SQL = _rolling(
+    "SELECT DISTINCT CAST(start_time AS DATE) AS date, bike_id FROM trips", "bike_id", "bikes"
+)
+
+BIKE_NEXT_TRIP_SQL = TRIPS_SQL + """,
+seq AS (
+  SELECT id, bike_id, start_time, stop_time, end_station_id,
+    lead(start_station_id) OVER (PARTITION BY bike_id ORDER BY start_time, id) AS next_start_station_id,
+    lead(start_time) OVER (PARTITION BY bike_id ORDER BY start_time, id) AS next_start_time
+  FROM trips WHERE bike_id IS NOT NULL
+)
+SELECT * FROM seq WHERE next_start_station_id IS NOT NULL"""
+
+_DROPS = BIKE_NEXT_TRIP_SQL.replace("SELECT * FROM seq WHERE next_start_station_id IS NOT NULL", "")
+_DROPS_CTE = _DROPS + ", drops AS (SELECT * FROM seq WHERE next_start_station_id IS NOT NULL)\n"
+_MOVED = "sum(CAST(end_station_id <> next_start_station_id AS BIGINT))"
+
+STATION_TRANSFERS_SQL = _DROPS_CTE + f"""
+SELECT end_station_id, count(*) AS total_drop_offs, {_MOVED} AS transported_to_other_station
+FROM drops GROUP BY 1"""
+
+STATION_MONTH_TRANSFERS_SQL = _DROPS_CTE + f"""
+SELECT CAST(date_trunc('month', stop_time) AS DATE) AS month, end_station_id, count(*) AS total_drop_offs,
+       {_MOVED} AS transported_to_other_station
+FROM drops GROUP BY 1, 2"""
+
+STATION_HOUR_TRANSFERS_SQL = _DROPS_CTE + f"""
+SELECT CAST(hour(stop_time) AS INTEGER) AS hour, end_station_id, count(*) AS total_drop_offs,
+       {_MOVED} AS transported_to_other_station
+FROM drops GROUP BY 1, 2"""
+
+TRANSFER_RATE_SQL = _DROPS_CTE + f"""
+SELECT CAST({_MOVED} AS DOUBLE) / count(*) AS frac FROM drops"""
+
+MONTHLY_TRANSFER_RATE_SQL = _DROPS_CTE + f"""
+SELECT CAST(date_trunc('month', stop_time) AS DATE) AS month, CAST({_MOVED} AS DOUBLE) / count(*) AS frac,
+       count(*) AS total
+FROM drops GROUP BY 1"""
+
+_CLASSES = TRIPS_SQL + """,
+subs AS (
+  SELECT *, CAST(year(start_time) - birth_year AS INTEGER) AS age FROM trips
+  WHERE user_type = 'Subscriber' AND gender IN (1, 2) AND birth_year >= 1920
+)
+"""
+
+HOURLY_ANONYMITY_CLASSES_SQL = _CLASSES + """
+SELECT date_trunc('hour', start_time) AS truncated_to_hour, start_station_id, gender, age, count(*) AS count
+FROM subs GROUP BY 1, 2, 3, 4"""
+
+DAILY_ANONYMITY_CLASSES_SQL = _CLASSES + """
+SELECT CAST(start_time AS DATE) AS truncated_to_day, start_station_id, gender, age, count(*) AS count
+FROM subs GROUP BY 1, 2, 3, 4"""
+
+UNIQUE_TRIP_FRACTION_SQL = _CLASSES + """,
+h AS (SELECT count(*) AS c FROM subs GROUP BY date_trunc('hour', start_time), start_station_id, gender, age),
+d AS (SELECT count(*) AS c FROM subs GROUP BY CAST(start_time AS DATE), start_station_id, gender, age)
+SELECT 'hourly' AS granularity, CAST(count_if(c = 1) AS DOUBLE) / sum(c) AS uniq_frac FROM h
+UNION ALL
+SELECT 'daily', CAST(count_if(c = 1) AS DOUBLE) / sum(c) FROM d"""
+
+WEATHER_LOAD_SQL = """
+SELECT station_id, station_name, date, precipitation, snow_depth, snowfall, max_temperature, min_temperature,
+       CASE WHEN average_wind_speed = -9999 THEN NULL ELSE average_wind_speed END AS average_wind_speed
+FROM weather_daily"""
+
+ROUTE_LEGS_LOAD_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY start_station_id, end_station_id, number ORDER BY id) AS rn
+  FROM route_legs) WHERE rn = 1"""
+
+EXPECTED_DURATIONS_SQL = """
+WITH legs AS (""" + ROUTE_LEGS_LOAD_SQL + """)
+SELECT start_station_id, end_station_id, sum(duration) AS duration_in_seconds,
+  sum(2 * 6371008.771 * asin(sqrt(pow(sin(radians(CAST(end_latitude AS DOUBLE) - CAST(start_latitude AS DOUBLE)) / 2), 2)
+    + cos(radians(CAST(start_latitude AS DOUBLE))) * cos(radians(CAST(end_latitude AS DOUBLE)))
+    * pow(sin(radians(CAST(end_longitude AS DOUBLE) - CAST(start_longitude AS DOUBLE)) / 2), 2)))) AS distance_in_meters
+FROM legs GROUP BY 1, 2"""
+
+SEGMENT_TRAFFIC_SQL = STATION_PAIR_COUNTS_SQL.replace(
+    f"\nSELECT start_station_id, end_station_id, count(*) AS count FROM trips WHERE {SINCE} GROUP BY 1, 2",
+    f""",
+od AS (SELECT start_station_id, end_station_id, count(*) AS count FROM trips WHERE {SINCE} GROUP BY 1, 2),
+legs AS ({ROUTE_LEGS_LOAD_SQL})
+SELECT l.start_latitude, l.start_longitude, l.end_latitude, l.end_longitude, sum(od.count) AS total
+FROM od JOIN legs l USING (start_station_id, end_station_id)
+WHERE od.start_station_id <> od.end_station_id
+GROUP BY 1, 2, 3, 4""",
+)
+
+OFFICIAL_STATION_LOAD_SQL = """
+SELECT id AS normalized_id, name, latitude, longitude, 'website' AS data_source FROM station_list"""
+
+
+def _inference(distinct: bool) -> str:
+    pool = "UNION" if distinct else "UNION ALL"
+    return TRIPS_SQL + f""",
+recs AS (
+  SELECT start_station_id AS id, start_station_name AS name, start_latitude AS lat, start_longitude AS lon FROM trips
+  {pool}
+  SELECT end_station_id, end_station_name, end_latitude, end_longitude FROM trips
+),
+unlisted AS (SELECT * FROM recs WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM station_list)),
+counted AS (
+  SELECT id, name, CAST(round(lat, 4) AS DOUBLE) AS latitude, CAST(round(lon, 4) AS DOUBLE) AS longitude,
+         count(*) AS n
+  FROM unlisted GROUP BY 1, 2, 3, 4
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY n DESC, name ASC NULLS LAST,
+                               latitude ASC NULLS LAST, longitude ASC NULLS LAST) AS rn
+  FROM counted
+)
+SELECT id AS normalized_id, name, latitude, longitude, 'trips_data' AS data_source FROM ranked WHERE rn = 1"""
+
+
+STATION_INFERENCE_SQL = _inference(True)
+STATION_INFERENCE_TRIP_WEIGHTED_SQL = _inference(False)
+
+STATION_UPSERT_SQL = STATION_INFERENCE_SQL.replace(
+    "SELECT id AS normalized_id, name, latitude, longitude, 'trips_data' AS data_source FROM ranked WHERE rn = 1",
+    """, inferred AS (
+  SELECT id AS normalized_id, name, latitude, longitude, 'trips_data' AS data_source FROM ranked WHERE rn = 1)
+SELECT * FROM inferred
+UNION ALL
+SELECT id, name, latitude, longitude, 'website' FROM station_list
+WHERE id NOT IN (SELECT normalized_id FROM inferred)""",
+)
+
+_RIDES = TRIPS_SQL + f""",
+expected AS ({EXPECTED_DURATIONS_SQL.replace(chr(10) + "WITH legs AS (", "SELECT * FROM (WITH legs AS (", 1)})),
+rides AS (
+  SELECT t.id AS trip_id,
+    CASE WHEN gender = 1 THEN 'male' WHEN gender = 2 THEN 'female' ELSE 'unknown' END AS gender,
+    CAST(year(start_time) - birth_year AS INTEGER) AS age, user_type, trip_duration,
+    e.duration_in_seconds AS expected_duration, e.distance_in_meters
+  FROM trips t JOIN expected e USING (start_station_id, end_station_id)
+  WHERE trip_duration < 5400 AND e.duration_in_seconds > 120 AND {RUSH}
+    AND CAST(start_time AS DATE) NOT IN {HOLIDAYS_SQL}
+),
+speeds AS (
+  SELECT *, trip_duration - expected_duration AS difference,
+    distance_in_meters / 1609.344 AS distance_in_miles,
+    CASE WHEN trip_duration <> 0 THEN distance_in_meters / 1609.344 / (trip_duration / 3600) END AS trip_mph,
+    CASE WHEN expected_duration <> 0 THEN distance_in_meters / 1609.344 / (expected_duration / 3600) END AS expected_mph
+  FROM rides
+)
+"""
+
+RUSH_HOUR_RIDES_SQL = _RIDES + "SELECT * FROM rides"
+
+SPEED_QUANTILES_SQL = _RIDES + """
+SELECT unnest([0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99]::DOUBLE[]) AS prob,
+       unnest(quantile_cont(trip_mph, [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99])) AS trip_mph
+FROM speeds WHERE trip_mph IS NOT NULL"""
+
+SPEED_BY_USER_TYPE_SQL = _RIDES + """,
+bucketed AS (
+  SELECT *, CASE WHEN distance_in_miles >= 0 AND distance_in_miles < 1 THEN '<1 mile'
+                 WHEN distance_in_miles >= 1 AND distance_in_miles < 1.5 THEN '1–1.5 miles'
+                 WHEN distance_in_miles >= 1.5 AND distance_in_miles < 2 THEN '1.5–2 miles'
+                 WHEN distance_in_miles >= 2 AND distance_in_miles < 20 THEN '≥2 miles' END AS distance_bucket
+  FROM speeds WHERE trip_mph > 4 AND trip_mph < 35
+)
+SELECT distance_bucket, user_type, avg(difference) AS mean_diff, stddev_samp(difference) AS sd_diff,
+       avg(trip_mph) AS mean_mph, stddev_samp(trip_mph) AS sd_mph, count(*) AS count
+FROM bucketed GROUP BY 1, 2"""
+
+
+def queries() -> dict[str, str]:
+    """Reference SQL by query name."""
+    return {
+        "trip_ingest": TRIP_INGEST_SQL,
+        "dockless_trip_ingest": DOCKLESS_TRIP_INGEST_SQL,
+        "station_pair_counts": STATION_PAIR_COUNTS_SQL,
+        "rush_hour_pair_counts": RUSH_HOUR_PAIR_COUNTS_SQL,
+        "weekday_hourly_pair_counts": WEEKDAY_HOURLY_PAIR_COUNTS_SQL,
+        "hourly_profile": HOURLY_PROFILE_SQL,
+        "daily_station_presence": DAILY_STATION_PRESENCE_SQL,
+        "daily_bike_presence": DAILY_BIKE_PRESENCE_SQL,
+        "rolling_active_stations": ROLLING_ACTIVE_STATIONS_SQL,
+        "rolling_active_bikes": ROLLING_ACTIVE_BIKES_SQL,
+        "bike_next_trip": BIKE_NEXT_TRIP_SQL,
+        "station_transfers": STATION_TRANSFERS_SQL,
+        "station_month_transfers": STATION_MONTH_TRANSFERS_SQL,
+        "station_hour_transfers": STATION_HOUR_TRANSFERS_SQL,
+        "transfer_rate": TRANSFER_RATE_SQL,
+        "monthly_transfer_rate": MONTHLY_TRANSFER_RATE_SQL,
+        "hourly_anonymity_classes": HOURLY_ANONYMITY_CLASSES_SQL,
+        "daily_anonymity_classes": DAILY_ANONYMITY_CLASSES_SQL,
+        "unique_trip_fraction": UNIQUE_TRIP_FRACTION_SQL,
+        "weather_load": WEATHER_LOAD_SQL,
+        "route_legs_load": ROUTE_LEGS_LOAD_SQL,
+        "expected_durations": EXPECTED_DURATIONS_SQL,
+        "segment_traffic": SEGMENT_TRAFFIC_SQL,
+        "official_station_load": OFFICIAL_STATION_LOAD_SQL,
+        "station_inference": STATION_INFERENCE_SQL,
+        "station_inference_trip_weighted": STATION_INFERENCE_TRIP_WEIGHTED_SQL,
+        "station_upsert": STATION_UPSERT_SQL,
+        "rush_hour_rides": RUSH_HOUR_RIDES_SQL,
+        "speed_quantiles": SPEED_QUANTILES_SQL,
+        "speed_by_user_type": SPEED_BY_USER_TYPE_SQL,
+    }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +38,38 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     The location comes from ``spark.checkpoint.dir`` (or the context's
     checkpoint directory); it must be a path every executor can reach.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark_checkpoint_root(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` so later jobs start from it instead of its whole plan.
+
+    Uses a reliable checkpoint in the cluster's checkpoint folder, which
+    survives the loss of any executor; without a configured folder the frame
+    is cached instead (lost blocks are then recomputed from lineage).
+    """
+    if spark_checkpoint_root(df.sparkSession):
+        return df.checkpoint(eager=True)
+    cached = df.cache()
+    cached.count()
+    return cached
+
+
+def spark_checkpoint_root(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder, from ``spark.checkpoint.dir`` when not yet applied.
+
+    A single-machine session (``local`` master) without one gets a fresh
+    temporary folder; a cluster session without one gets None.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="spokewise-checkpoints-")
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root

@@ -112,17 +112,22 @@ def _typed(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     return lines.select(*cols)
 
 
-def parsed_lines(legacy_lines: DataFrame, modern_lines: DataFrame) -> DataFrame:
-    """Typed lines of both layouts with their file status and trip id.
+def typed_lines(lines: DataFrame, layout: str) -> DataFrame:
+    """Typed lines of one layout ('legacy' or 'modern') from the kept trip files."""
+    fields = {"legacy": LEGACY_FIELDS, "modern": MODERN_FIELDS}[layout]
+    return _typed(select_trip_files(lines), fields)
+
+
+def with_file_status(lines: DataFrame, id_base: Column | None = None) -> DataFrame:
+    """Add ``file_ok`` and a unique ``id`` to typed lines.
 
     ``file_ok`` is false for every line of a file that holds an unparseable
-    line. ``id`` is the file's ordinal (files sorted by path) in the high
-    bits and the line number in the low bits: unique, and the same on every
-    recomputation, so lost tasks rebuild identical ids.
+    line. ``id`` is ``id_base`` plus the file's ordinal (files sorted by
+    path) in the high bits and the line number in the low bits: unique, and
+    the same on every recomputation, so lost tasks rebuild identical ids.
+    The per-file table has one row per file and is broadcast after a size
+    check.
     """
-    lines = _typed(select_trip_files(legacy_lines), LEGACY_FIELDS).unionByName(
-        _typed(select_trip_files(modern_lines), MODERN_FIELDS)
-    )
     files = (
         lines.groupBy("source_file")
         .agg(F.max(F.size("problems")).alias("worst"))
@@ -132,9 +137,16 @@ def parsed_lines(legacy_lines: DataFrame, modern_lines: DataFrame) -> DataFrame:
             F.row_number().over(Window.orderBy("source_file")).cast("bigint").alias("file_ordinal"),
         )
     )
-    return lines.join(bounded_broadcast(files), "source_file").withColumn(
-        "id", F.shiftleft(F.col("file_ordinal"), LINE_BITS) + F.col("line_number")
-    )
+    ident = F.shiftleft(F.col("file_ordinal"), LINE_BITS) + F.col("line_number")
+    if id_base is not None:
+        ident = ident + id_base
+    return lines.join(bounded_broadcast(files), "source_file").withColumn("id", ident)
+
+
+def parsed_lines(legacy_lines: DataFrame, modern_lines: DataFrame) -> DataFrame:
+    """Typed lines of both layouts with their file status and trip id."""
+    lines = typed_lines(legacy_lines, "legacy").unionByName(typed_lines(modern_lines, "modern"))
+    return with_file_status(lines)
 
 
 def _zero_to_null(c: Column) -> Column:
