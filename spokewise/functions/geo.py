@@ -184,7 +184,8 @@ def decode_polyline_sql(encoded: str) -> str:
     return (
         f"aggregate(array({signed}), cast(null as array<struct<lat:double,lon:double>>), (z, d) -> "
         f"aggregate(array(struct({lat} as la, {lon} as lo)), z, (z2, p) -> "
-        f"transform(sequence(0, least(size(p.la), size(p.lo)) - 1), j -> named_struct("
+        f"transform(filter(sequence(0, greatest(least(size(p.la), size(p.lo)) - 1, 0)), "
+        f"j -> j < least(size(p.la), size(p.lo))), j -> named_struct("
         f"'lat', aggregate(slice(p.la, 1, j + 1), cast(0 as bigint), (s, y) -> s + y) / 1e5, "
         f"'lon', aggregate(slice(p.lo, 1, j + 1), cast(0 as bigint), (s, y) -> s + y) / 1e5))))"
     )
