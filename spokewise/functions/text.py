@@ -35,18 +35,14 @@ def parse_trip_time(c: Column) -> Column:
     passes through the session time zone. Text in neither layout, or naming
     an impossible date, gives NULL.
     """
+    parts = F.split(c, "[/ :]")
     mdy = F.concat(
-        F.regexp_extract(c, MDY_TIME, 3),
-        F.lit("-"),
-        F.lpad(F.regexp_extract(c, MDY_TIME, 1), 2, "0"),
-        F.lit("-"),
-        F.lpad(F.regexp_extract(c, MDY_TIME, 2), 2, "0"),
-        F.lit(" "),
-        F.lpad(F.regexp_extract(c, MDY_TIME, 4), 2, "0"),
-        F.lit(":"),
-        F.regexp_extract(c, MDY_TIME, 5),
-        F.lit(":"),
-        F.coalesce(F.nullif(F.regexp_extract(c, MDY_TIME, 7), F.lit("")), F.lit("00")),
+        F.get(parts, 2), F.lit("-"),
+        F.lpad(F.get(parts, 0), 2, "0"), F.lit("-"),
+        F.lpad(F.get(parts, 1), 2, "0"), F.lit(" "),
+        F.lpad(F.get(parts, 3), 2, "0"), F.lit(":"),
+        F.get(parts, 4), F.lit(":"),
+        F.coalesce(F.get(parts, 5), F.lit("00")),
     )
     text = F.when(c.rlike(ISO_TIME), c).when(c.rlike(MDY_TIME), mdy)
     return text.try_cast("timestamp_ntz")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.operators.spatial import tag_points
-from spokewise.sources.tables import bounded_broadcast
+from spokewise.sources.tables import bounded_broadcast, cut_lineage
 
 TRIPS_SOURCE = "trips_data"
 ZONE_COLUMNS = ("nyct2010_gid", "boroname", "ntacode", "ntaname", "taxi_zone_gid", "taxi_zone_name")
@@ -86,7 +86,9 @@ def upsert_stations(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def tag_station_zones(stations: DataFrame, tracts: DataFrame, taxi_zones: DataFrame) -> DataFrame:
     """Tract and taxi zone of each station, recomputed from scratch; NULLs outside."""
-    base = stations.select(*STATION_COLUMNS)
+    # Both layers read the station list twice (candidates and the final join),
+    # so it is materialised once rather than recomputed from trips each time.
+    base = cut_lineage(stations.select(*STATION_COLUMNS))
     with_tract = tag_points(
         base, "normalized_id", "longitude", "latitude", tracts, "nyct2010_gid",
         {"boroname": "boroname", "ntacode": "ntacode", "ntaname": "ntaname"},

@@ -9,6 +9,8 @@ the operators document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,62 @@ from spokewise.sources import stations as station_src
 from spokewise.sources import trips as trip_src
 from spokewise.sources import weather as weather_src
 from spokewise.sources import zones as zone_src
-from spokewise.sources.tables import read_table
+from spokewise.sources.tables import read_table, scratch_dir
 
 ROLLING_START, ROLLING_END, ROLLING_DAYS = "2013-08-01", "2015-12-31", 28
 
 
+# ---------------------------------------------------------------- stored intermediates
+
+# Tables that every analysis reads (the docked trips, the stations) are built
+# once per session and input, written under the session's checkpoint folder,
+# and read back by later queries, as the scheduled jobs do with their stored
+# tables. Keys include the input files' sizes and times, so changed inputs
+# are rebuilt.
+_STORED: dict[tuple, str] = {}
+
+
+def _stamp(tables_dir: str, names) -> tuple:
+    out = []
+    for n in names:
+        path = os.path.join(tables_dir, f"{n}.parquet")
+        st = os.stat(path) if os.path.exists(path) else None
+        out.append((n, st.st_size, st.st_mtime_ns) if st else (n, None, None))
+    return tuple(out)
+
+
+def _stored(spark: SparkSession, d: str, name: str, inputs, build, partition_by=()) -> DataFrame:
+    key = (spark.sparkContext.applicationId, os.path.abspath(d), name, _stamp(d, inputs))
+    path = _STORED.get(key)
+    if path is None:
+        path = scratch_dir(spark, name)
+        writer = build().write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        _STORED[key] = path
+    return spark.read.parquet(path)
+
+
+def trips(spark: SparkSession, d: str) -> DataFrame:
+    """The docked trips table, ingested once and stored partitioned by start year and month."""
+    def build():
+        return (
+            trip_src.with_month_partition(trip_ingest(spark, d))
+            .repartition("year", "month")
+            .sortWithinPartitions("start_time")
+        )
+    return _stored(spark, d, "trips", ("legacy_rides", "modern_rides"), build, ("year", "month")).select(
+        *trip_src.DOCKED_COLUMNS
+    )
+
+
+def stations_table(spark: SparkSession, d: str) -> DataFrame:
+    """The stations table of station_registry_build, built once and stored."""
+    inputs = ("legacy_rides", "modern_rides", "station_list", "census_tracts", "taxi_zones")
+    return _stored(spark, d, "stations", inputs, lambda: station_registry_build(spark, d))
+
+
 # ---------------------------------------------------------------- loading
 
 
@@ -91,7 +144,7 @@ def official_station_load(spark: SparkSession, d: str) -> DataFrame:
 
 
 def station_inference(spark: SparkSession, d: str, weight: str = "distinct") -> DataFrame:
-    return stations.infer_stations(trip_ingest(spark, d), official_station_load(spark, d), weight)
+    return stations.infer_stations(trips(spark, d), official_station_load(spark, d), weight)
 
 
 def station_inference_trip_weighted(spark: SparkSession, d: str) -> DataFrame:
@@ -117,39 +170,39 @@ def station_registry_build(spark: SparkSession, d: str) -> DataFrame:
 
 
 def station_pair_counts(spark: SparkSession, d: str) -> DataFrame:
-    return demand.pair_counts(trip_ingest(spark, d), ANALYSIS_SINCE)
+    return demand.pair_counts(trips(spark, d), ANALYSIS_SINCE)
 
 
 def rush_hour_pair_counts(spark: SparkSession, d: str) -> DataFrame:
-    return demand.pair_counts(trip_ingest(spark, d), ANALYSIS_SINCE, rush_hour=True)
+    return demand.pair_counts(trips(spark, d), ANALYSIS_SINCE, rush_hour=True)
 
 
 def ranked_station_pairs(spark: SparkSession, d: str) -> DataFrame:
-    return demand.ranked_pairs(station_pair_counts(spark, d), station_registry_build(spark, d))
+    return demand.ranked_pairs(station_pair_counts(spark, d), stations_table(spark, d))
 
 
 def ranked_rush_hour_pairs(spark: SparkSession, d: str) -> DataFrame:
-    return demand.ranked_pairs(rush_hour_pair_counts(spark, d), station_registry_build(spark, d))
+    return demand.ranked_pairs(rush_hour_pair_counts(spark, d), stations_table(spark, d))
 
 
 def neighbourhood_flows(spark: SparkSession, d: str) -> DataFrame:
-    return demand.neighbourhood_flows(station_pair_counts(spark, d), station_registry_build(spark, d))
+    return demand.neighbourhood_flows(station_pair_counts(spark, d), stations_table(spark, d))
 
 
 def weekday_hourly_pair_counts(spark: SparkSession, d: str) -> DataFrame:
-    return demand.weekday_hourly_pair_counts(trip_ingest(spark, d), ANALYSIS_SINCE)
+    return demand.weekday_hourly_pair_counts(trips(spark, d), ANALYSIS_SINCE)
 
 
 def borough_hourly_flows(spark: SparkSession, d: str) -> DataFrame:
-    return demand.borough_hourly_flows(weekday_hourly_pair_counts(spark, d), station_registry_build(spark, d))
+    return demand.borough_hourly_flows(weekday_hourly_pair_counts(spark, d), stations_table(spark, d))
 
 
 def hourly_profile(spark: SparkSession, d: str) -> DataFrame:
-    return demand.hourly_profile(trip_ingest(spark, d), ANALYSIS_SINCE)
+    return demand.hourly_profile(trips(spark, d), ANALYSIS_SINCE)
 
 
 def daily_station_presence(spark: SparkSession, d: str) -> DataFrame:
-    return fleet.daily_station_presence(trip_ingest(spark, d))
+    return fleet.daily_station_presence(trips(spark, d))
 
 
 def rolling_active_stations(spark: SparkSession, d: str) -> DataFrame:
@@ -159,15 +212,15 @@ def rolling_active_stations(spark: SparkSession, d: str) -> DataFrame:
 
 
 def daily_trips_weather(spark: SparkSession, d: str) -> DataFrame:
-    trips = trip_ingest(spark, d)
+    rides = trips(spark, d)
     active = fleet.rolling_distinct(
-        fleet.daily_station_presence(trips), "station_id", ROLLING_START, ROLLING_END, ROLLING_DAYS, "stations"
+        fleet.daily_station_presence(rides), "station_id", ROLLING_START, ROLLING_END, ROLLING_DAYS, "stations"
     )
-    return demand.daily_trips_weather(trips, weather_load(spark, d), active)
+    return demand.daily_trips_weather(rides, weather_load(spark, d), active)
 
 
 def station_daily_weather(spark: SparkSession, d: str) -> DataFrame:
-    return demand.station_daily_weather(trip_ingest(spark, d), weather_load(spark, d), station_registry_build(spark, d))
+    return demand.station_daily_weather(trips(spark, d), weather_load(spark, d), stations_table(spark, d))
 
 
 def trailing_daily_trips(spark: SparkSession, d: str) -> DataFrame:
@@ -179,14 +232,14 @@ def dow_average_trips(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stations_used(spark: SparkSession, d: str) -> DataFrame:
-    return demand.stations_used(station_registry_build(spark, d), trip_ingest(spark, d), ANALYSIS_SINCE)
+    return demand.stations_used(stations_table(spark, d), trips(spark, d), ANALYSIS_SINCE)
 
 
 # ---------------------------------------------------------------- fleet
 
 
 def daily_bike_presence(spark: SparkSession, d: str) -> DataFrame:
-    return fleet.daily_bike_presence(trip_ingest(spark, d))
+    return fleet.daily_bike_presence(trips(spark, d))
 
 
 def rolling_active_bikes(spark: SparkSession, d: str) -> DataFrame:
@@ -196,7 +249,7 @@ def rolling_active_bikes(spark: SparkSession, d: str) -> DataFrame:
 
 
 def bike_next_trip(spark: SparkSession, d: str) -> DataFrame:
-    return fleet.bike_next_trip(trip_ingest(spark, d))
+    return fleet.bike_next_trip(trips(spark, d))
 
 
 def station_transfers(spark: SparkSession, d: str) -> DataFrame:
@@ -216,12 +269,12 @@ def transfer_rate(spark: SparkSession, d: str) -> DataFrame:
 
 
 def neighbourhood_transfer_rate(spark: SparkSession, d: str) -> DataFrame:
-    return fleet.neighbourhood_transfer_rate(station_transfers(spark, d), station_registry_build(spark, d))
+    return fleet.neighbourhood_transfer_rate(station_transfers(spark, d), stations_table(spark, d))
 
 
 def neighbourhood_hour_transfer_rate(spark: SparkSession, d: str, min_total: int = 1000, names=None) -> DataFrame:
     return fleet.neighbourhood_hour_transfer_rate(
-        station_hour_transfers(spark, d), station_registry_build(spark, d), min_total, names
+        station_hour_transfers(spark, d), stations_table(spark, d), min_total, names
     )
 
 
@@ -241,11 +294,11 @@ def segment_traffic(spark: SparkSession, d: str) -> DataFrame:
 
 
 def route_requests(spark: SparkSession, d: str) -> DataFrame:
-    return routes.route_requests(trip_ingest(spark, d), station_upsert(spark, d))
+    return routes.route_requests(trips(spark, d), station_upsert(spark, d))
 
 
 def rush_hour_rides(spark: SparkSession, d: str) -> DataFrame:
-    return speed.rush_hour_rides(trip_ingest(spark, d), expected_durations(spark, d))
+    return speed.rush_hour_rides(trips(spark, d), expected_durations(spark, d))
 
 
 def ride_speeds(spark: SparkSession, d: str) -> DataFrame:
@@ -313,9 +366,17 @@ def delay_error_by_distance(spark: SparkSession, d: str, min_count: int = 1000)
 # ---------------------------------------------------------------- weather model
 
 
+_FITS: dict[tuple, wm.WeatherFit] = {}
+
+
 def _weather_fit(spark: SparkSession, d: str):
-    daily = daily_trips_weather(spark, d).cache()
-    return daily, wm.fit_weather_model(daily)
+    """The stored daily table and the weather model fitted to it (fitted once per input)."""
+    inputs = ("legacy_rides", "modern_rides", "weather_daily")
+    daily = _stored(spark, d, "daily_trips_weather", inputs, lambda: daily_trips_weather(spark, d))
+    key = (spark.sparkContext.applicationId, os.path.abspath(d), _stamp(d, inputs))
+    if key not in _FITS:
+        _FITS[key] = wm.fit_weather_model(daily)
+    return daily, _FITS[key]
 
 
 def weather_model_fit(spark: SparkSession, d: str) -> DataFrame:
@@ -403,17 +464,17 @@ def station_weather_model_fit(spark: SparkSession, d: str) -> DataFrame:
 
 
 def hourly_anonymity_classes(spark: SparkSession, d: str) -> DataFrame:
-    return privacy.hourly_anonymity_classes(trip_ingest(spark, d))
+    return privacy.hourly_anonymity_classes(trips(spark, d))
 
 
 def daily_anonymity_classes(spark: SparkSession, d: str) -> DataFrame:
-    return privacy.daily_anonymity_classes(trip_ingest(spark, d))
+    return privacy.daily_anonymity_classes(trips(spark, d))
 
 
 def unique_trip_fraction(spark: SparkSession, d: str) -> DataFrame:
-    trips = trip_ingest(spark, d)
+    rides = trips(spark, d)
     return privacy.unique_trip_fraction(
-        privacy.hourly_anonymity_classes(trips), privacy.daily_anonymity_classes(trips)
+        privacy.hourly_anonymity_classes(rides), privacy.daily_anonymity_classes(rides)
     )
 
 

@@ -112,10 +112,22 @@ def _typed(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     return lines.select(*cols)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster has cores.
+
+    Parsing is CPU-bound; a large input arrives in many splits and is left
+    alone, while a small one (a few files) is dealt round-robin to every core.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def typed_lines(lines: DataFrame, layout: str) -> DataFrame:
     """Typed lines of one layout ('legacy' or 'modern') from the kept trip files."""
     fields = {"legacy": LEGACY_FIELDS, "modern": MODERN_FIELDS}[layout]
-    return _typed(select_trip_files(lines), fields)
+    return _typed(spread(select_trip_files(lines)), fields)
 
 
 def with_file_status(lines: DataFrame, id_base: Column | None = None) -> DataFrame:
