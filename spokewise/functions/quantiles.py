@@ -17,6 +17,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokewise.sources.tables import bounded_broadcast
+
 DEFAULT_PROBS = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 SCHEMA = "prob double, value double"
 
@@ -86,3 +88,70 @@ def approx_quantiles(df: DataFrame, col: str, probs=DEFAULT_PROBS, accuracy: int
             )
         )
     )
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating NULL as a value, as GROUP BY does."""
+    r = right.select(*[F.col(k).alias(f"__k_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"__k_{k}"])
+        cond = c if cond is None else cond & c
+    out = left.join(r, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"__k_{k}" for k in keys])
+
+
+def grouped_exact_quantile(
+    df: DataFrame, keys: list[str], col: str, prob: float, small: int = 100_000, accuracy: int = 100_000
+) -> DataFrame:
+    """Exact interpolated quantile of ``col`` per group, without buffering a large group in one task.
+
+    A group of at most ``small`` values is examined whole. A larger group is
+    bracketed by an approximate sketch (rank error at most n / accuracy), and
+    only values inside the bracket are grouped and counted, so one task sees
+    a bounded share of any group, however skewed the keys. NULL keys form
+    groups of their own. Returns ``keys + [col]``.
+    """
+    gk = F.to_json(F.struct(*[F.col(k) for k in keys]))
+    v = df.select(gk.alias("gk"), F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    names = df.select(gk.alias("gk"), *keys).distinct()
+    delta = 2.0 / accuracy + 1.0 / small
+    lo_p, hi_p = max(prob - delta, 0.0), min(prob + delta, 1.0)
+    n = F.col("n")
+    stats = (
+        v.groupBy("gk")
+        .agg(
+            F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
+            F.percentile_approx("v", [lo_p, hi_p], accuracy).alias("br"),
+        )
+        .withColumn("h", (n - 1) * F.lit(prob))
+        .withColumn("r1", F.floor("h") + 1)
+        .withColumn("r2", F.least(F.floor("h") + 2, n))
+        .withColumn("frac", F.col("h") - F.floor("h"))
+        .withColumn("lo", F.when(n <= small, F.col("vmin")).otherwise(F.col("br")[0]))
+        .withColumn("hi", F.when(n <= small, F.col("vmax")).otherwise(F.col("br")[1]))
+        .drop("br", "vmin", "vmax")
+    )
+    stats = bounded_broadcast(stats)
+    joined = v.join(stats, "gk")
+    below = joined.groupBy("gk").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
+    inside = (
+        joined.filter(F.col("v").between(F.col("lo"), F.col("hi")))
+        .groupBy("gk", "v")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    run = Window.partitionBy("gk").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (
+        inside.withColumn("cum", F.sum("c").over(run))
+        .join(below, "gk")
+        .join(stats.select("gk", "r1", "r2", "frac"), "gk")
+        .withColumn("reach", F.col("below") + F.col("cum"))
+    )
+    picked = ranked.groupBy("gk").agg(
+        F.min(F.when(F.col("reach") >= F.col("r1"), F.col("v"))).alias("x1"),
+        F.min(F.when(F.col("reach") >= F.col("r2"), F.col("v"))).alias("x2"),
+        F.first("frac").alias("frac"),
+    )
+    return picked.join(names, "gk").select(
+        *keys, (F.col("x1") + F.col("frac") * (F.col("x2") - F.col("x1"))).alias(col)
+    )

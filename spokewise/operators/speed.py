@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.calendar import HOLIDAYS, is_holiday, is_rush_hour
 from spokewise.functions.geo import METRES_PER_MILE
+from spokewise.functions.quantiles import grouped_exact_quantile, join_null_safe
 from spokewise.sources.tables import bounded_broadcast
 
 # Left-closed bucket edges and labels of the speed reports.
@@ -119,21 +120,30 @@ def speed_by_user_type(speeds: DataFrame) -> DataFrame:
 def speed_by_cohort(known: DataFrame, min_count: int = 1000) -> DataFrame:
     """Per (distance bucket, gender, age bucket) with more than ``min_count`` rides.
 
-    Exact medians buffer each cohort's values; cohorts are bounded by the
-    cross product of a handful of buckets, and each is one task's worth.
+    Medians are exact and computed with the bracketed method, so a cohort
+    holding most rides never sits whole in one task.
     """
-    return (
-        known.groupBy("distance_bucket", "gender", "age_bucket")
+    keys = ["distance_bucket", "gender", "age_bucket"]
+    stats = (
+        known.groupBy(*keys)
         .agg(
-            F.avg("difference").alias("mean_diff"), F.median("difference").alias("median_diff"),
-            F.stddev_samp("difference").alias("sd_diff"),
-            F.avg("trip_mph").alias("mean_mph"), F.median("trip_mph").alias("median_mph"),
-            F.stddev_samp("trip_mph").alias("sd_mph"),
+            F.avg("difference").alias("mean_diff"), F.stddev_samp("difference").alias("sd_diff"),
+            F.avg("trip_mph").alias("mean_mph"), F.stddev_samp("trip_mph").alias("sd_mph"),
             F.count(F.lit(1)).alias("count"),
             F.avg("expected_duration").alias("mean_expected"), F.avg("age").alias("mean_age"),
         )
         .filter(F.col("count") > min_count)
     )
+    big = join_null_safe(known, bounded_broadcast(stats.select(*keys)), keys, "left_semi")
+    med_diff = grouped_exact_quantile(big, keys, "difference", 0.5).withColumnRenamed("difference", "median_diff")
+    med_mph = grouped_exact_quantile(big, keys, "trip_mph", 0.5).withColumnRenamed("trip_mph", "median_mph")
+    return (
+        join_null_safe(join_null_safe(stats, med_diff, keys, "left"), med_mph, keys, "left")
+        .select(
+            *keys, "mean_diff", "median_diff", "sd_diff", "mean_mph", "median_mph", "sd_mph",
+            "count", "mean_expected", "mean_age",
+        )
+    )
 
 
 def delay_by_age(known: DataFrame, min_count: int = 1000) -> DataFrame:

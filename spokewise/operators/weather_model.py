@@ -108,11 +108,14 @@ def levenberg_marquardt(sums, theta0, max_iter: int = MAX_ITER):
         cjtj, cjtr, csse, _ = sums(cand)
         if np.isfinite(csse) and csse <= sse:
             small_f = (sse - csse) <= 1e-12 * max(sse, 1e-300)
-            small_x = np.all(np.abs(step) <= 1e-10 * (np.abs(theta) + 1e-10))
+            rel_step = np.max(np.abs(step) / (np.abs(theta) + 1e-10))
             theta, jtj, jtr, sse = cand, cjtj, cjtr, csse
             lam = max(lam / 10, 1e-12)
-            if small_f or small_x:
+            if rel_step <= 1e-10:
                 return theta, True, jtj, sse, n
+            if small_f:
+                # A flat error with parameters still moving is a valley, not a minimum.
+                return theta, bool(rel_step <= 1e-6), jtj, sse, n
         else:
             lam *= 10
             if lam > 1e16:

@@ -119,3 +119,17 @@ def test_approx_quantiles_rank_bound(spark):
 def test_approx_quantiles_of_nothing(spark):
     df = spark.createDataFrame([(None,)], "v double")
     assert all(r.value is None for r in approx_quantiles(df, "v").collect())
+
+
+def test_grouped_exact_quantile_matches_numpy_on_skewed_groups(spark):
+    np = pytest.importorskip("numpy")
+    from spokewise.functions.quantiles import grouped_exact_quantile
+
+    rng = np.random.default_rng(9)
+    # One hot group with most rows, a few small ones, one of a single value.
+    groups = {"hot": rng.normal(12, 4, 30000), "a": rng.normal(5, 1, 40), "b": rng.integers(0, 3, 9).astype(float), "c": np.array([4.0])}
+    rows = [(g, float(x)) for g, xs in groups.items() for x in xs]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r.g: r.v for r in grouped_exact_quantile(df, ["g"], "v", 0.5, small=1000, accuracy=1000).collect()}
+    for g, xs in groups.items():
+        assert got[g] == pytest.approx(float(np.median(xs)), abs=1e-9)

@@ -212,3 +212,20 @@ def test_station_fits_flag_short_series(spark):
     df = spark.createDataFrame(rows, "station_id string, date date, trips bigint, max_temperature double, precipitation double, snow_depth double, dow int, holiday boolean")
     out = wm.fit_station_weather_models(df).collect()
     assert len(out) == len(wm.TERMS) and not any(r.converged for r in out) and all(r.n == 10 for r in out)
+
+
+def test_speed_by_cohort_medians_with_null_buckets(spark):
+    from spokewise.operators import speed
+
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(600):
+        bucket = None if i % 3 == 0 else "<1 mile"
+        rows.append((bucket, "male", "[25,30)", float(rng.normal(60, 20)), float(rng.normal(9, 2)), 300.0, 27))
+    df = spark.createDataFrame(rows, "distance_bucket string, gender string, age_bucket string, difference double, trip_mph double, expected_duration double, age int")
+    got = {r.distance_bucket: r for r in speed.speed_by_cohort(df, min_count=100).collect()}
+    for b in (None, "<1 mile"):
+        xs = [r for r in rows if r[0] == b]
+        assert got[b]["count"] == len(xs)
+        assert got[b].median_diff == pytest.approx(float(np.median([r[3] for r in xs])))
+        assert got[b].median_mph == pytest.approx(float(np.median([r[4] for r in xs])))
