@@ -355,6 +355,104 @@ SELECT distance_bucket, user_type, avg(difference) AS mean_diff, stddev_samp(dif
 FROM bucketed GROUP BY 1, 2"""
 
 
+_BUCKETS = """,
+bucketed AS (
+  SELECT *,
+    CASE WHEN expected_duration >= 0 AND expected_duration < 300 THEN 'Expected <5 minutes'
+         WHEN expected_duration >= 300 AND expected_duration < 600 THEN 'Expected 5–10 minutes'
+         WHEN expected_duration >= 600 AND expected_duration < 900 THEN 'Expected 10–15 minutes'
+         WHEN expected_duration >= 900 AND expected_duration < 1200 THEN 'Expected 15–20 minutes'
+         WHEN expected_duration >= 1200 AND expected_duration < 4500 THEN 'Expected ≥20 minutes' END AS expected_bucket,
+    CASE WHEN age >= 0 AND age < 22 THEN '[0,22)' WHEN age >= 22 AND age < 25 THEN '[22,25)'
+         WHEN age >= 25 AND age < 30 THEN '[25,30)' WHEN age >= 30 AND age < 35 THEN '[30,35)'
+         WHEN age >= 35 AND age < 40 THEN '[35,40)' WHEN age >= 40 AND age < 45 THEN '[40,45)'
+         WHEN age >= 45 AND age < 50 THEN '[45,50)' WHEN age >= 50 AND age < 60 THEN '[50,60)'
+         WHEN age >= 60 AND age < 100 THEN '[60,100)' END AS age_bucket,
+    CASE WHEN distance_in_miles >= 0 AND distance_in_miles < 1 THEN '<1 mile'
+         WHEN distance_in_miles >= 1 AND distance_in_miles < 1.5 THEN '1–1.5 miles'
+         WHEN distance_in_miles >= 1.5 AND distance_in_miles < 2 THEN '1.5–2 miles'
+         WHEN distance_in_miles >= 2 AND distance_in_miles < 20 THEN '≥2 miles' END AS distance_bucket
+  FROM speeds
+),
+known AS (
+  SELECT * FROM bucketed
+  WHERE trip_mph > 4 AND trip_mph < 35 AND user_type = 'Subscriber' AND gender <> 'unknown'
+    AND age IS NOT NULL AND age <= 95
+)
+"""
+
+RIDE_SPEEDS_SQL = _RIDES + _BUCKETS + "SELECT * FROM bucketed"
+
+DELAY_BY_AGE_SQL = _RIDES + _BUCKETS + """
+SELECT age, gender, count(*) AS count, avg(difference) AS mean_diff
+FROM known WHERE distance_in_miles >= 1 AND distance_in_miles < 1.5
+GROUP BY 1, 2 HAVING count(*) > 1000"""
+
+SPEED_BY_DISTANCE_SQL = _RIDES + _BUCKETS + """
+SELECT round_even(distance_in_miles, 1) AS granular_distance_bucket, gender, count(*) AS count,
+       avg(distance_in_miles) AS mean_distance, avg(difference) AS mean_diff, avg(trip_mph) AS mean_mph
+FROM known WHERE age BETWEEN 25 AND 35
+GROUP BY 1, 2 HAVING count(*) > 1000"""
+
+SPEED_BY_COHORT_SQL = _RIDES + _BUCKETS + """
+SELECT distance_bucket, gender, age_bucket, avg(difference) AS mean_diff, median(difference) AS median_diff,
+       stddev_samp(difference) AS sd_diff, avg(trip_mph) AS mean_mph, median(trip_mph) AS median_mph,
+       stddev_samp(trip_mph) AS sd_mph, count(*) AS count, avg(expected_duration) AS mean_expected,
+       avg(age) AS mean_age
+FROM known GROUP BY 1, 2, 3 HAVING count(*) > 1000"""
+
+UNIQUE_FRACTION_BY_DEMOGRAPHIC_SQL = _CLASSES + """,
+h AS (SELECT gender, age, count(*) AS c FROM subs GROUP BY date_trunc('hour', start_time), start_station_id, gender, age)
+SELECT CASE WHEN gender = 2 THEN 'female' ELSE 'male' END AS gender, age,
+       CAST(count_if(c = 1) AS DOUBLE) / sum(c) AS uniq_frac, sum(c) AS total
+FROM h WHERE age BETWEEN 16 AND 80 GROUP BY 1, 2 HAVING sum(c) > 5000"""
+
+DAILY_TRIPS_WEATHER_SQL = ROLLING_ACTIVE_STATIONS_SQL.replace(
+    "SELECT days.date, count(DISTINCT p.station_id) AS stations",
+    "SELECT days.date, count(DISTINCT p.station_id) AS stations_in_service",
+).replace("\nGROUP BY days.date", "\nGROUP BY days.date")
+DAILY_TRIPS_WEATHER_SQL = (
+    DAILY_TRIPS_WEATHER_SQL.replace(
+        "\nSELECT days.date, count(DISTINCT p.station_id) AS stations_in_service",
+        ",\nactive AS (SELECT days.date, count(DISTINCT p.station_id) AS stations_in_service",
+    )
+    + f"""),
+daily AS (SELECT CAST(start_time AS DATE) AS date, count(*) AS trips FROM trips GROUP BY 1),
+weather AS ({WEATHER_LOAD_SQL})
+SELECT d.date, d.trips, w.precipitation, w.snow_depth, w.snowfall, w.max_temperature, w.min_temperature,
+       w.average_wind_speed, CAST(dayofweek(d.date) AS INTEGER) AS dow, CAST(year(d.date) AS INTEGER) AS year,
+       CAST(month(d.date) AS INTEGER) AS month, d.date IN {HOLIDAYS_SQL} AS holiday,
+       dayofweek(d.date) BETWEEN 1 AND 5 AS weekday,
+       dayofweek(d.date) BETWEEN 1 AND 5 AND d.date NOT IN {HOLIDAYS_SQL} AS weekday_non_holiday,
+       a.stations_in_service
+FROM daily d JOIN weather w USING (date) LEFT JOIN active a USING (date)"""
+)
+
+_DAILY = DAILY_TRIPS_WEATHER_SQL.replace(
+    "\nSELECT d.date, d.trips, w.precipitation",
+    ",\ndtw AS (SELECT d.date, d.trips, w.precipitation",
+) + ")\n"
+
+TRAILING_DAILY_TRIPS_SQL = _DAILY + """
+SELECT date, strftime(date, '%a') AS dow, trips,
+       CASE WHEN count(*) OVER w = 28 THEN sum(trips) OVER w END AS monthly
+FROM dtw WINDOW w AS (ORDER BY date ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)"""
+
+DOW_AVERAGE_TRIPS_SQL = _DAILY + """
+SELECT strftime(date, '%a') AS dow, avg(trips) AS avg FROM dtw WHERE date >= DATE '2015-09-01' GROUP BY 1"""
+
+STATION_FEED_EXPORT_SQL = """
+WITH s AS (
+  SELECT snapshot_time, unnest(from_json(json_extract(response, '$.data.supply.stations'),
+         '[{"siteId": "VARCHAR", "stationName": "VARCHAR", "location": {"lat": "DOUBLE", "lng": "DOUBLE"}}]')) AS st
+  FROM station_feed
+)
+SELECT snapshot_time,
+       CASE WHEN regexp_matches(st.siteId, '^\\d+\\.\\d$') THEN st.siteId || '0' ELSE st.siteId END AS id,
+       st.stationName AS name, st.location.lat AS latitude, st.location.lng AS longitude
+FROM s"""
+
+
 def queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -388,4 +486,13 @@ def queries() -> dict[str, str]:
         "rush_hour_rides": RUSH_HOUR_RIDES_SQL,
         "speed_quantiles": SPEED_QUANTILES_SQL,
         "speed_by_user_type": SPEED_BY_USER_TYPE_SQL,
+        "ride_speeds": RIDE_SPEEDS_SQL,
+        "delay_by_age": DELAY_BY_AGE_SQL,
+        "speed_by_distance": SPEED_BY_DISTANCE_SQL,
+        "speed_by_cohort": SPEED_BY_COHORT_SQL,
+        "unique_fraction_by_demographic": UNIQUE_FRACTION_BY_DEMOGRAPHIC_SQL,
+        "daily_trips_weather": DAILY_TRIPS_WEATHER_SQL,
+        "trailing_daily_trips": TRAILING_DAILY_TRIPS_SQL,
+        "dow_average_trips": DOW_AVERAGE_TRIPS_SQL,
+        "station_feed_export": STATION_FEED_EXPORT_SQL,
     }
