@@ -50,6 +50,8 @@ def build_station_registry(
     official = station_src.official_station_load(read_table(spark, tables_dir, "station_list"))
     merged = stations.upsert_stations(official, stations.infer_stations(trips, official))
     merged = _store(spark, merged, dest, "stations_merged", written)
+    feed = _store(spark, station_src.flatten_station_feed(read_table(spark, tables_dir, "station_feed")), dest, "station_feed_stations", written)
+    station_src.export_station_lists(feed, f"{dest}/station_lists_csv")
     return _store(spark, stations.tag_station_zones(merged, tracts, zones), dest, "stations", written)
 
 
@@ -58,7 +60,11 @@ def build_analysis_tables(
 ) -> None:
     """Every derived analysis table, in dependency order."""
     weather = _store(spark, weather_src.weather_load(read_table(spark, tables_dir, "weather_daily")), dest, "weather", written)
-    legs = _store(spark, route_src.route_legs_load(read_table(spark, tables_dir, "route_legs")), dest, "route_legs", written)
+    raw_legs = read_table(spark, tables_dir, "route_legs")
+    legs = _store(spark, route_src.route_legs_load(raw_legs), dest, "route_legs", written)
+    _store(spark, route_src.repeated_route_legs(raw_legs), dest, "route_legs_repeats", written)
+    fetched = _store(spark, route_src.directions_to_legs(read_table(spark, tables_dir, "directions")), dest, "directions_legs", written)
+    _store(spark, route_src.append_route_legs(legs, fetched), dest, "route_legs_with_directions", written)
 
     od = _store(spark, demand.pair_counts(trips, ANALYSIS_SINCE), dest, "station_pair_counts", written)
     rush = _store(spark, demand.pair_counts(trips, ANALYSIS_SINCE, rush_hour=True), dest, "rush_hour_pair_counts", written)
