@@ -141,14 +141,15 @@ def station_daily_weather(trips: DataFrame, weather: DataFrame, stations: DataFr
 
 
 def trailing_sum(df: DataFrame, value: str, order: str, k: int = 28, out: str | None = None) -> DataFrame:
-    """Sum of ``value`` over each row and the k - 1 rows before it; NULL until k rows exist.
+    """Sum of ``value`` over each row and the k - 1 rows before it.
 
+    NULL until k rows exist, and wherever a value in the window is NULL.
     The frame counts rows, not calendar days. The window has no partition
     key: it runs over a table with one row per day, whose size is bounded
     by the calendar rather than by the data volume.
     """
     w = Window.orderBy(order).rowsBetween(-(k - 1), 0)
-    n = F.count(F.lit(1)).over(w)
+    n = F.count(value).over(w)
     return df.withColumn(out or value, F.when(n == k, F.sum(value).over(w)))
 
 

@@ -74,20 +74,55 @@ def rolling_distinct(presence: DataFrame, key: str, start: str, end: str, days:
     )
 
 
-def bike_next_trip(trips: DataFrame) -> DataFrame:
+def _sort_key(bike: F.Column, ts: F.Column) -> F.Column:
+    """A long that orders rows by (bike, start second), computed without any time zone."""
+    secs = (
+        F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+        + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.floor(F.second(ts))
+    )
+    return bike.cast("long") * (1 << 35) + secs
+
+
+def bike_next_trip(trips: DataFrame, chunks: int | None = None) -> DataFrame:
     """Each drop-off with the station and time of the same bike's next pick-up.
 
     Trips are ordered per bike by start time, then id. Trips without a bike
-    id are left out (they would otherwise form one giant partition), as are
-    trips with no following pick-up station.
+    id are left out, as are trips with no following pick-up station.
+
+    Rows are cut into about ``chunks`` chunks of similar size at quantiles
+    of a (bike, start second) key, so a bike holding a large share of all
+    trips spans many chunks and many tasks. ``lead`` runs within each chunk;
+    a chunk's last row takes the first row of the next chunk when it is the
+    same bike, from a table of one row per chunk.
     """
-    w = Window.partitionBy("bike_id").orderBy("start_time", "id")
-    return (
+    from pyspark.ml.feature import Bucketizer
+
+    spark = trips.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = (
         trips.filter(F.col("bike_id").isNotNull())
+        .select("id", "bike_id", "start_time", "stop_time", "start_station_id", "end_station_id")
+        .withColumn("k", _sort_key(F.col("bike_id"), F.col("start_time")).cast("double"))
+    )
+    cuts = keyed.stat.approxQuantile("k", [i / n for i in range(1, n)], 1.0 / (10 * n))
+    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+    chunked = Bucketizer(splits=splits, inputCol="k", outputCol="chunk", handleInvalid="keep").transform(keyed)
+    order = ["bike_id", "start_time", "id"]
+    w = Window.partitionBy("chunk").orderBy(*order)
+    nxt = F.lead(F.struct("bike_id", "start_station_id", "start_time")).over(w)
+    within = chunked.withColumn("nxt", nxt)
+    firsts = chunked.groupBy("chunk").agg(
+        F.min_by(F.struct("bike_id", "start_station_id", "start_time"), F.struct(*order)).alias("first")
+    )
+    following = firsts.select("chunk", F.lead("first").over(Window.orderBy("chunk")).alias("following"))
+    after = F.coalesce(F.col("nxt"), F.col("following"))
+    same = after["bike_id"] == F.col("bike_id")
+    return (
+        within.join(F.broadcast(following), "chunk", "left")
         .select(
             "id", "bike_id", "start_time", "stop_time", "end_station_id",
-            F.lead("start_station_id").over(w).alias("next_start_station_id"),
-            F.lead("start_time").over(w).alias("next_start_time"),
+            F.when(same, after["start_station_id"]).alias("next_start_station_id"),
+            F.when(same, after["start_time"]).alias("next_start_time"),
         )
         .filter(F.col("next_start_station_id").isNotNull())
     )

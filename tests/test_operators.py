@@ -229,3 +229,31 @@ def test_speed_by_cohort_medians_with_null_buckets(spark):
         assert got[b]["count"] == len(xs)
         assert got[b].median_diff == pytest.approx(float(np.median([r[3] for r in xs])))
         assert got[b].median_mph == pytest.approx(float(np.median([r[4] for r in xs])))
+
+
+def test_trailing_sum_is_null_when_a_window_value_is_null(spark):
+    rows = [(dt.date(2015, 1, 1) + dt.timedelta(days=i), None if i == 30 else 1.0) for i in range(60)]
+    df = spark.createDataFrame(rows, "date date, v double")
+    got = [r.v for r in demand.trailing_sum(df, "v", "date", 28).orderBy("date").collect()]
+    assert got[27] == 28 and got[29] == 28
+    assert all(x is None for x in got[30:58]) and got[58] == 28
+
+
+def test_next_trip_with_one_hot_bike_across_many_partitions(spark):
+    # Made-up chain: bike 1 holds most trips, so it spans many range partitions.
+    rng = np.random.default_rng(8)
+    rows = []
+    start = dt.datetime(2015, 1, 1)
+    for i in range(3000):
+        bike = 1 if i % 10 else int(rng.integers(2, 30))
+        t = start + dt.timedelta(minutes=int(rng.integers(0, 500000)))
+        rows.append((i, bike, t, t + dt.timedelta(minutes=10), f"S{rng.integers(0, 20)}", f"S{rng.integers(0, 20)}"))
+    rows.append((5000, 1, rows[5][2], rows[5][3], "TIE", "TIE"))  # equal start time, larger id
+    trips = spark.createDataFrame(rows, TRIP_SCHEMA)
+    got = {r.id: (r.next_start_station_id, r.next_start_time) for r in fleet.bike_next_trip(trips, chunks=13).collect()}
+    want = {}
+    for bike in {r[1] for r in rows}:
+        seq = sorted((r for r in rows if r[1] == bike), key=lambda r: (r[2], r[0]))
+        for a, b in zip(seq, seq[1:]):
+            want[a[0]] = (b[4], b[2])
+    assert got == want
