@@ -137,6 +137,15 @@ def analysis_tables_job(spark: SparkSession, tables_dir: str, dest: str) -> Data
     return _summary(spark, dest, written)
 
 
+def trip_files_job(spark: SparkSession, csv_root: str, dest: str) -> DataFrame:
+    """Load raw trip CSV files under ``csv_root`` into the docked, dockless and quarantine tables."""
+    from spokewise.sources.trip_files import read_trip_files
+
+    legacy, modern = read_trip_files(spark, csv_root)
+    trip_src.write_trip_tables(trip_src.parsed_lines(legacy, modern), dest)
+    return _summary(spark, dest, ["trips", "dockless_trips", "quarantine"])
+
+
 def analysis_tables_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole analysis job into a new folder under the session's checkpoint location."""
     return analysis_tables_job(spark, tables_dir, scratch_dir(spark, "analysis-tables"))
