@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB over the same input tables, registered as views by name.
+"""Each query stated in plain SQL for DuckDB, over the input tables registered as views by name.
 
 Each statement states what a named query returns in plain SQL, written
 independently of the Spark code (brute-force joins where the Spark version
@@ -454,7 +454,7 @@ FROM s"""
 
 
 def queries() -> dict[str, str]:
-    """Reference SQL by query name."""
+    """SQL statement by query name."""
     return {
         "trip_ingest": TRIP_INGEST_SQL,
         "dockless_trip_ingest": DOCKLESS_TRIP_INGEST_SQL,
