@@ -108,48 +108,56 @@ def grouped_exact_quantile(
 
     A group of at most ``small`` values is examined whole. A larger group is
     bracketed by an approximate sketch (rank error at most n / accuracy), and
-    only values inside the bracket are grouped and counted, so one task sees
-    a bounded share of any group, however skewed the keys. NULL keys form
-    groups of their own. Returns ``keys + [col]``.
+    only values inside the bracket are kept distinct; values below or above
+    it collapse to one counted row each. So one task sees a bounded share of
+    any group, however skewed the keys. NULL keys form groups of their own.
+    Returns ``keys + [col]``.
     """
     gk = F.to_json(F.struct(*[F.col(k) for k in keys]))
     v = df.select(gk.alias("gk"), F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     names = df.select(gk.alias("gk"), *keys).distinct()
-    delta = 2.0 / accuracy + 1.0 / small
-    lo_p, hi_p = max(prob - delta, 0.0), min(prob + delta, 1.0)
     n = F.col("n")
-    stats = (
-        v.groupBy("gk")
-        .agg(
-            F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
-            F.percentile_approx("v", [lo_p, hi_p], accuracy).alias("br"),
+    sizes = bounded_broadcast(
+        v.groupBy("gk").agg(
+            F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
         )
-        .withColumn("h", (n - 1) * F.lit(prob))
-        .withColumn("r1", F.floor("h") + 1)
-        .withColumn("r2", F.least(F.floor("h") + 2, n))
-        .withColumn("frac", F.col("h") - F.floor("h"))
-        .withColumn("lo", F.when(n <= small, F.col("vmin")).otherwise(F.col("br")[0]))
-        .withColumn("hi", F.when(n <= small, F.col("vmax")).otherwise(F.col("br")[1]))
-        .drop("br", "vmin", "vmax")
     )
-    stats = bounded_broadcast(stats)
-    joined = v.join(stats, "gk")
-    below = joined.groupBy("gk").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
-    inside = (
-        joined.filter(F.col("v").between(F.col("lo"), F.col("hi")))
-        .groupBy("gk", "v")
+    big = sizes.filter(n > small).select("gk")
+    if big.limit(1).count():
+        delta = 2.0 / accuracy + 1.0 / small
+        qs = [max(prob - delta, 0.0), min(prob + delta, 1.0)]
+        sketch = (
+            v.join(F.broadcast(big), "gk")
+            .groupBy("gk")
+            .agg(F.percentile_approx("v", qs, accuracy).alias("br"))
+        )
+        sizes = bounded_broadcast(
+            sizes.join(sketch, "gk", "left").select(
+                "gk", "n",
+                F.coalesce(F.col("br")[0], F.col("lo")).alias("lo"),
+                F.coalesce(F.col("br")[1], F.col("hi")).alias("hi"),
+            )
+        )
+    stats = sizes.select(
+        "gk", "lo", "hi",
+        (F.floor((n - 1) * F.lit(prob)) + 1).alias("r1"),
+        F.least(F.floor((n - 1) * F.lit(prob)) + 2, n).alias("r2"),
+        ((n - 1) * F.lit(prob) - F.floor((n - 1) * F.lit(prob))).alias("frac"),
+    )
+    inf = float("inf")
+    folded = F.when(F.col("v") < F.col("lo"), F.lit(-inf)).when(F.col("v") > F.col("hi"), F.lit(inf)).otherwise(F.col("v"))
+    counts = (
+        v.join(F.broadcast(stats.select("gk", "lo", "hi")), "gk")
+        .groupBy("gk", folded.alias("b"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    run = Window.partitionBy("gk").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        inside.withColumn("cum", F.sum("c").over(run))
-        .join(below, "gk")
-        .join(stats.select("gk", "r1", "r2", "frac"), "gk")
-        .withColumn("reach", F.col("below") + F.col("cum"))
+    run = Window.partitionBy("gk").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("reach", F.sum("c").over(run)).join(
+        F.broadcast(stats.select("gk", "r1", "r2", "frac")), "gk"
     )
     picked = ranked.groupBy("gk").agg(
-        F.min(F.when(F.col("reach") >= F.col("r1"), F.col("v"))).alias("x1"),
-        F.min(F.when(F.col("reach") >= F.col("r2"), F.col("v"))).alias("x2"),
+        F.min(F.when(F.col("reach") >= F.col("r1"), F.col("b"))).alias("x1"),
+        F.min(F.when(F.col("reach") >= F.col("r2"), F.col("b"))).alias("x2"),
         F.first("frac").alias("frac"),
     )
     return picked.join(names, "gk").select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.geo import contains_sql
-from spokewise.sources.tables import bounded_broadcast
+from spokewise.sources.tables import BROADCAST_MAX_ROWS
 
 # Grid cell edge in degrees (about 1 km in latitude at New York).
 CELL_DEG = 0.01
@@ -32,19 +32,35 @@ def polygon_cells(layer: DataFrame, cell: float = CELL_DEG) -> DataFrame:
     )
 
 
+def _layer_bounded(layer: DataFrame, cell: float, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """One aggregate proves the size of a layer and of its grid cells."""
+    ncells = (
+        (F.floor(F.col("max_lon") / cell) - F.floor(F.col("min_lon") / cell) + 1)
+        * (F.floor(F.col("max_lat") / cell) - F.floor(F.col("min_lat") / cell) + 1)
+    )
+    row = layer.agg(F.count(F.lit(1)).alias("n"), F.sum(ncells).alias("cells")).first()
+    return row["n"] <= max_rows and (row["cells"] or 0) <= max_rows
+
+
 def containing_polygon(
     points: DataFrame, key: str, lon: str, lat: str, layer: DataFrame, cell: float = CELL_DEG
 ) -> DataFrame:
     """(key, gid) of the lowest-gid polygon strictly containing each point.
 
     Points on a boundary, in a hole, or outside every polygon give no row.
+    The polygon side (shapes and their grid cells) is broadcast when one
+    aggregate shows it is small; the points, which may be trips, are never
+    shuffled then.
     """
     pts = points.select(key, F.col(lon).alias("px"), F.col(lat).alias("py")).filter(
         F.col("px").isNotNull() & F.col("py").isNotNull()
     )
     pts = pts.withColumns({"cx": F.floor(F.col("px") / cell), "cy": F.floor(F.col("py") / cell)})
-    cells = bounded_broadcast(polygon_cells(layer, cell))
-    shapes = bounded_broadcast(layer.select("gid", "geom", "min_lon", "min_lat", "max_lon", "max_lat"))
+    small = _layer_bounded(layer, cell)
+    cells = polygon_cells(layer, cell)
+    shapes = layer.select("gid", "geom", "min_lon", "min_lat", "max_lon", "max_lat")
+    if small:
+        cells, shapes = F.broadcast(cells), F.broadcast(shapes)
     cand = pts.join(cells, ["cx", "cy"]).join(shapes, "gid")
     inside = cand.filter(
         F.col("px").between(F.col("min_lon"), F.col("max_lon"))
@@ -66,9 +82,7 @@ def tag_points(
 ) -> DataFrame:
     """Add the containing polygon's gid (as ``gid_as``) and attributes; NULLs when none."""
     hits = containing_polygon(points, key, lon, lat, layer, cell)
-    info = bounded_broadcast(
-        layer.select(F.col("gid"), *[F.col(src).alias(dst) for src, dst in attrs.items()])
-    )
+    info = layer.select(F.col("gid"), *[F.col(src).alias(dst) for src, dst in attrs.items()])
     tagged = hits.join(info, "gid").withColumnRenamed("gid", gid_as)
     drop = [c for c in [gid_as, *attrs.values()] if c in points.columns]
     return points.drop(*drop).join(tagged, key, "left")

@@ -135,10 +135,17 @@ def speed_by_cohort(known: DataFrame, min_count: int = 1000) -> DataFrame:
         .filter(F.col("count") > min_count)
     )
     big = join_null_safe(known, bounded_broadcast(stats.select(*keys)), keys, "left_semi")
-    med_diff = grouped_exact_quantile(big, keys, "difference", 0.5).withColumnRenamed("difference", "median_diff")
-    med_mph = grouped_exact_quantile(big, keys, "trip_mph", 0.5).withColumnRenamed("trip_mph", "median_mph")
+    # Both medians in one pass: the two measures stacked under a measure key.
+    stacked = big.select(*keys, F.lit("diff").alias("measure"), F.col("difference").alias("value")).unionByName(
+        big.select(*keys, F.lit("mph").alias("measure"), F.col("trip_mph").alias("value"))
+    )
+    med = grouped_exact_quantile(stacked, [*keys, "measure"], "value", 0.5)
+    medians = med.groupBy(*keys).agg(
+        F.max(F.when(F.col("measure") == "diff", F.col("value"))).alias("median_diff"),
+        F.max(F.when(F.col("measure") == "mph", F.col("value"))).alias("median_mph"),
+    )
     return (
-        join_null_safe(join_null_safe(stats, med_diff, keys, "left"), med_mph, keys, "left")
+        join_null_safe(stats, medians, keys, "left")
         .select(
             *keys, "mean_diff", "median_diff", "sd_diff", "mean_mph", "median_mph", "sd_mph",
             "count", "mean_expected", "mean_age",

@@ -302,7 +302,9 @@ def rush_hour_rides(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ride_speeds(spark: SparkSession, d: str) -> DataFrame:
-    return speed.ride_speeds(rush_hour_rides(spark, d))
+    """Rush-hour rides with speeds and buckets, built once per input and stored."""
+    inputs = ("legacy_rides", "modern_rides", "route_legs")
+    return _stored(spark, d, "ride_speeds", inputs, lambda: speed.ride_speeds(rush_hour_rides(spark, d)))
 
 
 def speed_quantiles(spark: SparkSession, d: str) -> DataFrame:
