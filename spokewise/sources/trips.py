@@ -95,16 +95,13 @@ def _typed(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
         "birth_year": lenient_int(raw["birth_year"]),
         "gender": lenient_int(raw["gender"]),
     }
-    problems = F.filter(
-        F.array(
-            *[
-                F.when(
-                    raw[f].isNotNull() & typed[f].isNull() & (raw[f] != F.lit("NULL")), F.lit(f)
-                )
-                for f in typed
-            ]
-        ),
-        lambda x: x.isNotNull(),
+    # Names of the fields whose text did not parse, comma separated; empty when all parsed.
+    problems = F.concat_ws(
+        ",",
+        *[
+            F.when(raw[f].isNotNull() & typed[f].isNull() & (raw[f] != F.lit("NULL")), F.lit(f))
+            for f in typed
+        ],
     )
     cols = [F.col("source_file"), F.col("line_number")]
     cols += [typed.get(f, raw[f]).alias(f) for f in ALL_FIELDS]
@@ -142,7 +139,7 @@ def with_file_status(lines: DataFrame, id_base: Column | None = None) -> DataFra
     """
     files = (
         lines.groupBy("source_file")
-        .agg(F.max(F.size("problems")).alias("worst"))
+        .agg(F.max(F.length("problems")).alias("worst"))
         .select(
             "source_file",
             (F.col("worst") == 0).alias("file_ok"),
@@ -202,8 +199,8 @@ def dockless_trips(parsed: DataFrame) -> DataFrame:
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """Unparseable lines with their file, line number and failing fields."""
-    return parsed.filter(F.size("problems") > 0).select(
-        "source_file", "line_number", F.array_join("problems", ",").alias("failed_fields")
+    return parsed.filter(F.length("problems") > 0).select(
+        "source_file", "line_number", F.col("problems").alias("failed_fields")
     )
 
 

@@ -38,3 +38,25 @@ def test_csv_round_trip_keeps_files_lines_and_layouts(spark, small_tables):
         a, b = key(got, fields), key(want, fields)
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0
+
+
+def test_unparseable_line_rejects_its_whole_file(spark):
+    from spokewise.sources import trips as trip_src
+    from spokewise.sources.trips import LEGACY_FIELDS, MODERN_FIELDS
+
+    good = ["300", "2015-01-01 08:00:00", "2015-01-01 08:05:00", "72", "A", "40.7", "-74.0", "79", "B", "40.71", "-74.01", "15001", "Subscriber", "1985", "1"]
+    # Made-up corrupted line for the test: the start time is not a time.
+    bad = list(good)
+    bad[1] = "yesterday"
+    cols = "source_file string, line_number bigint, " + ", ".join(f"{f} string" for f in LEGACY_FIELDS)
+    legacy = spark.createDataFrame(
+        [("2015-trips/201501-trips/a.csv", 2, *good), ("2015-trips/201501-trips/a.csv", 3, *bad),
+         ("2015-trips/201501-trips/b.csv", 2, *good), ("2015-trips/201501-trips/b.csv", 3, *good)],
+        cols,
+    )
+    modern = spark.createDataFrame([], "source_file string, line_number bigint, " + ", ".join(f"{f} string" for f in MODERN_FIELDS))
+    parsed = trip_src.parsed_lines(legacy, modern)
+    docked = trip_src.docked_trips(parsed).collect()
+    assert len(docked) == 2 and len({r.id for r in docked}) == 2
+    q = trip_src.quarantined_lines(parsed).collect()
+    assert [(r.source_file, r.line_number, r.failed_fields) for r in q] == [("2015-trips/201501-trips/a.csv", 3, "start_time")]
