@@ -453,6 +453,24 @@ SELECT snapshot_time,
 FROM s"""
 
 
+ROUTE_REQUESTS_SQL = STATION_INFERENCE_SQL.replace(
+    "SELECT id AS normalized_id, name, latitude, longitude, 'trips_data' AS data_source FROM ranked WHERE rn = 1",
+    """, inferred AS (
+  SELECT id AS normalized_id, name, latitude, longitude FROM ranked WHERE rn = 1),
+stations_all AS (
+  SELECT * FROM inferred
+  UNION ALL
+  SELECT id, name, latitude, longitude FROM station_list WHERE id NOT IN (SELECT normalized_id FROM inferred)),
+st AS (SELECT * FROM stations_all WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+pairs AS (SELECT DISTINCT start_station_id, end_station_id FROM trips)
+SELECT p.start_station_id, p.end_station_id,
+       CAST(a.latitude AS VARCHAR) || ',' || CAST(a.longitude AS VARCHAR) AS origin,
+       CAST(b.latitude AS VARCHAR) || ',' || CAST(b.longitude AS VARCHAR) AS destination,
+       'bicycling' AS mode
+FROM pairs p JOIN st a ON a.normalized_id = p.start_station_id JOIN st b ON b.normalized_id = p.end_station_id""",
+)
+
+
 def queries() -> dict[str, str]:
     """SQL statement by query name."""
     return {
@@ -495,4 +513,5 @@ def queries() -> dict[str, str]:
         "trailing_daily_trips": TRAILING_DAILY_TRIPS_SQL,
         "dow_average_trips": DOW_AVERAGE_TRIPS_SQL,
         "station_feed_export": STATION_FEED_EXPORT_SQL,
+        "route_requests": ROUTE_REQUESTS_SQL,
     }
