@@ -1,0 +1 @@
+"""Column expressions: parsing, calendar, geometry and quantiles."""

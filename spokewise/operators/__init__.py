@@ -1,0 +1 @@
+"""Analysis building blocks: DataFrames in, DataFrames out."""

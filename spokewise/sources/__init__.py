@@ -1,0 +1 @@
+"""Loaders for trip lines and files, stations, weather, zone layers and routes."""

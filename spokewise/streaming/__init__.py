@@ -1,0 +1 @@
+"""Restartable incremental loading with Structured Streaming."""
