@@ -7,6 +7,8 @@ uses a cleverer plan), so the two can be compared row for row.
 
 from __future__ import annotations
 
+from spokewise.functions.geo import NY_LONG_ISLAND_FT
+
 # Trip ingest in SQL: file selection, null markers, both time layouts,
 # whole-file rejection, id = file ordinal * 2^32 + line number.
 TRIP_LINES_SQL = r"""
@@ -471,6 +473,107 @@ FROM pairs p JOIN st a ON a.normalized_id = p.start_station_id JOIN st b ON b.no
 )
 
 
+def _layer_edges(table: str, name: str) -> str:
+    # Every polygon edge of a layer in degrees, with part and ring positions (ring 1 is the outline).
+    lon, lat = NY_LONG_ISLAND_FT.to_lonlat_sql("pt.x", "pt.y")
+    return f"""
+{name}_parts AS (SELECT gid, generate_subscripts(geom, 1) AS p, unnest(geom) AS part FROM {table}),
+{name}_rings AS (SELECT gid, p, generate_subscripts(part, 1) AS r, unnest(part) AS ring FROM {name}_parts),
+{name}_verts AS (SELECT gid, p, r, generate_subscripts(ring, 1) AS v, unnest(ring) AS pt FROM {name}_rings),
+{name}_proj AS (SELECT gid, p, r, v, {lon} AS lon, {lat} AS lat FROM {name}_verts),
+{name}_edges AS (
+  SELECT a.gid, a.p, a.r, a.lon AS x1, a.lat AS y1, b.lon AS x2, b.lat AS y2
+  FROM {name}_proj a JOIN {name}_proj b ON a.gid = b.gid AND a.p = b.p AND a.r = b.r AND b.v = a.v + 1),
+{name}_tests AS (
+  SELECT s.normalized_id, e.gid, e.p, e.r,
+    sum(CASE WHEN (e.y1 > s.latitude) <> (e.y2 > s.latitude)
+              AND s.longitude < (e.x2 - e.x1) * (s.latitude - e.y1) / (e.y2 - e.y1) + e.x1 THEN 1 ELSE 0 END) % 2 = 1 AS inside,
+    bool_or((e.x2 - e.x1) * (s.latitude - e.y1) - (e.y2 - e.y1) * (s.longitude - e.x1) = 0
+            AND s.longitude BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+            AND s.latitude BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS touches
+  FROM located s, {name}_edges e GROUP BY 1, 2, 3, 4),
+{name}_parts_in AS (
+  SELECT normalized_id, gid, p,
+    bool_or(r = 1 AND inside AND NOT touches) AND NOT bool_or(r > 1 AND (inside OR touches)) AS ok
+  FROM {name}_tests GROUP BY 1, 2, 3),
+{name}_of AS (SELECT normalized_id, min(gid) AS gid FROM {name}_parts_in WHERE ok GROUP BY 1)"""
+
+
+STATIONS_SQL = STATION_INFERENCE_SQL.replace(
+    "SELECT id AS normalized_id, name, latitude, longitude, 'trips_data' AS data_source FROM ranked WHERE rn = 1",
+    """, inferred AS (
+  SELECT id AS normalized_id, name, latitude, longitude, 'trips_data' AS data_source FROM ranked WHERE rn = 1),
+merged AS (
+  SELECT * FROM inferred
+  UNION ALL
+  SELECT id, name, latitude, longitude, 'website' FROM station_list WHERE id NOT IN (SELECT normalized_id FROM inferred)),
+located AS (SELECT * FROM merged WHERE latitude IS NOT NULL AND longitude IS NOT NULL),"""
+    + _layer_edges("census_tracts", "tract") + ","
+    + _layer_edges("taxi_zones", "zone") + """,
+stations AS (
+  SELECT m.normalized_id, m.name, m.latitude, m.longitude, m.data_source,
+    t.gid AS nyct2010_gid, ct.boroname, ct.ntacode, ct.ntaname, z.gid AS taxi_zone_gid, tz.zone AS taxi_zone_name,
+    CASE WHEN m.longitude IS NOT NULL AND m.latitude IS NOT NULL
+         THEN {'lon': m.longitude, 'lat': m.latitude} END AS geom
+  FROM merged m
+  LEFT JOIN tract_of t USING (normalized_id) LEFT JOIN census_tracts ct ON ct.gid = t.gid
+  LEFT JOIN zone_of z USING (normalized_id) LEFT JOIN taxi_zones tz ON tz.gid = z.gid)
+""",
+)
+
+STATION_ZONE_TAGGING_SQL = STATIONS_SQL + "SELECT * FROM stations"
+
+STATIONS_USED_SQL = STATIONS_SQL + f"""
+SELECT normalized_id AS id, latitude, longitude, name, boroname, ntaname FROM stations
+WHERE normalized_id IN (SELECT start_station_id FROM trips WHERE {SINCE})
+   OR normalized_id IN (SELECT end_station_id FROM trips WHERE {SINCE})"""
+
+_PAIRS = f"""od AS (SELECT start_station_id, end_station_id, count(*) AS count FROM trips WHERE {{cond}} GROUP BY 1, 2)"""
+
+RANKED_STATION_PAIRS_SQL = STATIONS_SQL + ", " + _PAIRS.format(cond=SINCE) + """
+SELECT od.start_station_id, od.end_station_id, od.count, a.name AS start_name, b.name AS end_name,
+       a.ntaname AS start_ntaname, b.ntaname AS end_ntaname
+FROM od JOIN stations a ON a.normalized_id = od.start_station_id JOIN stations b ON b.normalized_id = od.end_station_id"""
+
+RANKED_RUSH_HOUR_PAIRS_SQL = STATIONS_SQL + ", " + _PAIRS.format(cond=f"{SINCE} AND {RUSH}") + """
+SELECT od.start_station_id, od.end_station_id, od.count, a.name AS start_name, b.name AS end_name,
+       a.ntaname AS start_ntaname, b.ntaname AS end_ntaname
+FROM od JOIN stations a ON a.normalized_id = od.start_station_id JOIN stations b ON b.normalized_id = od.end_station_id"""
+
+NEIGHBOURHOOD_FLOWS_SQL = STATIONS_SQL + ", " + _PAIRS.format(cond=SINCE) + """
+SELECT a.ntaname AS start_ntaname, b.ntaname AS end_ntaname, sum(od.count) AS total
+FROM od JOIN stations a ON a.normalized_id = od.start_station_id JOIN stations b ON b.normalized_id = od.end_station_id
+GROUP BY 1, 2"""
+
+BOROUGH_HOURLY_FLOWS_SQL = STATIONS_SQL + f""",
+hourly AS (
+  SELECT CAST(start_time AS DATE) AS date, hour(start_time) AS hour, start_station_id, end_station_id, count(*) AS trips
+  FROM trips WHERE {SINCE} AND dayofweek(start_time) BETWEEN 1 AND 5 GROUP BY 1, 2, 3, 4),
+classed AS (
+  SELECT h.*, CASE WHEN a.boroname = 'Manhattan' THEN 'Manhattan' ELSE 'Outer Boroughs' END AS start_boro,
+         CASE WHEN b.boroname = 'Manhattan' THEN 'Manhattan' ELSE 'Outer Boroughs' END AS end_boro
+  FROM hourly h JOIN stations a ON a.normalized_id = h.start_station_id JOIN stations b ON b.normalized_id = h.end_station_id)
+SELECT CAST(hour AS INTEGER) AS hour, start_boro, end_boro, sum(trips) AS total, count(DISTINCT date) AS number_of_days,
+       sum(trips) / count(DISTINCT date) AS avg, start_boro || ' to ' || end_boro AS name
+FROM classed GROUP BY 1, 2, 3"""
+
+_DROPS_WITH_STATIONS = STATIONS_SQL + """,
+seq AS (
+  SELECT id, bike_id, start_time, stop_time, end_station_id,
+    lead(start_station_id) OVER (PARTITION BY bike_id ORDER BY start_time, id) AS next_start_station_id
+  FROM trips WHERE bike_id IS NOT NULL),
+drops AS (SELECT * FROM seq WHERE next_start_station_id IS NOT NULL),
+tagged AS (SELECT d.*, s.ntaname FROM drops d JOIN stations s ON s.normalized_id = d.end_station_id)
+"""
+
+NEIGHBOURHOOD_TRANSFER_RATE_SQL = _DROPS_WITH_STATIONS + f"""
+SELECT ntaname, CAST({_MOVED} AS DOUBLE) / count(*) AS frac, count(*) AS total FROM tagged GROUP BY 1"""
+
+NEIGHBOURHOOD_HOUR_TRANSFER_RATE_SQL = _DROPS_WITH_STATIONS + f"""
+SELECT ntaname, CAST(hour(stop_time) AS INTEGER) AS hour, CAST({_MOVED} AS DOUBLE) / count(*) AS frac, count(*) AS total
+FROM tagged GROUP BY 1, 2 HAVING count(*) > 1000"""
+
+
 def queries() -> dict[str, str]:
     """SQL statement by query name."""
     return {
@@ -514,4 +617,13 @@ def queries() -> dict[str, str]:
         "dow_average_trips": DOW_AVERAGE_TRIPS_SQL,
         "station_feed_export": STATION_FEED_EXPORT_SQL,
         "route_requests": ROUTE_REQUESTS_SQL,
+        "station_zone_tagging": STATION_ZONE_TAGGING_SQL,
+        "station_registry_build": STATION_ZONE_TAGGING_SQL,
+        "stations_used": STATIONS_USED_SQL,
+        "ranked_station_pairs": RANKED_STATION_PAIRS_SQL,
+        "ranked_rush_hour_pairs": RANKED_RUSH_HOUR_PAIRS_SQL,
+        "neighbourhood_flows": NEIGHBOURHOOD_FLOWS_SQL,
+        "borough_hourly_flows": BOROUGH_HOURLY_FLOWS_SQL,
+        "neighbourhood_transfer_rate": NEIGHBOURHOOD_TRANSFER_RATE_SQL,
+        "neighbourhood_hour_transfer_rate": NEIGHBOURHOOD_HOUR_TRANSFER_RATE_SQL,
     }
