@@ -574,6 +574,42 @@ SELECT ntaname, CAST(hour(stop_time) AS INTEGER) AS hour, CAST({_MOVED} AS DOUBL
 FROM tagged GROUP BY 1, 2 HAVING count(*) > 1000"""
 
 
+def _layer_load(table: str, attrs: str) -> str:
+    lon, lat = NY_LONG_ISLAND_FT.to_lonlat_sql("pt.x", "pt.y")
+    return f"""
+WITH projected AS (
+  SELECT gid, list_transform(geom, lambda part: list_transform(part, lambda ring: list_transform(ring, lambda pt:
+         {{'lon': {lon}, 'lat': {lat}}}))) AS geom
+  FROM {table}),
+flat AS (SELECT gid, unnest(flatten(flatten(geom))) AS v FROM projected),
+box AS (SELECT gid, min(v.lon) AS min_lon, min(v.lat) AS min_lat, max(v.lon) AS max_lon, max(v.lat) AS max_lat FROM flat GROUP BY gid)
+SELECT {attrs}, p.geom, b.min_lon, b.min_lat, b.max_lon, b.max_lat
+FROM {table} t JOIN projected p USING (gid) JOIN box b USING (gid)"""
+
+
+TRACT_LAYER_LOAD_SQL = _layer_load(
+    "census_tracts",
+    "t.gid, t.ctlabel, t.borocode, t.boroname, t.ct2010, t.boroct2010, t.cdeligibil, t.ntacode, t.ntaname, t.puma, t.shape_leng, t.shape_area",
+)
+TAXI_ZONE_LAYER_LOAD_SQL = _layer_load(
+    "taxi_zones", "t.gid, t.objectid, t.shape_leng, t.shape_area, t.zone, t.locationid, t.borough"
+)
+
+ZONE_VERTICES_SQL = "WITH " + _layer_edges("census_tracts", "tract").split("tract_edges AS")[0].rstrip().rstrip(",") + """
+SELECT v.gid, CAST(v.p AS INTEGER) AS part, CAST(v.r AS INTEGER) AS ring, CAST(v.v AS INTEGER) AS vertex, v.lon, v.lat,
+       t.boroname, t.boroct2010, t.ntacode, t.ntaname
+FROM tract_proj v JOIN census_tracts t USING (gid)"""
+
+STATION_DAILY_WEATHER_SQL = STATIONS_SQL + f""",
+weather AS ({WEATHER_LOAD_SQL}),
+per_station AS (SELECT CAST(start_time AS DATE) AS date, start_station_id AS station_id, count(*) AS trips FROM trips GROUP BY 1, 2)
+SELECT d.date, d.station_id, d.trips, w.precipitation, w.snow_depth, w.snowfall, w.max_temperature, w.min_temperature,
+       w.average_wind_speed, CAST(dayofweek(d.date) AS INTEGER) AS dow, CAST(year(d.date) AS INTEGER) AS year,
+       CAST(month(d.date) AS INTEGER) AS month, d.date IN {HOLIDAYS_SQL} AS holiday,
+       s.name, s.ntaname, s.boroname, s.nyct2010_gid
+FROM per_station d JOIN weather w USING (date) JOIN stations s ON s.normalized_id = d.station_id"""
+
+
 def queries() -> dict[str, str]:
     """SQL statement by query name."""
     return {
@@ -626,4 +662,8 @@ def queries() -> dict[str, str]:
         "borough_hourly_flows": BOROUGH_HOURLY_FLOWS_SQL,
         "neighbourhood_transfer_rate": NEIGHBOURHOOD_TRANSFER_RATE_SQL,
         "neighbourhood_hour_transfer_rate": NEIGHBOURHOOD_HOUR_TRANSFER_RATE_SQL,
+        "tract_layer_load": TRACT_LAYER_LOAD_SQL,
+        "taxi_zone_layer_load": TAXI_ZONE_LAYER_LOAD_SQL,
+        "zone_vertices": ZONE_VERTICES_SQL,
+        "station_daily_weather": STATION_DAILY_WEATHER_SQL,
     }

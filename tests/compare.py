@@ -28,7 +28,7 @@ def _norm(v):
         return None
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
-    if isinstance(v, tuple):
+    if isinstance(v, (tuple, list)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, bool):
         return v
