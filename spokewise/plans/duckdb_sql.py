@@ -610,6 +610,25 @@ SELECT d.date, d.station_id, d.trips, w.precipitation, w.snow_depth, w.snowfall,
 FROM per_station d JOIN weather w USING (date) JOIN stations s ON s.normalized_id = d.station_id"""
 
 
+TRIP_QUARANTINE_SQL = "WITH " + TRIP_LINES_SQL + """
+SELECT source_file, line_number, concat_ws(',',
+    CASE WHEN t_dur IS NOT NULL AND trip_duration IS NULL THEN 'trip_duration' END,
+    CASE WHEN t_start IS NOT NULL AND start_time IS NULL THEN 'start_time' END,
+    CASE WHEN t_stop IS NOT NULL AND stop_time IS NULL THEN 'stop_time' END,
+    CASE WHEN t_slat IS NOT NULL AND slat IS NULL THEN 'start_station_latitude' END,
+    CASE WHEN t_slon IS NOT NULL AND slon IS NULL THEN 'start_station_longitude' END,
+    CASE WHEN t_elat IS NOT NULL AND elat IS NULL THEN 'end_station_latitude' END,
+    CASE WHEN t_elon IS NOT NULL AND elon IS NULL THEN 'end_station_longitude' END,
+    CASE WHEN t_bike IS NOT NULL AND bike_id IS NULL THEN 'bike_id' END,
+    CASE WHEN t_by IS NOT NULL AND birth_year IS NULL THEN 'birth_year' END,
+    CASE WHEN t_g IS NOT NULL AND gender IS NULL THEN 'gender' END) AS failed_fields
+FROM flagged WHERE bad"""
+
+ROUTE_LEGS_REPEATS_SQL = """
+SELECT start_station_id, end_station_id, number, count(*) AS copies, list(id ORDER BY id) AS ids, min(id) AS kept_id
+FROM route_legs GROUP BY 1, 2, 3 HAVING count(*) > 1"""
+
+
 def queries() -> dict[str, str]:
     """SQL statement by query name."""
     return {
@@ -666,4 +685,6 @@ def queries() -> dict[str, str]:
         "taxi_zone_layer_load": TAXI_ZONE_LAYER_LOAD_SQL,
         "zone_vertices": ZONE_VERTICES_SQL,
         "station_daily_weather": STATION_DAILY_WEATHER_SQL,
+        "trip_quarantine": TRIP_QUARANTINE_SQL,
+        "route_legs_repeats": ROUTE_LEGS_REPEATS_SQL,
     }
