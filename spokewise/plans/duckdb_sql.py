@@ -629,6 +629,61 @@ SELECT start_station_id, end_station_id, number, count(*) AS copies, list(id ORD
 FROM route_legs GROUP BY 1, 2, 3 HAVING count(*) > 1"""
 
 
+DIRECTIONS_TO_ROUTE_LEGS_SQL = """
+WITH latest AS (
+  SELECT start_station_id, end_station_id, arg_max(response, fetched_at) AS response
+  FROM directions GROUP BY 1, 2),
+parsed AS (
+  SELECT start_station_id, end_station_id,
+         from_json(json_extract(response, '$.routes[0].legs[0].steps'),
+                   '[{"polyline": {"points": "VARCHAR"}, "duration": {"value": "DOUBLE"}}]') AS st
+  FROM latest),
+steps AS (
+  SELECT start_station_id, end_station_id, generate_subscripts(st, 1) AS si, unnest(st) AS step
+  FROM parsed WHERE st IS NOT NULL),
+toks AS (
+  SELECT start_station_id, end_station_id, si, step.duration.value AS dur,
+         regexp_extract_all(step.polyline.points, '([_-~]*[?-^])', 1) AS tl
+  FROM steps),
+tokens AS (
+  SELECT start_station_id, end_station_id, si, dur, generate_subscripts(tl, 1) AS ti, unnest(tl) AS tok FROM toks),
+vals AS (
+  SELECT *, list_reduce(
+           list_transform(range(length(tok))::BIGINT[],
+                          lambda k: ((ascii(substr(tok, (k + 1)::INTEGER, 1)) - 63) & 31)::BIGINT << (5 * k)::INTEGER),
+           lambda a, b: a | b) AS raw
+  FROM tokens),
+deltas AS (
+  SELECT start_station_id, end_station_id, si, dur, ti,
+         CASE WHEN raw & 1 = 1 THEN -(raw >> 1) - 1 ELSE raw >> 1 END AS d
+  FROM vals),
+coords AS (
+  SELECT start_station_id, end_station_id, si, dur, ti, (ti + 1) // 2 AS j, ti % 2 = 1 AS is_lat,
+         sum(d) OVER (PARTITION BY start_station_id, end_station_id, si, ti % 2 ORDER BY ti) / 1e5 AS val
+  FROM deltas),
+pts AS (
+  SELECT start_station_id, end_station_id, si, any_value(dur) AS dur, j,
+         max(CASE WHEN is_lat THEN val END) AS lat, max(CASE WHEN NOT is_lat THEN val END) AS lon
+  FROM coords GROUP BY 1, 2, 3, 5
+  HAVING count(*) = 2),
+segs AS (
+  SELECT a.start_station_id, a.end_station_id, a.si, a.j, a.dur, a.lat AS lat1, a.lon AS lon1, b.lat AS lat2, b.lon AS lon2,
+    2 * 6371008.771 * asin(sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+      + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))) AS len
+  FROM pts a JOIN pts b ON a.start_station_id = b.start_station_id AND a.end_station_id = b.end_station_id
+                       AND a.si = b.si AND b.j = a.j + 1),
+shared AS (
+  SELECT *, sum(len) OVER (PARTITION BY start_station_id, end_station_id, si) AS total,
+            count(*) OVER (PARTITION BY start_station_id, end_station_id, si) AS n
+  FROM segs)
+SELECT start_station_id, end_station_id,
+       CAST(row_number() OVER (PARTITION BY start_station_id, end_station_id ORDER BY si, j) AS INTEGER) AS number,
+       CAST(lat1 AS DECIMAL(9,6)) AS start_latitude, CAST(lon1 AS DECIMAL(9,6)) AS start_longitude,
+       CAST(lat2 AS DECIMAL(9,6)) AS end_latitude, CAST(lon2 AS DECIMAL(9,6)) AS end_longitude,
+       CASE WHEN total > 0 THEN dur * len / total ELSE dur / n END AS duration
+FROM shared"""
+
+
 def queries() -> dict[str, str]:
     """SQL statement by query name."""
     return {
@@ -687,4 +742,5 @@ def queries() -> dict[str, str]:
         "station_daily_weather": STATION_DAILY_WEATHER_SQL,
         "trip_quarantine": TRIP_QUARANTINE_SQL,
         "route_legs_repeats": ROUTE_LEGS_REPEATS_SQL,
+        "directions_to_route_legs": DIRECTIONS_TO_ROUTE_LEGS_SQL,
     }
