@@ -684,6 +684,28 @@ SELECT start_station_id, end_station_id,
 FROM shared"""
 
 
+ROUTE_LEGS_WITH_DIRECTIONS_SQL = f"""
+WITH legs AS ({ROUTE_LEGS_LOAD_SQL}),
+segs AS ({DIRECTIONS_TO_ROUTE_LEGS_SQL}),
+base AS (SELECT coalesce(max(id), 0) AS max_id, coalesce(max(station_direction_id), 0) AS max_dir FROM legs),
+pairs AS (
+  SELECT start_station_id, end_station_id, count(*) AS n,
+         row_number() OVER (ORDER BY start_station_id, end_station_id) AS pair_no
+  FROM segs GROUP BY 1, 2),
+cum AS (
+  SELECT *, coalesce(sum(n) OVER (ORDER BY start_station_id, end_station_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM pairs)
+SELECT id, station_direction_id, start_station_id, end_station_id, number,
+       start_latitude, start_longitude, end_latitude, end_longitude, duration
+FROM legs
+UNION ALL
+SELECT CAST(base.max_id + cum.before + s.number AS BIGINT), CAST(base.max_dir + cum.pair_no AS INTEGER),
+       s.start_station_id, s.end_station_id, s.number,
+       s.start_latitude, s.start_longitude, s.end_latitude, s.end_longitude, s.duration
+FROM segs s JOIN cum USING (start_station_id, end_station_id), base"""
+
+
 def queries() -> dict[str, str]:
     """SQL statement by query name."""
     return {
@@ -743,4 +765,5 @@ def queries() -> dict[str, str]:
         "trip_quarantine": TRIP_QUARANTINE_SQL,
         "route_legs_repeats": ROUTE_LEGS_REPEATS_SQL,
         "directions_to_route_legs": DIRECTIONS_TO_ROUTE_LEGS_SQL,
+        "route_legs_with_directions": ROUTE_LEGS_WITH_DIRECTIONS_SQL,
     }
