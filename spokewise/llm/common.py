@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -15,6 +16,61 @@ from spokewise.sources.tables import scratch_dir
 ADDRESS = ["_file", "_row"]
 
 
+class Remembered(dict):
+    """Results of ``compute`` by argument, forgotten when ``limit`` of them are held.
+
+    Texts repeat most of their words, so work done once per word and worker is
+    far less than work done per occurrence.
+    """
+
+    def __init__(self, compute: Callable, limit: int = 400_000):
+        super().__init__()
+        self.compute, self.limit = compute, limit
+
+    def __missing__(self, key):
+        value = self.compute(key)
+        if len(self) >= self.limit:
+            self.clear()
+        if len(key) <= 64:
+            self[key] = value
+        return value
+
+
+def letter_runs(token: str) -> list[str]:
+    """Lower-case runs of letters in ``token``."""
+    return [token.lower()] if token.isalpha() else "".join(c if c.isalpha() else " " for c in token).lower().split()
+
+
+def count_terms(df: DataFrame, text: str, by: str, terms: Callable[[list[bytes]], dict]) -> DataFrame:
+    """(``by``, term, n): how often ``terms`` names each term in the texts, per value of ``by``.
+
+    Every task adds up its own counts before anything is shuffled.
+    """
+    kind = pa.string()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def emit():
+            rows = [(k, t, n) for k, found in counts.items() for t, n in found.items()]
+            columns = list(zip(*rows)) or [(), (), ()]
+            for at in range(0, len(rows), 50_000):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c[at : at + 50_000], k) for c, k in zip(columns, (kind, kind, pa.int64()))],
+                    names=["by", "term", "n"],
+                )
+
+        counts: dict[str, Counter] = {}
+        for batch in batches:
+            for key, value in zip(batch.column("by").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
+                counts.setdefault(key, Counter()).update(terms((value or b"").split()))
+            if sum(map(len, counts.values())) > 1_000_000:
+                yield from emit()
+                counts = {}
+        yield from emit()
+
+    rows = df.select(F.col(by).cast("string").alias("by"), F.col(text).alias("text"))
+    return rows.mapInArrow(run, "by string, term string, n long").groupBy("by", "term").agg(F.sum("n").alias("n"))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 
