@@ -1,127 +1,127 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions."""
+"""Byte-level BPE encoding and decoding of whole corpora."""
 
 from __future__ import annotations
 
 import base64
-import json
+import hashlib
+import heapq
 import os
-from collections.abc import Iterable
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+import regex
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField
 
-from spokewise.llm.common import stored
+from spokewise.llm.common import Remembered, add_from_text
 from spokewise.sources.tables import read_table
 
-# How text is split before merging. (?U) lets \\s mean all of Unicode's white space.
-PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Most frequent words encoded once for the whole corpus; others are encoded where they stand.
-WORDS = 1 << 17
-BUCKETS = 1 << 15
+# How text is split before merging.
+PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# A lone space between these can't be told apart from its neighbours when cut there.
+BROAD_SPACE = regex.compile(r"\s \s|^ \s|\s $|  ")
 
+# Words up to this many bytes are merged by plain scans.
+SHORT = 256
+NONE = 1 << 32
 
-def bucket_of(key: Column) -> Column:
-    return F.pmod(F.hash(key), F.lit(BUCKETS))
 
+class ByteEncoder:
+    """Encodes texts by ranked merges over the bytes of their distinct words, and decodes ids.
 
-def literal_map(entries: Iterable[tuple[int, str, object]], kind: str) -> Column:
-    """A literal map from strings, dealt into buckets by hash so that a lookup reads one short map."""
-    found: list[dict] = [{} for _ in range(BUCKETS)]
-    for bucket, key, value in entries:
-        found[bucket][key] = value
-    return F.from_json(F.lit(json.dumps(found)), f"array<map<string,{kind}>>")
-
-
-def look_up(table: Column, key: Column) -> Column:
-    return F.get(table, bucket_of(key))[key]
-
-
-def as_bytes(word: Column) -> Column:
-    """A string with one character, U+0000 to U+00FF, for each UTF-8 byte of ``word``."""
-    return F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
-
-
-def let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def merged(word: Column, ranks: Column) -> Column:
-    """Token ids of one word: its bytes, folded by joining the lowest-ranked neighbours first.
-
-    Each step looks up every pair of neighbours and joins the leftmost pair of
-    lowest rank, until no pair is in the vocabulary.
+    ``ranks`` is the text of a rank file: one base64 token and its rank per line.
     """
 
-    def step(parts: Column, _: Column) -> Column:
-        def ranked(part: Column, i: Column) -> Column:
-            joined = F.concat(part, F.get(parts, i + 1))
-            return let(look_up(ranks, joined), lambda r: F.when(r.isNotNull(), F.struct(r.alias("rank"), i.alias("at"))))
-
-        return let(
-            F.array_min(F.transform(parts, ranked)),
-            lambda best: F.when(best.isNull(), parts).otherwise(
-                F.concat(
-                    F.slice(parts, F.lit(1), best["at"]),
-                    F.array(F.concat(F.get(parts, best["at"]), F.get(parts, best["at"] + 1))),
-                    F.slice(parts, best["at"] + 3, F.size(parts)),
-                )
-            ),
-        )
-
-    def fold(data: Column) -> Column:
-        parts = F.split(data, "")
-        return F.when(look_up(ranks, data).isNotNull(), F.array(look_up(ranks, data))).otherwise(
-            F.transform(F.aggregate(parts, parts, step), lambda part: look_up(ranks, part))
-        )
-
-    return let(as_bytes(word), fold)
-
-
-def read_ranks(path: str) -> dict[bytes, int]:
-    """A rank file: one base64 token and its rank per line."""
-    with open(path, "rb") as f:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-
+    def __init__(self, ranks: bytes):
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.pieces = {rank: token for token, rank in self.ranks.items()}
+        self.words = Remembered(self._word)
+
+    def _merge(self, word: bytes) -> list[int]:
+        """Fold the bytes of one word: join the leftmost neighbours of lowest rank until no pair has one."""
+        if word in self.ranks:
+            return [self.ranks[word]]
+        parts = [word[i : i + 1] for i in range(len(word))]
+        return self._merge_short(parts) if len(parts) <= SHORT else self._merge_long(parts)
+
+    def _merge_short(self, parts: list[bytes]) -> list[int]:
+        rank = self.ranks.get
+        pairs = [rank(a + b, NONE) for a, b in zip(parts, parts[1:])]
+        while pairs and (least := min(pairs)) < NONE:
+            i = pairs.index(least)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = rank(parts[i - 1] + parts[i], NONE)
+            if i < len(pairs):
+                pairs[i] = rank(parts[i] + parts[i + 1], NONE)
+        return [self.ranks[p] for p in parts]
+
+    def _merge_long(self, parts: list[bytes]) -> list[int]:
+        """The same by a queue of pairs, whose time hardly grows faster than the word."""
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        rank = self.ranks.get
+        queue = [(r, i, 1, 1) for i in range(len(parts) - 1) if (r := rank(parts[i] + parts[i + 1])) is not None]
+        heapq.heapify(queue)
+        while queue:
+            _, i, left, right = heapq.heappop(queue)
+            j = after[i]
+            if len(parts[i]) != left or j == len(parts) or len(parts[j]) != right:
+                continue  # one of the two has been joined to another part since
+            parts[i], parts[j], after[i] = parts[i] + parts[j], b"", after[j]
+            if after[i] < len(parts):
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < len(parts) and (r := rank(parts[a] + parts[b])) is not None:
+                    heapq.heappush(queue, (r, a, len(parts[a]), len(parts[b])))
+        return [self.ranks[p] for p in parts if p]
+
+    def _word(self, word: str) -> bytes:
+        return np.array([i for p in PATTERN.findall(word) for i in self._merge(p.encode())], dtype=np.uint32).tobytes()
+
+    def encode(self, text: str) -> list[int]:
+        """Ids of a whole text. Words are cut before single spaces, where no match of the pattern can span."""
+        if BROAD_SPACE.search(text):
+            found = map(self.words.__getitem__, PATTERN.findall(text))
+        else:
+            first, *rest = text.split(" ")
+            found = map(self.words.__getitem__, (first, *(" " + w for w in rest)))
+        return np.frombuffer(b"".join(found), dtype=np.uint32).tolist()
+
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, ids))
+
+
+@lru_cache(maxsize=2)
+def byte_encoder(ranks: bytes) -> ByteEncoder:
+    """The worker's own encoder, kept from task to task."""
+    return ByteEncoder(ranks)
+
+
+def token_digests(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
+    """Replace column ``text`` by digests of its tokens.
+
+    ``n_tokens``, ``ids_sha256`` (of the decimal ids, joined by one space) and
+    ``decoded_sha256`` (of the bytes decoded from the ids). Null and empty texts
+    have no tokens. Special tokens' names are ordinary text.
+    """
+    with open(rank_file, "rb") as f:
+        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
-def encode_decode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", words: int = WORDS) -> DataFrame:
-    """Replace column ``text`` by its token ``ids`` and by ``decoded``, the bytes that these stand for.
+    def compute(texts: list) -> list[pa.Array]:
+        encoder, rows = byte_encoder(ranks.value), []
+        for value in texts:
+            ids = encoder.encode((value or b"").decode())
+            written = " ".join(map(str, ids)).encode()
+            rows.append((len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(encoder.decode(ids)).hexdigest()))
+        return [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 3, (pa.int64(), pa.string(), pa.string()))]
 
-    Null texts count as empty and have no ids. The ``words`` most frequent
-    words of the corpus are encoded once and reach every task as a literal map;
-    all other words are encoded by the same expression where they occur.
-    """
-    spark = docs.sparkSession
-    pieces = [(t.decode("latin-1"), r) for t, r in ranks.items()]
-    hashed = spark.createDataFrame(pieces, "piece string, rank int").select(bucket_of(F.col("piece")), "piece", "rank")
-    table = literal_map(hashed.toPandas().itertuples(index=False, name=None), "int")
-    by_rank = dict((r, t) for t, r in ranks.items())
-    hexed = F.from_json(F.lit(json.dumps([by_rank.get(i, b"").hex() for i in range(max(by_rank) + 1)])), "array<string>")
-
-    split = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PATTERN), F.lit(0))
-    counts = docs.select(F.explode(split).alias("word")).groupBy("word").count()
-    frequent = stored(counts.orderBy(F.desc("count"), "word").limit(words).select("word"), "frequent-words")
-    known = frequent.repartition(64).select(
-        bucket_of(F.col("word")), "word", let(table, lambda ranks: merged(F.col("word"), ranks)).alias("ids")
-    )
-    rows = known.toPandas().itertuples(index=False, name=None)
-    words_table = literal_map(((b, w, list(map(int, i))) for b, w, i in rows), "array<int>")
-
-    def encoded_words(tables: Column) -> Column:
-        return F.transform(split, lambda w: F.coalesce(look_up(tables["words"], w), merged(w, tables["ranks"])))
-
-    ids = F.flatten(let(F.struct(words_table.alias("words"), table.alias("ranks")), encoded_words))
-    encoded = docs.select(*(c for c in docs.columns if c != text), ids.alias("ids"))
-    return encoded.withColumn("decoded", F.unhex(F.array_join(F.transform("ids", lambda i: F.get(hexed, i)), "")))
+    digests = [StructField(c, StringType()) for c in ("ids_sha256", "decoded_sha256")]
+    return add_from_text(docs, text, [StructField("n_tokens", LongType()), *digests], compute)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's token ids, and digest of the text decoded from them."""
-    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    found = encode_decode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
-    return found.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_digests(read_table(spark, tables_dir, "documents").select("doc_id", "text"), file)
