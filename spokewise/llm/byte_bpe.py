@@ -36,7 +36,7 @@ class ByteEncoder:
     def __init__(self, ranks: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.pieces = {rank: token for token, rank in self.ranks.items()}
-        self.words = Remembered(self._word)
+        self.words = Remembered(self._word, 800_000)
 
     def _merge(self, word: bytes) -> list[int]:
         """Fold the bytes of one word: join the leftmost neighbours of lowest rank until no pair has one."""
