@@ -30,7 +30,9 @@ TERMS = (
 START = (9.0, 1.0, 1.0, 25000.0, -20.0, -2.0, 40.0, 20.0)
 EXPANSION_DATE = "2015-08-25"
 TRAIN_FROM = "2013-08-01"
-MAX_ITER = 200
+MAX_ITER = 500
+# Largest correlation of residuals and derivatives at a minimum.
+GRADIENT = 1e-8
 MIN_STATION_DAYS = 30
 
 FIT_SCHEMA = "term string, estimate double, converged boolean"
@@ -89,39 +91,59 @@ def _normal_sums(df: DataFrame, theta) -> tuple[np.ndarray, np.ndarray, float, i
 def levenberg_marquardt(sums, theta0, max_iter: int = MAX_ITER):
     """Minimise squared error given ``sums(theta) -> (JᵀJ, Jᵀr, sse, n)``.
 
-    Damping is scaled by diag(JᵀJ), as the parameters span several orders
-    of magnitude. Returns (theta, converged, JᵀJ at theta, sse, n).
+    Steps stay within a trust region, which grows and shrinks with how well the
+    linear model foretells the error. Parameters are scaled by the largest
+    length their derivative column has had, so one whose effect fades for a
+    while can't run away. Converged means that no derivative column is
+    correlated with the residuals any more, or none are left. Returns (theta, converged, JᵀJ at
+    theta, sse, n).
     """
     theta = np.array(theta0, dtype=float)
     jtj, jtr, sse, n = sums(theta)
     if not np.isfinite(sse) or n == 0:
         return theta, False, jtj, sse, n
-    lam = 1e-3
+    scale = np.sqrt(np.maximum(np.diag(jtj), 0))
+    scale[scale == 0] = 1.0
+    radius = float(np.linalg.norm(scale * theta)) or 1.0
+
+    exact = 1e-18 * sse
+
+    def slope() -> float:
+        lengths = np.sqrt(np.maximum(np.diag(jtj), 0))
+        return float(np.max(np.abs(jtr) / np.maximum(lengths, 1e-6 * scale)) / max(math.sqrt(sse), 1e-300))
+
     for _ in range(max_iter):
-        scale = np.diag(np.diag(jtj))
-        try:
-            step = np.linalg.solve(jtj + lam * scale, jtr)
-        except np.linalg.LinAlgError:
-            lam *= 10
-            continue
-        cand = theta + step
-        cjtj, cjtr, csse, _ = sums(cand)
-        if np.isfinite(csse) and csse <= sse:
-            small_f = (sse - csse) <= 1e-12 * max(sse, 1e-300)
-            rel_step = np.max(np.abs(step) / (np.abs(theta) + 1e-10))
-            theta, jtj, jtr, sse = cand, cjtj, cjtr, csse
-            lam = max(lam / 10, 1e-12)
-            if rel_step <= 1e-10:
-                return theta, True, jtj, sse, n
-            if small_f:
-                # A flat error with parameters still moving is a valley, not a minimum.
-                return theta, bool(rel_step <= 1e-6), jtj, sse, n
-        else:
-            lam *= 10
-            if lam > 1e16:
-                grad_small = np.all(np.abs(jtr) <= 1e-8 * (np.abs(np.diag(jtj)) + 1e-300) ** 0.5 * max(sse, 1e-300) ** 0.5)
-                return theta, bool(grad_small), jtj, sse, n
-    return theta, False, jtj, sse, n
+        if sse <= exact or slope() <= GRADIENT:
+            return theta, True, jtj, sse, n
+        values, vectors = np.linalg.eigh(jtj / np.outer(scale, scale))
+        values = np.maximum(values, 0)
+        pull = vectors.T @ (jtr / scale)
+
+        def stretched(damping: float) -> np.ndarray:
+            return pull / (values + damping)
+
+        low, high = 1e-12 * max(values.max(), 1e-300), max(float(np.linalg.norm(pull)) / radius, 1e-300)
+        if np.linalg.norm(stretched(low)) > radius:
+            for _ in range(60):
+                middle = math.sqrt(low * max(high, low))
+                low, high = (middle, high) if np.linalg.norm(stretched(middle)) > radius else (low, middle)
+            low = high
+        step = stretched(low)
+        expected = float(step @ (2 * pull - values * step))
+        candidate = theta + (vectors @ step) / scale
+        cjtj, cjtr, csse, _ = sums(candidate)
+        gained = (sse - csse) / expected if np.isfinite(csse) and expected > 0 else -1.0
+        length = float(np.linalg.norm(step))
+        if gained < 0.25:
+            radius = length / 4
+        elif gained > 0.75:
+            radius = max(radius, 2 * length)
+        if gained > 1e-4:
+            theta, jtj, jtr, sse = candidate, cjtj, cjtr, csse
+            scale = np.maximum(scale, np.sqrt(np.maximum(np.diag(jtj), 0)))
+        if radius <= 1e-13 * np.linalg.norm(scale * theta):
+            break
+    return theta, bool(slope() <= 100 * GRADIENT), jtj, sse, n
 
 
 def training_days(daily: DataFrame) -> DataFrame:

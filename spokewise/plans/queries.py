@@ -65,7 +65,7 @@ def trips(spark: SparkSession, d: str) -> DataFrame:
     def build():
         return (
             trip_src.with_month_partition(trip_ingest(spark, d))
-            .repartition("year", "month")
+            .hint("rebalance", "year", "month")
             .sortWithinPartitions("start_time")
         )
     return _stored(spark, d, "trips", ("legacy_rides", "modern_rides"), build, ("year", "month")).select(

@@ -61,6 +61,8 @@ DOCKLESS_COLUMNS = (
     "bike_id", "user_type", "birth_year", "gender", "ride_id", "rideable_type",
 )
 
+# Fields in which the text NULL stands for a missing value.
+NULL_TEXT_FIELDS = ("birth_year", "gender")
 # Bits of a trip id below the file ordinal: the line number within its file.
 LINE_BITS = 32
 
@@ -99,7 +101,7 @@ def _typed(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     problems = F.concat_ws(
         ",",
         *[
-            F.when(raw[f].isNotNull() & typed[f].isNull() & (raw[f] != F.lit("NULL")), F.lit(f))
+            F.when(raw[f].isNotNull() & typed[f].isNull() & (F.lit(f not in NULL_TEXT_FIELDS) | (raw[f] != "NULL")), F.lit(f))
             for f in typed
         ],
     )
@@ -201,13 +203,14 @@ def with_month_partition(trips: DataFrame) -> DataFrame:
 def write_trip_tables(parsed: DataFrame, dest: str, mode: str = "overwrite") -> None:
     """Write docked and dockless trips partitioned by start year and month.
 
-    Lines are clustered by partition before writing so each task writes few
-    files; the quarantine table goes beside them.
+    Lines are gathered by month before writing, and adaptive execution splits
+    months that are large, so each task writes few files of bounded size. The
+    quarantine table goes beside them.
     """
     for name, table in (("trips", docked_trips(parsed)), ("dockless_trips", dockless_trips(parsed))):
         (
             with_month_partition(table)
-            .repartition("year", "month")
+            .hint("rebalance", "year", "month")
             .sortWithinPartitions("start_time")
             .write.mode(mode)
             .partitionBy("year", "month")

@@ -1,30 +1,29 @@
 """Restartable incremental trip ingest with Structured Streaming.
 
-Raw trip-file lines land as Parquet files in two folders, one per layout,
-each landing file holding whole trip files (the lines of one trip file never
-straddle two landing files). A file-source stream per folder picks up new
-landing files; ``trigger(availableNow=True)`` processes what has arrived
-and stops, so a scheduler can run it once a month.
+Raw trip-file lines land as Parquet files in two folders, one per layout. A
+file-source stream per folder picks up new landing files;
+``trigger(availableNow=True)`` processes what has arrived and stops, so a
+scheduler can run it once a month.
 
-Exactly-once results come from three pieces:
+Each line of a trip file is loaded once, however it lands:
 
 * the stream checkpoint records which landing files each batch read, so a
   restart resumes after the last committed batch;
-* every batch writes its docked, dockless and quarantine rows under a path
-  keyed by layout and batch id, in overwrite mode, so a batch replayed after
-  a crash replaces its own earlier output instead of adding to it;
-* a manifest of loaded trip files (written last in each batch) lets a batch
-  skip trip files that an earlier batch already loaded, so landing the same
-  trip file again adds nothing.
-
-No streaming state is kept; each batch is a plain batch job.
+* every batch writes its rows under a path keyed by layout and batch id, in
+  overwrite mode, so a batch replayed after a crash replaces its own output;
+* a manifest, written last, lists the runs of line numbers loaded from each
+  trip file. Lines in such a run are skipped when they land again; the rest of
+  a trip file that is split over landing files still loads. Rejected files
+  aren't listed, so they load once repaired.
+
+A trip file keeps the ordinal it first got, which makes up its trips' ids.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -33,8 +32,9 @@ from spokewise.sources.tables import bounded_broadcast
 
 LAYOUTS = {"legacy": trip_src.LEGACY_FIELDS, "modern": trip_src.MODERN_FIELDS}
 LAYOUT_CODE = {"legacy": 0, "modern": 1}
-# Id bits: layout (1) | batch (17) | file within batch (13) | line (32).
-BATCH_BITS, FILE_BITS = 17, 13
+# Id bits: layout (1) | trip file (30) | line (32).
+FILE_BITS = 30
+MANIFEST = "source_file string, file_ordinal long, first_line long, last_line long, layout string, batch long"
 
 
 def line_schema(fields) -> StructType:
@@ -51,26 +51,48 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _manifest(spark: SparkSession, root: str, layout: str, batch_id: int) -> DataFrame:
+    """Runs of lines that other batches of this layout have loaded; empty before the first batch is done."""
+    if not _exists(spark, root):
+        return spark.createDataFrame([], MANIFEST)
+    return spark.read.schema(MANIFEST).parquet(root).filter((F.col("layout") == layout) & (F.col("batch") != batch_id))
+
+
+def _line_runs(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive line numbers per trip file."""
+    # Within a run, line number less rank is constant. Blocks keep one large file out of a single task.
+    block = F.floor(F.col("line_number") / 1_000_000)
+    rank = F.row_number().over(Window.partitionBy("source_file", "block").orderBy("line_number"))
+    return (
+        lines.withColumn("block", block)
+        .withColumn("run", F.col("line_number") - rank)
+        .groupBy("source_file", "file_ordinal", "block", "run")
+        .agg(F.min("line_number").alias("first_line"), F.max("line_number").alias("last_line"))
+        .drop("block", "run")
+    )
+
+
 def _load_batch(batch: DataFrame, batch_id: int, layout: str, dest: str) -> None:
     spark = batch.sparkSession
-    if batch_id >= 1 << BATCH_BITS:
-        raise ValueError("batch id exceeds the id space; start a new destination")
-    lines = trip_src.typed_lines(batch, layout)
-    manifest_root = f"{dest}/_manifest"
-    if _exists(spark, manifest_root):
-        done = (
-            spark.read.parquet(manifest_root)
-            .filter(~((F.col("layout") == layout) & (F.col("batch") == batch_id)))
-            .select("source_file")
-            .distinct()
-        )
-        lines = lines.join(bounded_broadcast(done), "source_file", "left_anti")
-    base = F.lit(((LAYOUT_CODE[layout] << BATCH_BITS) + batch_id) << (FILE_BITS + trip_src.LINE_BITS))
-    parsed = trip_src.with_file_status(lines, base).cache()
+    loaded = _manifest(spark, f"{dest}/_manifest", layout, batch_id).cache()
+    lines = trip_src.typed_lines(batch, layout).dropDuplicates(["source_file", "line_number"])
+    again = (F.col("l.source_file") == F.col("m.source_file")) & F.col("l.line_number").between(
+        F.col("m.first_line"), F.col("m.last_line")
+    )
+    lines = lines.alias("l").join(loaded.alias("m"), again, "left_anti").cache()
+    known = loaded.groupBy("source_file").agg(F.min("file_ordinal").alias("known"))
+    after = loaded.agg(F.coalesce(F.max("file_ordinal"), F.lit(0))).first()[0]
+    files = (
+        lines.groupBy("source_file")
+        .agg((F.max(F.length("problems")) == 0).alias("file_ok"))
+        .join(known, "source_file", "left")
+        .withColumn("new", F.row_number().over(Window.orderBy(F.col("known").isNotNull(), "source_file")) + after)
+        .select("source_file", "file_ok", F.coalesce("known", "new").cast("long").alias("file_ordinal"))
+    )
+    layout_bit = F.lit(LAYOUT_CODE[layout] << (FILE_BITS + trip_src.LINE_BITS))
+    ident = F.shiftleft("file_ordinal", trip_src.LINE_BITS) + F.col("line_number") + layout_bit
+    parsed = lines.join(bounded_broadcast(files), "source_file").withColumn("id", ident)
     try:
-        too_many = parsed.filter(F.col("file_ordinal") >= (1 << FILE_BITS)).limit(1).count()
-        if too_many:
-            raise ValueError("a batch holds too many trip files; lower maxFilesPerTrigger")
         part = f"layout={layout}/batch={batch_id}"
         for name, table in (
             ("trips", trip_src.docked_trips(parsed)),
@@ -83,11 +105,10 @@ def _load_batch(batch: DataFrame, batch_id: int, layout: str, dest: str) -> None
                 .parquet(f"{dest}/{name}/{part}")
             )
         trip_src.quarantined_lines(parsed).write.mode("overwrite").parquet(f"{dest}/quarantine/{part}")
-        parsed.select("source_file", "file_ok").distinct().write.mode("overwrite").parquet(
-            f"{manifest_root}/{part}"
-        )
+        _line_runs(parsed.filter("file_ok")).write.mode("overwrite").parquet(f"{dest}/_manifest/{part}")
     finally:
-        parsed.unpersist()
+        lines.unpersist()
+        loaded.unpersist()
 
 
 def ingest_new_files(

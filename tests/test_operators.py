@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -257,3 +258,21 @@ def test_next_trip_with_one_hot_bike_across_many_partitions(spark):
         for a, b in zip(seq, seq[1:]):
             want[a[0]] = (b[4], b[2])
     assert got == want
+
+
+@pytest.mark.parametrize("per_day", [10, 100])
+def test_weather_fit_finds_planted_parameters(per_day):
+    """Days made up from known parameters, without noise."""
+    rng = np.random.default_rng(5)
+    n = 900
+    days = pd.DataFrame({
+        "date": pd.date_range("2014-06-01", periods=n), "weekday_non_holiday": rng.random(n) < 0.7,
+        "max_temperature": rng.uniform(15, 95, n), "precipitation": rng.exponential(0.1, n), "snow_depth": rng.exponential(0.3, n),
+    })
+    planted = [np.log(per_day / 3), 0.4, 0.6, per_day / 2, -12.0, -1.5, 52.0, 10.0]
+    x = (days["date"] > wm.EXPANSION_DATE).to_numpy()
+    z = (days["max_temperature"] + planted[4] * days["precipitation"] + planted[5] * days["snow_depth"] - planted[6]) / planted[7]
+    days["trips"] = np.exp(planted[0] + planted[1] * days["weekday_non_holiday"] + planted[2] * x) + planted[3] / (1 + np.exp(-z))
+    theta, converged, _, sse, _ = wm.levenberg_marquardt(wm._numpy_sums(days), wm.START)
+    assert converged and sse < 1e-6
+    np.testing.assert_allclose(theta, planted, rtol=1e-4)
