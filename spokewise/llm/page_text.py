@@ -140,7 +140,7 @@ def match(a: Node, b: Node, same: list) -> int:
 
 
 def induce(pages: list[str]) -> list[str]:
-    """Template nodes inside a host's articles: elements that stay the same wherever they align.
+    """Template nodes inside a host's articles: blocks that stay the same wherever they align.
 
     The first page is aligned with each other one. An element whose text never
     varies is template; at least three pages with different texts are needed.
@@ -159,7 +159,9 @@ def induce(pages: list[str]) -> list[str]:
             seen.setdefault(id(a), [a, 0, 0])
             seen[id(a)][1] += 1
             seen[id(a)][2] += text_of(a) == text_of(b)
-    constant = {_key(a) for a, n, equal in seen.values() if n == equal == len(others) and text_of(a)}
+    constant = {
+        _key(a) for a, n, equal in seen.values() if n == equal == len(others) and a.tag not in INLINE and text_of(a)
+    }
     left = len(text_of(first, True, frozenset(constant)))
     return sorted(constant) if 2 * left > len(text_of(first)) else []
 
