@@ -36,7 +36,7 @@ class ByteEncoder:
     def __init__(self, ranks: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.pieces = {rank: token for token, rank in self.ranks.items()}
-        self.words = Remembered(self._word, 800_000)
+        self.words, self.matches = Remembered(self._word, 800_000), Remembered(self._match)
 
     def _merge(self, word: bytes) -> list[int]:
         """Fold the bytes of one word: join the leftmost neighbours of lowest rank until no pair has one."""
@@ -77,13 +77,16 @@ class ByteEncoder:
                     heapq.heappush(queue, (r, a, len(parts[a]), len(parts[b])))
         return [self.ranks[p] for p in parts if p]
 
+    def _match(self, match: str) -> bytes:
+        return np.array(self._merge(match.encode()), dtype=np.uint32).tobytes()
+
     def _word(self, word: str) -> bytes:
-        return np.array([i for p in PATTERN.findall(word) for i in self._merge(p.encode())], dtype=np.uint32).tobytes()
+        return b"".join(map(self.matches.__getitem__, PATTERN.findall(word)))
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text. Words are cut before single spaces, where no match of the pattern can span."""
         if BROAD_SPACE.search(text):
-            found = map(self.words.__getitem__, PATTERN.findall(text))
+            found = map(self.matches.__getitem__, PATTERN.findall(text))
         else:
             first, *rest = text.split(" ")
             found = map(self.words.__getitem__, (first, *(" " + w for w in rest)))
