@@ -26,50 +26,23 @@ def _design(df: DataFrame) -> list:
     ]
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    # Continued fraction of the incomplete beta function (modified Lentz).
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    ln = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln)
-    if x < (a + 1) / (a + b + 2):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1 - x) / b
-
-
 def t_two_sided_p(t: float, df: float) -> float:
-    """Two-sided tail probability of Student's t with ``df`` degrees of freedom."""
-    if math.isnan(t):
+    """Two-sided tail probability of Student's t with ``df`` degrees of freedom.
+
+    With t = sqrt(df) * tan(u), the density is proportional to cos(u) ** (df - 1).
+    It is integrated by Gauss-Legendre quadrature from the observed angle to
+    where it has fallen by a factor of exp(50), relative to its first value.
+    """
+    if math.isnan(t) or df <= 0:
         return float("nan")
-    return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
+    start = math.atan(abs(t) / math.sqrt(df))
+    end = math.acos(math.cos(start) * math.exp(-50 / (df - 1))) if df > 1 else math.pi / 2
+    nodes, weights = np.polynomial.legendre.leggauss(200)
+    angles = start + (end - start) * (nodes + 1) / 2
+    relative = np.exp((df - 1) * (np.log(np.cos(angles)) - math.log(math.cos(start))))
+    area = float(weights @ relative) * (end - start) / 2
+    scale = math.lgamma((df + 1) / 2) - math.lgamma(df / 2) + math.log(2 / math.sqrt(math.pi))
+    return min(1.0, area * math.exp(scale + (df - 1) * math.log(math.cos(start))))
 
 
 def fit_delay_model(known: DataFrame) -> DataFrame:
