@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -41,9 +41,10 @@ def letter_runs(token: str) -> list[str]:
     return [token.lower()] if token.isalpha() else "".join(c if c.isalpha() else " " for c in token).lower().split()
 
 
-def count_terms(df: DataFrame, text: str, by: str, terms: Callable[[list[bytes]], dict]) -> DataFrame:
+def count_terms(df: DataFrame, text: str, by: str, terms: Callable[[list[bytes]], Iterable]) -> DataFrame:
     """(``by``, term, n): how often ``terms`` names each term in the texts, per value of ``by``.
 
+    ``terms`` gets a text's tokens and returns terms, or a mapping of terms to counts.
     Every task adds up its own counts before anything is shuffled.
     """
     kind = pa.string()
