@@ -16,6 +16,8 @@ from spokewise.sources.tables import read_table
 ALIGNED = 8
 # Longer pages are aligned only where a host has no others.
 LONG = 1 << 16
+# Parts that each host's pages are dealt into, so that a large host's meet in no single task.
+PARTS = 32
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
@@ -208,7 +210,9 @@ def extract_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url",
             )
 
     kind = pages.schema[page_id].dataType.simpleString()
-    joined = rows.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    part = F.pmod(F.xxhash64("page_id", "url", F.length("html")), F.lit(PARTS))
+    spread = templates.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    joined = rows.withColumn("part", part).join(spread, ["host", "part"], "left").select("page_id", "url", "html", "template")
     return joined.mapInArrow(read, f"page_id {kind}, url string, text string, n_chars long")
 
 
