@@ -4,27 +4,35 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import Counter
+from array import array
+from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StringType, StructField
+from xxhash import xxh64_digest
 
 from spokewise.llm.common import Remembered, add_from_text, count_terms, letter_runs
 from spokewise.sources.tables import read_table
 
-# Labelled documents indexed at most, and terms that vectors are made of at most.
+# Labelled documents indexed at most.
 SAMPLE = 20_000
-TERMS = 4_000
-# A word counts as itself and as each of its beginnings of these lengths.
+# A word can tell by itself or by each of its beginnings of these lengths.
 STEMS = range(3, 9)
+# Spark's xxhash64 starts from this.
+SEED = 42
 # A toxic example stops speaking for further terms once it holds this many chosen ones.
 SPOKEN = 6
+# Length of a vector's part for telling terms, where the part for all words has length 1.
+TELLING = 3.0
 NEIGHBOURS = 15
-BLOCK = 64
+# A neighbour's vote is 1 / (VOTE - cosine), so that a copy outvotes all others.
+VOTE = 1.005
+# Texts compared with the examples at a time, and the share of examples from which on a term's weights lie in a dense matrix.
+BATCH, COMMON = 64, 0.1
 REJECTED = 0.7
 
 
@@ -43,98 +51,128 @@ class ChosenTerms:
     def __init__(self, terms: set[str]):
         self.terms = terms
 
+    def _find(self, token: bytes) -> tuple[str, ...]:
+        return tuple(t for t in word_terms(token) if t in self.terms)
+
     def among(self, tokens: list[bytes]) -> set[str]:
         if "tokens" not in self.__dict__:
-            self.tokens = Remembered(lambda token: tuple(t for t in word_terms(token) if t in self.terms))
+            self.tokens = Remembered(self._find)
         return {t for found in map(self.tokens.__getitem__, tokens) if found for t in found}
 
 
-class ExampleIndex:
-    """Labelled examples as unit TF-IDF vectors in an inverted index with block maxima.
+class VectorTerms(ChosenTerms):
+    """Finds what vectors are made of: every word, and the telling terms once more, marked by a plus."""
+
+    def _find(self, token: bytes) -> tuple[str, ...]:
+        return (*letter_runs(token.decode()), *("+" + t for t in super(VectorTerms, self)._find(token)))
+
 
-    ``terms`` maps each term to its inverse document frequency. Examples lie in
-    blocks of ``BLOCK``; for every term, the largest weight in each block is
-    kept. A query adds them up to bound what a block can offer, visits blocks
-    from the highest bound down, and stops once no bound reaches the worst of
-    the neighbours found: the result is exact.
+class TermWeights:
+    """Texts as unit TF-IDF vectors.
+
+    ``signs`` maps telling terms to their inverse document frequency, ``words``
+    has the XXH64 digests of all words in ascending order and ``idf`` theirs.
+    A vector has a part for telling terms and one for all words. Texts that
+    share telling terms are close; without such terms, all words decide, so a
+    copy of an example is always next to it.
     """
 
-    def __init__(self, terms: dict[str, float], ids: list, texts: list, toxic: list):
-        self.terms = {t: i for i, t in enumerate(terms)}
-        self.idf = np.array(list(terms.values()))
-        found = [self.vector(t) for t in texts]
-        labels = np.array(toxic, dtype=np.float64)
-        bare = np.array([len(v[0]) == 0 for v in found], dtype=bool)
-        # Share of toxic documents among all examples, and among those without any term.
-        self.prior = (labels.sum() + 0.5) / (len(labels) + 1)
-        self.bare = (labels[bare].sum() + 0.5 * self.prior) / (bare.sum() + 0.5)
-        order = [i for i in np.lexsort((labels, bare)).tolist() if not bare[i]]
-        self.ids, self.labels = [ids[i] for i in order], labels[order]
-        self.blocks = -(-len(order) // BLOCK)
-        self.maxima = np.zeros((len(self.terms), self.blocks))
-        postings: dict[tuple[int, int], list] = {}
-        for row, i in enumerate(order):
-            for term, weight in zip(*found[i]):
-                postings.setdefault((int(term), row // BLOCK), []).append((row % BLOCK, weight))
-                self.maxima[term, row // BLOCK] = max(self.maxima[term, row // BLOCK], weight)
-        self.postings = {
-            k: (np.array([r for r, _ in v], dtype=np.int64), np.array([w for _, w in v])) for k, v in postings.items()
-        }
+    def __init__(self, signs: dict[str, float], words: np.ndarray, idf: np.ndarray):
+        self.signs = {t: i for i, t in enumerate(sorted(signs))}
+        self.words = array("q", words.astype(np.int64).tobytes())
+        self.idf = np.concatenate(([signs[t] for t in self.signs], idf))
+
+    def _find(self, token: bytes) -> bytes:
+        found = [self.signs[t] for t in word_terms(token) if t in self.signs]
+        for word in letter_runs(token.decode()):
+            key = int.from_bytes(xxh64_digest(word.encode(), SEED), "big", signed=True)
+            at = bisect_left(self.words, key)
+            if at < len(self.words) and self.words[at] == key:
+                found.append(len(self.signs) + at)
+        return array("i", found).tobytes()
 
     def vector(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-        """Terms of a whole text and their weights: (1 + log count) * idf, scaled to length 1."""
+        """Terms of a whole text and their weights: (1 + log count) * idf, each part scaled to its length."""
         if "tokens" not in self.__dict__:
-            self.tokens = Remembered(lambda token: tuple(self.terms[t] for t in word_terms(token) if t in self.terms))
-        counts = Counter(i for found in map(self.tokens.__getitem__, (text or b"").split()) if found for i in found)
-        at = np.array(sorted(counts), dtype=np.int64)
-        weights = (1 + np.log(np.array([counts[i] for i in at.tolist()], dtype=np.float64))) * self.idf[at]
-        return at, weights / (np.sqrt((weights * weights).sum()) or 1)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the ``NEIGHBOURS`` most similar examples; ties go to the lower row."""
-        bounds = weights @ self.maxima[terms]
-        rows, cosines = np.empty(0, dtype=np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(rows) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-12:
-                break
-            found = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights):
-                if posting := self.postings.get((term, block)):
-                    found[posting[0]] += weight * posting[1]
-            hit = np.flatnonzero(found > 0)
-            rows, cosines = np.append(rows, hit + block * BLOCK), np.append(cosines, found[hit])
-            best = np.lexsort((rows, -cosines.round(12)))[:NEIGHBOURS]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
-
-    def score(self, text: bytes | None) -> tuple[float, list]:
-        """Share of toxic votes among the neighbours, weighted by closeness, and their ids.
-
-        The prior has half a vote. A text without any term gets the share of
-        toxic documents among such examples.
-        """
-        terms, weights = self.vector(text)
-        rows, cosines = self.nearest(terms, weights) if len(terms) else ((), ())
-        if not len(rows):
-            return float(self.bare), []
-        votes = 1 / (1.1 - cosines)
-        score = (votes @ self.labels[rows] + 0.5 * self.prior) / (votes.sum() + 0.5)
-        return float(score), [self.ids[r] for r in rows.tolist()]
+            self.tokens = Remembered(self._find)
+        found = np.frombuffer(b"".join(map(self.tokens.__getitem__, (text or b"").split())), dtype=np.int32)
+        at, counts = np.unique(found, return_counts=True)
+        weights = (1 + np.log(counts)) * self.idf[at]
+        edge = np.searchsorted(at, len(self.signs))
+        for part, length in ((weights[:edge], TELLING), (weights[edge:], 1.0)):
+            part *= length / (np.sqrt(part @ part) or 1)
+        return at, (weights / (np.sqrt(weights @ weights) or 1)).astype(np.float32)
 
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k != "tokens"}
 
 
-def explaining_terms(candidates: dict[str, int], toxic: list[bytes], share: float, by_chance: float) -> set[str]:
+class ExampleIndex:
+    """Labelled examples, each with its vector under ``weights``, held by term.
+
+    Every example's cosine is added up, so the neighbours found are exact:
+    terms that many examples hold by a matrix product, all others from lists of
+    the examples that hold them.
+    """
+
+    def __init__(self, weights: TermWeights, ids: list, toxic: list, terms: list[np.ndarray], values: list[np.ndarray]):
+        self.weights, self.ids, self.labels = weights, ids, np.array(toxic, dtype=np.float64)
+        # Share of toxic documents among all examples.
+        self.prior = (self.labels.sum() + 0.5) / (len(self.labels) + 1)
+        rows = np.repeat(np.arange(len(terms), dtype=np.int32), [len(t) for t in terms])
+        at = np.concatenate([np.empty(0, dtype=np.int32), *terms])
+        order = np.argsort(at, kind="stable").astype(np.int32)
+        held = np.bincount(at, minlength=len(weights.idf))
+        self.rows, self.edges = rows[order], np.concatenate(([0], np.cumsum(held)))
+        self.values = np.concatenate([np.empty(0, dtype=np.float32), *values])[order]
+        common = np.flatnonzero(held > COMMON * len(terms))
+        self.column = np.full(len(held), -1, dtype=np.int32)
+        self.column[common] = np.arange(len(common))
+        self.dense = np.zeros((len(common), len(terms)), dtype=np.float32)
+        for own, a, b in zip(self.dense, self.edges[common], self.edges[common + 1]):
+            own[self.rows[a:b]] = self.values[a:b]
+
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Cosine of each vector with each example."""
+        asked = np.zeros((len(vectors), len(self.dense)), dtype=np.float32)
+        for own, (terms, weights) in zip(asked, vectors):
+            column = self.column[terms]
+            own[column[column >= 0]] = weights[column >= 0]
+        found = asked @ self.dense
+        for own, (terms, weights) in zip(found, vectors):
+            rare = self.column[terms] < 0
+            terms, weights = terms[rare], weights[rare]
+            first, size = self.edges[terms], self.edges[terms + 1] - self.edges[terms]
+            at = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+            own += np.bincount(self.rows[at], self.values[at] * np.repeat(weights, size), len(own))
+        return found
+
+    def scores(self, texts: list[bytes | None]) -> list[tuple[float, list]]:
+        """Share of toxic votes among each text's neighbours, weighted by closeness, and their ids.
+
+        The prior has half a vote, and is the score of a text that shares no
+        word with any example. Ties go to the example that comes first.
+        """
+        out = []
+        for start in range(0, len(texts), BATCH):
+            for own in self.cosines([self.weights.vector(t) for t in texts[start : start + BATCH]]):
+                least = np.partition(own, -NEIGHBOURS)[-NEIGHBOURS] if len(own) > NEIGHBOURS else 0
+                rows = np.flatnonzero((own > 0) & (own >= least - 1e-5))
+                rows = rows[np.lexsort((rows, -own[rows].round(5)))[:NEIGHBOURS]]
+                votes = 1 / (VOTE - np.minimum(own[rows], 1).astype(np.float64))
+                score = (votes @ self.labels[rows] + 0.5 * self.prior) / (votes.sum() + 0.5)
+                out.append((float(score), [self.ids[r] for r in rows.tolist()]))
+        return out
+
+
+def explaining_terms(candidates: dict[str, int], held: list[list[str]], share: float, by_chance: float) -> set[str]:
     """Terms that toxic examples share beyond chance, taken greedily.
 
     ``candidates`` maps terms to the number of harmless examples that hold
-    them. The most telling term goes first. An example that holds ``SPOKEN``
+    them, ``held`` has those of each toxic example. The most telling term goes first. An example that holds ``SPOKEN``
     chosen terms no longer counts for others, so the ordinary words of a toxic
     text that was copied many times aren't taken for signs of toxicity.
     """
-    finder = ChosenTerms(set(candidates))
-    held = [finder.among(text.split()) for text in toxic]
     holders: dict[str, set[int]] = {t: set() for t in candidates}
     for i, found in enumerate(held):
         for term in found:
@@ -171,18 +209,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
                  toxic: str = "toxic", sample: int = SAMPLE) -> ExampleIndex:
     """Index at most ``sample`` labelled documents, picked by a hash of their id.
 
-    Terms are those that the examples' labels depend on beyond chance. Their
-    document frequencies are counted over all of ``docs``.
+    Equal texts are one example, toxic if half of them are labelled so. Vectors
+    hold all words of the examples, and once more the terms that their labels
+    depend on beyond chance. Document frequencies are counted over all of
+    ``docs``. The examples' texts stay in the tasks; only their vectors are
+    collected.
     """
     named = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     marked = labels.select(F.col(doc_id).alias("doc_id"), (F.col(toxic) > 0).cast("int").alias("toxic"))
     picked = marked.dropna().orderBy(F.xxhash64("doc_id", F.lit("toxicity")), "toxic").limit(sample)
-    examples = named.join(F.broadcast(picked), "doc_id").cache()
+    merged = named.join(F.broadcast(picked), "doc_id").groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("share"))
+    examples = merged.select("doc_id", "text", (F.col("share") >= 0.5).cast("int").alias("toxic")).cache()
     size = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
     bad, good = size.get(1, 0), size.get(0, 0)
     if not bad or not good:
         examples.unpersist()
-        return ExampleIndex({}, [], [], [1] * bad + [0] * good)
+        return ExampleIndex(TermWeights({}, np.empty(0), np.empty(0)), [], [1] * bad + [0] * good, [], [])
     seen = count_terms(examples, "text", "toxic", _document_terms).groupBy("term").agg(
         F.sum(F.when(F.col("by") == "1", F.col("n")).otherwise(0)).alias("a"),
         F.sum(F.when(F.col("by") == "0", F.col("n")).otherwise(0)).alias("b"),
@@ -196,18 +238,42 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     gain = surprise(a, n * share) + surprise(b, n * (1 - share))
     # Chance alone lifts the largest of this many values to about twice their number's logarithm.
     by_chance = 2 * math.log(max(seen.count(), 1)) + 2
-    chosen = seen.filter((a > n * share) & (gain > by_chance)).orderBy(gain.desc(), "term").limit(TERMS)
-    candidates = {r.term: r.b for r in chosen.select("term", "b").collect()}
+    candidates = {r.term: r.b for r in seen.filter((a > n * share) & (gain > by_chance)).select("term", "b").collect()}
     seen.unpersist()
-    rows = examples.select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"])
-    examples.unpersist()
-    terms = explaining_terms(candidates, [t.encode() for t in rows["text"][rows["toxic"] == 1]], share, by_chance)
-
-    shared = docs.sparkSession.sparkContext.broadcast(ChosenTerms(terms))
-    spread = count_terms(named.withColumn("all", F.lit("")), "text", "all", lambda words: shared.value.among(words)).toPandas()
+    context = docs.sparkSession.sparkContext
+    finder = context.broadcast(ChosenTerms(set(candidates)))
+
+    def hold(texts: list) -> list[pa.Array]:
+        return [pa.array([sorted(finder.value.among((t or b"").split())) for t in texts], pa.list_(pa.string()))]
+
+    held = add_from_text(examples.filter("toxic = 1").select("text"), "text", [StructField("held", ArrayType(StringType()))], hold)
+    telling = explaining_terms(candidates, [r.held for r in held.collect()], share, by_chance)
+
+    parts = context.broadcast(VectorTerms(telling))
+    known, spread = (
+        count_terms(df.withColumn("all", F.lit("")), "text", "all", lambda words: parts.value.among(words)) for df in (examples, named)
+    )
+    sign = F.when(F.col("term").startswith("+"), F.expr("substring(term, 2)")).alias("sign")
+    # As Arrow columns, digests of a million words take little of the driver's memory.
+    spread = spread.join(known.select("term"), "term", "left_semi").select(F.xxhash64("term").alias("word"), sign, "n").toArrow()
     total = named.count()
-    idf = {t: math.log((total + 1) / (n + 1)) + 1 for t, n in sorted(zip(spread["term"], spread["n"]))}
-    return ExampleIndex(idf, rows["doc_id"].tolist(), [t.encode() for t in rows["text"]], rows["toxic"].tolist())
+    idf = np.log((total + 1) / (spread["n"].to_numpy() + 1)) + 1
+    words, is_word = spread["word"].to_numpy(), spread["sign"].is_null().to_numpy()
+    signs = dict(zip(spread["sign"].drop_null().to_pylist(), idf[~is_word].tolist()))
+    order = np.argsort(words[is_word])
+    weights = TermWeights(signs, words[is_word][order], idf[is_word][order])
+    shared = context.broadcast(weights)
+
+    def vectors(texts: list) -> list[pa.Array]:
+        found = [shared.value.vector(t) for t in texts]
+        return [pa.array([x[k].tobytes() for x in found], pa.binary()) for k in range(2)]
+
+    fields = [StructField(c, BinaryType()) for c in ("terms", "weights")]
+    rows = add_from_text(examples, "text", fields, vectors).toArrow().sort_by("doc_id")
+    examples.unpersist()
+    terms = [np.frombuffer(t.as_buffer(), dtype=np.int32) for t in rows["terms"]]
+    values = [np.frombuffer(w.as_buffer(), dtype=np.float32) for w in rows["weights"]]
+    return ExampleIndex(weights, rows["doc_id"].to_pylist(), rows["toxic"].to_pylist(), terms, values)
 
 
 def toxicity_scores(docs: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
@@ -219,7 +285,7 @@ def toxicity_scores(docs: DataFrame, index: ExampleIndex, text: str = "text") ->
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def compute(texts: list) -> list[pa.Array]:
-        scores, evidence = zip(*map(shared.value.score, texts)) if texts else ((), ())
+        scores, evidence = zip(*shared.value.scores(texts)) if texts else ((), ())
         return [pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))]
 
     return add_from_text(docs, text, [StructField("score", DoubleType()), StructField("evidence", ArrayType(LongType()))], compute)
@@ -231,7 +297,8 @@ def drop_toxic(docs: DataFrame, index: ExampleIndex, text: str = "text", rejecte
 
     @F.pandas_udf("boolean")
     def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.score(None if t is None else t.encode())[0] < rejected for t in texts], dtype=bool)
+        found = shared.value.scores([None if t is None else t.encode() for t in texts])
+        return pd.Series([score < rejected for score, _ in found], dtype=bool)
 
     return docs.filter(clean(F.col(text)))
 

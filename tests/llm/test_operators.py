@@ -170,9 +170,22 @@ def test_toxicity_of_held_out_texts(spark):
     index = toxicity.fit_toxicity(df, labels.filter("doc_id < 300"))
     scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(df, index).collect()}
     assert all((scores[i] >= 0.7) == (i % 5 == 0) for i in range(300, 400))
-    assert 0 <= index.score(None)[0] < 0.7 and toxicity.drop_toxic(df, index).count() == 320
+    assert 0 <= index.scores([None])[0][0] < 0.7 and toxicity.drop_toxic(df, index).count() == 320
     unlabelled = toxicity.fit_toxicity(df, labels.filter("doc_id < 0"))
-    assert unlabelled.score(b"grobb")[0] == 0.5
+    assert unlabelled.scores([b"grobb"])[0][0] == 0.5
+
+
+def test_copies_of_toxic_texts_without_telling_words(spark):
+    """Invented words; the copied texts share none with other toxic ones."""
+    rng = np.random.default_rng(2)
+    words = [f"w{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(20)]
+    texts = [" ".join(rng.choice(words, 40)) + (" grobb zutt" if i % 5 == 0 else "") for i in range(300)]
+    texts[1] = " ".join(f"rare{chr(97 + i)}" for i in range(20))
+    df = spark.createDataFrame([*enumerate(texts), (300, texts[1])], "doc_id long, text string")
+    labels = df.select("doc_id", ((F.col("doc_id") % 5 == 0) | (F.col("doc_id") == 1)).cast("int").alias("toxic"))
+    index = toxicity.fit_toxicity(df, labels.filter("doc_id < 300"))
+    score, evidence = index.scores([texts[1].encode()])[0]
+    assert score >= toxicity.REJECTED and evidence[0] == 1
 
 
 def test_likelihood_prefers_familiar_order(spark):
