@@ -88,8 +88,10 @@ def with_row_address(df: DataFrame) -> DataFrame:
 
     The pair tells apart rows that repeat in every column, and stays the same
     however the files are dealt to tasks. A frame that isn't read from files
-    is stored first.
+    is stored first. A frame that has both columns keeps them.
     """
+    if set(ADDRESS) <= set(df.columns):
+        return df
     try:
         return df.select(
             "*", F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")

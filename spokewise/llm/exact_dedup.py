@@ -157,9 +157,10 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, columns unchanged."""
-    found = exact_duplicates(docs, doc_id, text)
+    rows = with_row_address(docs)
+    found = exact_duplicates(rows, doc_id, text)
     dropped = stored(found.filter(~F.col("kept")).select(*ADDRESS), "dropped")
-    return with_row_address(docs).join(dropped, ADDRESS, "left_anti").select(*docs.columns)
+    return rows.join(dropped, ADDRESS, "left_anti").select(*docs.columns)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -175,9 +175,10 @@ def drop_near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 4, distance: int = 4
 ) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, columns unchanged."""
-    found = near_duplicates(docs, doc_id, text, words, distance)
+    rows = with_row_address(docs)
+    found = near_duplicates(rows, doc_id, text, words, distance)
     dropped = stored(found.filter(~F.col("kept")).select(*ADDRESS), "dropped")
-    return with_row_address(docs).join(dropped, ADDRESS, "left_anti").select(*docs.columns)
+    return rows.join(dropped, ADDRESS, "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def test_exact_duplicates(docs):
     assert (by_id[0].group_size, by_id[0].keep_id) == (3, 2)
     assert (by_id[4].group_size, by_id[4].keep_id) == (5, 5)
     assert by_id[0].text_sha256 == hashlib.sha256(b"").hexdigest()
-    assert exact_dedup.drop_exact_duplicates(docs).columns == docs.columns
+    left = exact_dedup.drop_exact_duplicates(docs)
+    assert left.columns == docs.columns and left.count() == 6
     assert exact_dedup.exact_duplicates(empty(docs)).count() == 0
 
 
@@ -96,6 +97,7 @@ def test_near_duplicates(docs, monkeypatch):
                     component[i] = min(component[i], component[j])
     assert {r.doc_id: r.component_id for r in rows} == component
     assert sum(r.kept for r in rows) == len(set(component.values()))
+    assert near_dedup.drop_near_duplicates(docs).count() == len(set(component.values()))
     assert prints[0] == prints[1] == prints[2] == 0
     assert near_dedup.near_duplicates(empty(docs)).count() == 0
 
