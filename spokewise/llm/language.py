@@ -14,9 +14,10 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 from spokewise.llm.common import Remembered, add_from_text, count_terms, letter_runs
 from spokewise.sources.tables import read_table
 
-# The model is fitted on this many labelled documents at most, and knows this many words at most.
+# The model is fitted on about this many labelled documents of each language at most.
 SAMPLE = 10_000
-WORDS = 100_000
+# It knows this many words at most, or so many for each language if that is more.
+WORDS, OWN_WORDS = 100_000, 5_000
 LONGEST = 5
 UNKNOWN = "und"
 ONE = np.float32(1).tobytes()
@@ -102,17 +103,25 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
                        sample: int = SAMPLE, words: int = WORDS) -> LanguageModel:
-    """Fit on at most ``sample`` documents with a language, picked by a hash of their id.
+    """Fit on about ``sample`` documents of each language at most, picked by a hash of their id.
 
-    Of the words counted in them, the ``words`` most frequent reach the driver.
+    Words reach the driver by their share of their own language's words, so a
+    small language keeps its words beside a large one.
     """
     labelled = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang")
     )
-    share = sample / max(labelled.count(), 1)
-    picked = labelled.filter(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    counts = count_terms(picked, "text", "lang", _words)
-    return LanguageModel(counts.orderBy(F.desc("n"), "by", "term").limit(words).toPandas())
+    sizes = labelled.groupBy("lang").agg((F.lit(sample) / F.count("*") * (1 << 30)).alias("below"))
+    place = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30))
+    picked = labelled.join(F.broadcast(sizes), "lang").filter(place < F.col("below"))
+    counts = count_terms(picked, "text", "lang", _words).cache()
+    totals = counts.groupBy("by").agg(F.sum("n").alias("total")).cache()
+    most = max(words, OWN_WORDS * totals.count())
+    ranked = counts.join(F.broadcast(totals), "by").orderBy(F.desc(F.col("n") / F.col("total")), "by", "term")
+    model = LanguageModel(ranked.select("by", "term", "n").limit(most).toPandas())
+    counts.unpersist()
+    totals.unpersist()
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

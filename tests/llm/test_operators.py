@@ -162,6 +162,13 @@ def test_languages_of_held_out_texts(spark):
     assert keep_identified(asked, model).count() == 2
 
 
+def test_a_rare_language_is_learned_beside_a_large_one(spark):
+    """Invented words."""
+    rows = [(i, "ba be bi bo bu " * 4, "aa") for i in range(1000)] + [(i, "xa xe xi xo xu", "zz") for i in (1000, 1001)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=20, words=5)
+    assert model.predict([b"xa xo", b"ba bo"])[0] == ["zz", "aa"]
+
+
 def test_toxicity_of_held_out_texts(spark):
     """Invented insults among invented words."""
     rng = np.random.default_rng(1)
