@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -27,11 +28,16 @@ SKIPPED = {
     "aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script",
     "select", "style", "svg", "template", "textarea", "title",
 }
-# Words in a class or id that mark a part of the page as no part of its article.
-MARKS = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar|"
-    r"navigation|newsletter|notices?|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|widget)(?:$|[^a-z])"
+# Class names, ids and roles that mark a part of the page as no part of its article, alone or with words for a place or shape.
+# Names like has-sidebar or comments-open say something about a wrapper, and mark nothing.
+PLACE = r"(?:area|bar|block|bottom|box|buttons?|left|links?|list|main|right|section|site|top)"
+MARK = (
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar|"
+    r"navigation|newsletter|notices?|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|widget)"
 )
+MARKS = re.compile(rf"(?:{PLACE}[-_]+)*{MARK}(?:[-_]+(?:{MARK}|{PLACE}|\d+))*")
+# Elements that are never left out for their marks, and those that hold nothing to show.
+KEPT, UNSEEN = {"html", "body", "main"}, {"head", "noscript", "script", "style", "svg", "template"}
 
 
 class Node:
@@ -80,19 +86,33 @@ def parse(html: str) -> Node:
     return builder.open[0]
 
 
+@lru_cache(1 << 16)
+def _marked(names: str) -> bool:
+    return any(map(MARKS.fullmatch, names.split()))
+
+
 def _skipped(node: Node, inside: bool) -> bool:
-    return node.tag in SKIPPED or node.tag == "header" and not inside or bool(node.mark and MARKS.search(node.mark))
+    return node.tag not in KEPT and (node.tag in SKIPPED or node.tag == "header" and not inside or _marked(node.mark))
 
 
 def article(page: Node) -> tuple[Node, bool]:
-    """The page's article or main element with the most text, or the whole page."""
-    found, queue = [], [page]
+    """The page's article or main element with the most text, or the whole page.
+
+    One within a part that is left out, such as a form around the whole page,
+    counts only if no other has any text.
+    """
+    found, queue = [], [(page, True)]
     while queue:
-        node = queue.pop()
+        node, shown = queue.pop()
         for part in node.parts:
-            if isinstance(part, Node) and not _skipped(part, False):
-                (found if part.tag in ("article", "main") or "main" in part.mark.split() else queue).append(part)
-    return (max(found, key=lambda n: len(text_of(n))), True) if found else (page, False)
+            if isinstance(part, Node) and part.tag not in UNSEEN:
+                own = (part, shown and not _skipped(part, False))
+                (found if part.tag in ("article", "main") or "main" in part.mark.split() else queue).append(own)
+    if not found:
+        return page, False
+    sizes = [len(text_of(node)) for node, _ in found]
+    best = max(range(len(found)), key=lambda i: (found[i][1] and sizes[i] > 0, sizes[i]))
+    return found[best][0], True
 
 
 def text_of(root: Node, inside: bool = True, template: frozenset = frozenset()) -> str:

@@ -218,3 +218,16 @@ def test_main_text_of_pages(spark):
     assert found[3].text == f"T 3 One bold & 3 two three {('text3 ' * 9).strip()}"
     assert found[50].text == found[51].text == "" and found[3].n_chars == len(found[3].text)
     assert main_text("<p>a</p><script>x</script>") == "a"
+
+
+def test_marked_wrappers_keep_their_article():
+    """Pages made up for the test."""
+    for page in (
+        "<body class='has-sidebar'><article>text</article></body>",
+        "<body class='sidebar'><p>text</p></body>",
+        "<div id='page' class='no-sidebar'><article>text</article></div>",
+        "<div class='widget'><article>text</article></div>",
+        "<article class='post comments-open'>text<div class='site-footer'>f</div><div class='comments-area'>c</div></article>",
+        "<article>text</article><div class='comments'><article>a longer comment</article></div>",
+    ):
+        assert main_text(page) == "text"
