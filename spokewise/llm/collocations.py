@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,20 +14,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from spokewise.llm.common import stored
+from spokewise.llm.common import bit_filter, is_set, stored
 from spokewise.sources.tables import read_table
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 # Lower-case ASCII letters, one character for all ends of pieces and one for all gaps between words.
 PLAIN = bytes.maketrans(bytes(range(65, 91)) + PIECE_ENDS + b"\t", bytes(range(97, 123)) + b"." * len(PIECE_ENDS) + b" ")
-# Words counted at a time in a task. Their numbers have to fit WORD_BITS, so that three of them fit a long.
-TOKENS, WORD_BITS = 1 << 20, 21
+# Words counted at a time in a task, and taken from one text at a time. Twice PART has to fit WORD_BITS, and three word numbers a long.
+TOKENS, PART, WORD_BITS = 1 << 22, 1_000_000, 21
 # Sections of a stripe, by the number of words in its prefix: next words are dealt to them by hash.
 SECTIONS = (64, 8, 1, 1)
 # Next words in one row of a stripe, at most.
 ENTRIES = 256
 # Bits of the filter that holds frequent phrases: 16 MB at any corpus size.
-FILTER_BITS, FILTER_ROW = 27, 32_768
+FILTER_BITS = 27
 
 STRIPE = "lang string, prefix string, section int, next array<string>, counts array<long>"
 PHRASE = "lang string, phrase string, size int, f long"
@@ -41,10 +42,6 @@ def _places(words: list[np.ndarray]) -> np.ndarray:
     return (value * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def _held(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def _stripes(lang: str, texts: list[np.ndarray], words: list[bytes], size: int, known: np.ndarray | None) -> pa.RecordBatch | None:
     """Stripes of the phrases of ``size`` words in ``texts``, given as word numbers with 0 between pieces."""
     t = np.concatenate(texts)
@@ -55,7 +52,7 @@ def _stripes(lang: str, texts: list[np.ndarray], words: list[bytes], size: int,
     whole = np.logical_and.reduce([t[k : k + n] > 0 for k in range(size)])
     if known is not None:
         # A frequent phrase starts and ends with frequent phrases one word shorter.
-        held = _held(known, _places([hashes[t[k : k + n + 1]] for k in range(size - 1)]))
+        held = is_set(known, _places([hashes[t[k : k + n + 1]] for k in range(size - 1)]))
         whole &= held[:-1] & held[1:]
     at = np.flatnonzero(whole)
     if not len(at):
@@ -109,44 +106,54 @@ def _merged_stripes(texts: DataFrame, size: int, known: Broadcast | None, least:
         held, numbers, n = defaultdict(list), fresh(), 0
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
-                words = text.translate(PLAIN).replace(b".", b" . ").split(b" ")
-                words = [w for w in words if w]
-                for start in range(0, len(words), TOKENS):
-                    part = words[start : start + TOKENS + size - 1]
+                words = text.translate(PLAIN).replace(b".", b" . ").split()
+                for start in range(0, len(words), PART):
+                    part = words[start : start + PART + size - 1]
                     held[lang].append(np.fromiter(map(numbers.__getitem__, part), np.int64, len(part)))
                     held[lang].append(np.zeros(1, dtype=np.int64))
                     n += len(part)
-                    if n >= TOKENS:
+                    if n >= TOKENS or len(numbers) > PART:
                         yield from emit()
                         held, numbers, n = defaultdict(list), fresh(), 0
         yield from emit()
 
+    def close(rows: pa.RecordBatch, edges: np.ndarray, ids: np.ndarray, merged: pa.Table) -> pa.RecordBatch:
+        """Frequent phrases of the stripes that begin at ``edges``, from their merged entries."""
+        counts = merged["n_sum"].to_numpy()
+        often = np.flatnonzero(counts >= least)
+        first = pa.array(edges[ids[often]])
+        phrase = merged["next"].combine_chunks().take(pa.array(often))
+        if size > 1:
+            phrase = pc.binary_join_element_wise(rows["prefix"].take(first), phrase, " ")
+        columns = [rows["lang"].take(first), phrase, pa.array([size] * len(often), pa.int32()), pa.array(counts[often])]
+        if size == 1:
+            totals = np.zeros(len(edges), dtype=np.int64)
+            np.add.at(totals, ids, counts)
+            more = [rows["lang"].take(pa.array(edges)), pa.nulls(len(edges), pa.string()), pa.array([0] * len(edges), pa.int32()), pa.array(totals)]
+            columns = [pa.concat_arrays(c) for c in zip(columns, more)]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "f"])
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def emit(out: list) -> pa.RecordBatch:
-            kinds = (pa.string(), pa.string(), pa.int32(), pa.int64())
-            columns = list(zip(*out)) or [()] * 4
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "phrase", "size", "f"])
-
-        def close(out: list) -> None:
-            if key and size == 1:
-                out.append((key[0], None, 0, sum(stripe.values())))
-            for word, f in stripe.items():
-                if f >= least:
-                    out.append((key[0], f"{key[1]} {word}" if size > 1 else word, size, f))
-
-        key, stripe = None, Counter()
-        for batch in batches:
-            out = []
-            for *own, words, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                if own != key:
-                    close(out)
-                    key, stripe = own, Counter()
-                for word, f in zip(words, counts):
-                    stripe[word] += f
-            yield emit(out)
-        out = []
-        close(out)
-        yield emit(out)
+        # The last stripe of a batch may go on in the next one, so it is carried over as one merged row.
+        rest = None
+        for batch in chain(batches, [None]):
+            rows = pa.concat_batches([r for r in (rest, batch) if r]) if rest or batch else None
+            if not rows:
+                continue
+            new = np.logical_or.reduce([pc.not_equal(c.slice(1), c.slice(0, len(c) - 1)).to_numpy(zero_copy_only=False) for c in rows.columns[:3]])
+            edges = np.concatenate(([0], np.flatnonzero(new) + 1))
+            ids = np.repeat(np.concatenate(([0], np.cumsum(new))), rows["next"].value_lengths().to_numpy())
+            entries = pa.table({"id": ids, "next": rows["next"].flatten(), "n": rows["counts"].flatten()})
+            merged = entries.group_by(["id", "next"], use_threads=False).aggregate([("n", "sum")])
+            ids = merged["id"].to_numpy()
+            if batch:
+                last = merged.filter(pa.array(ids == len(edges) - 1))
+                lists = [pa.ListArray.from_arrays(pa.array([0, last.num_rows], pa.int32()), last[c].combine_chunks()) for c in ("next", "n_sum")]
+                key = rows.slice(rows.num_rows - 1)
+                rest = pa.RecordBatch.from_arrays([*key.columns[:3], *lists], schema=rows.schema)
+                done = ids < len(edges) - 1
+                merged, ids, edges = merged.filter(pa.array(done)), ids[done], edges[:-1]
+            yield close(rows, edges, ids, merged)
 
     own = ["lang", "prefix", "section"]
     return texts.mapInArrow(count, STRIPE).repartition(*own).sortWithinPartitions(*own).mapInArrow(merge, PHRASE)
@@ -161,15 +168,7 @@ def _phrase_filter(phrases: DataFrame) -> Broadcast:
             found = _places([np.array([xxh64_intdigest(w) for w in column], dtype=np.uint64) for column in zip(*words)]) if words else []
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["place"])
 
-    rows = (
-        phrases.select("phrase").mapInArrow(places, "place long")
-        .groupBy(F.floor(F.col("place") / FILTER_ROW).alias("row"))
-        .agg(F.bitmap_construct_agg(F.col("place") % FILTER_ROW).alias("bits"))
-    )
-    bits = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
-    for r in rows.collect():
-        bits[r.row * FILTER_ROW // 8 :][: FILTER_ROW // 8] = np.frombuffer(r.bits, dtype=np.uint8)
-    return phrases.sparkSession.sparkContext.broadcast(bits)
+    return bit_filter(phrases.select("phrase").mapInArrow(places, "place long"), FILTER_BITS)
 
 
 def collocations(docs: DataFrame, least: int = 30, longest: int = 4, first: int = 2000, covered_percent: int = 80,

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +74,21 @@ def count_terms(df: DataFrame, text: str, by: str, terms: Callable[[list[bytes]]
     return rows.mapInArrow(run, "by string, term string, n long").groupBy("by", "term").agg(F.sum("n").alias("n"))
 
 
+def bit_filter(places: DataFrame, bits: int) -> Broadcast:
+    """A filter of ``2 ** bits`` bits with those set that column ``place`` names: its size doesn't depend on the data."""
+    row = 32_768  # bits that Spark's bitmap functions keep together
+    rows = places.groupBy(F.floor(F.col("place") / row).alias("row")).agg(F.bitmap_construct_agg(F.col("place") % row).alias("bits"))
+    out = np.zeros((1 << bits) // 8, dtype=np.uint8)
+    for r in rows.toLocalIterator():
+        out[r.row * row // 8 :][: row // 8] = np.frombuffer(r.bits, dtype=np.uint8)
+    return places.sparkSession.sparkContext.broadcast(out)
+
+
+def is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the filter ``bits`` has each of ``places``."""
+    return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 
