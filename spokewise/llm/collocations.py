@@ -22,14 +22,14 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(bytes(range(65, 91)) + PIECE_ENDS + b"\t", bytes(range(97, 123)) + b"." * len(PIECE_ENDS) + b" ")
 # Words counted at a time in a task, and taken from one text at a time. Twice PART has to fit WORD_BITS, and three word numbers a long.
 TOKENS, PART, WORD_BITS = 1 << 22, 1_000_000, 21
-# Sections of a stripe, by the number of words in its prefix: next words are dealt to them by hash.
-SECTIONS = (64, 8, 1, 1)
+# The stripe of a prefix that makes up more than one in this many words is dealt to so many sections, by its next words.
+COMMON, SECTIONS = 1000, 64
 # Next words in one row of a stripe, at most.
 ENTRIES = 256
 # Bits of the filter that holds frequent phrases: 16 MB at any corpus size.
 FILTER_BITS = 27
 
-STRIPE = "lang string, prefix string, section int, next array<string>, counts array<long>"
+STRIPE = "lang string, prefix string, section int, next string, counts binary"
 PHRASE = "lang string, phrase string, size int, f long"
 RESULT = ("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
@@ -42,17 +42,28 @@ def _places(words: list[np.ndarray]) -> np.ndarray:
     return (value * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def _stripes(lang: str, texts: list[np.ndarray], words: list[bytes], size: int, known: np.ndarray | None) -> pa.RecordBatch | None:
-    """Stripes of the phrases of ``size`` words in ``texts``, given as word numbers with 0 between pieces."""
+def _packed(edges: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The counts between two edges as bytes of one value."""
+    buffers = [None, pa.py_buffer((edges * 8).astype(np.int32)), pa.py_buffer(counts.astype(np.int64))]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+
+
+def _stripes(
+    lang: str, texts: list[np.ndarray], words: list[bytes], size: int, known: tuple[np.ndarray, np.ndarray] | None
+) -> pa.RecordBatch | None:
+    """Stripes of the phrases of ``size`` words in ``texts``, given as word numbers with 0 between pieces.
+
+    ``known`` has the filter of frequent phrases one word shorter and the places of common ones.
+    """
     t = np.concatenate(texts)
     n = len(t) - size + 1
     if n <= 0:
         return None
     hashes = np.array([xxh64_intdigest(w) for w in words], dtype=np.uint64)
     whole = np.logical_and.reduce([t[k : k + n] > 0 for k in range(size)])
-    if known is not None:
+    if known:
         # A frequent phrase starts and ends with frequent phrases one word shorter.
-        held = is_set(known, _places([hashes[t[k : k + n + 1]] for k in range(size - 1)]))
+        held = is_set(known[0], _places([hashes[t[k : k + n + 1]] for k in range(size - 1)]))
         whole &= held[:-1] & held[1:]
     at = np.flatnonzero(whole)
     if not len(at):
@@ -64,7 +75,9 @@ def _stripes(lang: str, texts: list[np.ndarray], words: list[bytes], size: int,
         prefix = np.unique(prefix, return_inverse=True)[1]
     _, first, counts = np.unique(prefix << WORD_BITS | t[at + size - 1], return_index=True, return_counts=True)
     prefix, at = prefix[first], at[first]
-    section = (hashes[t[at + size - 1]] % np.uint64(SECTIONS[size - 1])).astype(np.int64)
+    section = (hashes[t[at + size - 1]] % np.uint64(SECTIONS)).astype(np.int64)
+    if known:
+        section[~np.isin(_places([hashes[t[at + k]] for k in range(size - 1)]), known[1])] = 0
     order = np.lexsort((section, prefix))
     prefix, section, at, counts = prefix[order], section[order], at[order], counts[order]
     new = np.concatenate(([True], (np.diff(prefix) != 0) | (np.diff(section) != 0)))
@@ -72,28 +85,28 @@ def _stripes(lang: str, texts: list[np.ndarray], words: list[bytes], size: int,
     starts = np.flatnonzero(new | ((place - np.maximum.accumulate(np.where(new, place, 0))) % ENTRIES == 0))
     names = pa.array(words, pa.binary()).cast(pa.string())
     parts = [names.take(pa.array(t[at[starts] + k])) for k in range(size - 1)]
-    edges = pa.array(np.append(starts, len(at)), pa.int32())
+    edges = np.append(starts, len(at)).astype(np.int32)
     return pa.RecordBatch.from_arrays(
         [
             pa.array([lang] * len(starts), pa.string()),
             pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""] * len(starts), pa.string()),
             pa.array(section[starts], pa.int32()),
-            pa.ListArray.from_arrays(edges, names.take(pa.array(t[at + size - 1]))),
-            pa.ListArray.from_arrays(edges, pa.array(counts, pa.int64())),
+            pc.binary_join(pa.ListArray.from_arrays(pa.array(edges), names.take(pa.array(t[at + size - 1]))), " "),
+            _packed(edges, counts),
         ],
         names=["lang", "prefix", "section", "next", "counts"],
     )
 
 
-def _merged_stripes(texts: DataFrame, size: int, known: Broadcast | None, least: int) -> DataFrame:
+def _merged_stripes(texts: DataFrame, size: int, known: tuple[Broadcast, np.ndarray] | None, least: int) -> DataFrame:
     """Phrases of ``size`` words that occur at least ``least`` times, and one row per language and section with a null phrase and the total."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = known.value if known else None
+        shorter = (known[0].value, known[1]) if known else None
 
         def emit() -> Iterator[pa.RecordBatch]:
             for lang, found in held.items():
-                rows = _stripes(lang, found, list(numbers), size, bits)
+                rows = _stripes(lang, found, list(numbers), size, shorter)
                 yield from (rows.slice(i, 10_000) for i in range(0, rows.num_rows if rows else 0, 10_000))
 
         def fresh() -> defaultdict:
@@ -142,15 +155,17 @@ def _merged_stripes(texts: DataFrame, size: int, known: Broadcast | None, least:
                 continue
             new = np.logical_or.reduce([pc.not_equal(c.slice(1), c.slice(0, len(c) - 1)).to_numpy(zero_copy_only=False) for c in rows.columns[:3]])
             edges = np.concatenate(([0], np.flatnonzero(new) + 1))
-            ids = np.repeat(np.concatenate(([0], np.cumsum(new))), rows["next"].value_lengths().to_numpy())
-            entries = pa.table({"id": ids, "next": rows["next"].flatten(), "n": rows["counts"].flatten()})
+            ids = np.repeat(np.concatenate(([0], np.cumsum(new))), pc.binary_length(rows["counts"]).to_numpy() // 8)
+            counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), dtype=np.int64)
+            entries = pa.table({"id": ids, "next": pc.split_pattern(rows["next"], " ").flatten(), "n": counts})
             merged = entries.group_by(["id", "next"], use_threads=False).aggregate([("n", "sum")])
             ids = merged["id"].to_numpy()
             if batch:
                 last = merged.filter(pa.array(ids == len(edges) - 1))
-                lists = [pa.ListArray.from_arrays(pa.array([0, last.num_rows], pa.int32()), last[c].combine_chunks()) for c in ("next", "n_sum")]
+                words = pa.ListArray.from_arrays(pa.array([0, last.num_rows], pa.int32()), last["next"].combine_chunks())
+                merged_counts = pa.array([last["n_sum"].to_numpy().tobytes()], pa.binary())
                 key = rows.slice(rows.num_rows - 1)
-                rest = pa.RecordBatch.from_arrays([*key.columns[:3], *lists], schema=rows.schema)
+                rest = pa.RecordBatch.from_arrays([*key.columns[:3], pc.binary_join(words, " "), merged_counts], schema=rows.schema)
                 done = ids < len(edges) - 1
                 merged, ids, edges = merged.filter(pa.array(done)), ids[done], edges[:-1]
             yield close(rows, edges, ids, merged)
@@ -159,8 +174,11 @@ def _merged_stripes(texts: DataFrame, size: int, known: Broadcast | None, least:
     return texts.mapInArrow(count, STRIPE).repartition(*own).sortWithinPartitions(*own).mapInArrow(merge, PHRASE)
 
 
-def _phrase_filter(phrases: DataFrame) -> Broadcast:
-    """A bit for each phrase. Other phrases may share a bit, which costs work but changes no count."""
+def _phrase_filter(phrases: DataFrame, words: int) -> tuple[Broadcast, np.ndarray]:
+    """A bit for each phrase, and the places of those that are common among ``words`` words.
+
+    Other phrases may share a bit, which costs work but changes no count.
+    """
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +186,11 @@ def _phrase_filter(phrases: DataFrame) -> Broadcast:
             found = _places([np.array([xxh64_intdigest(w) for w in column], dtype=np.uint64) for column in zip(*words)]) if words else []
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["place"])
 
-    return bit_filter(phrases.select("phrase").mapInArrow(places, "place long"), FILTER_BITS)
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.select("phrase").mapInArrow(places, "place long")
+
+    common = placed(phrases.filter(F.col("f") * COMMON > words)).toArrow()["place"].to_numpy()
+    return bit_filter(placed(phrases), FILTER_BITS), common
 
 
 def collocations(docs: DataFrame, least: int = 30, longest: int = 4, first: int = 2000, covered_percent: int = 80,
@@ -193,9 +215,11 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, first: int
     levels, known = [], None
     for size in range(1, longest + 1):
         levels.append(stored(_merged_stripes(texts, size, known, least), "phrases"))
+        if size == 1:
+            totals = levels[0].filter("phrase is null").groupBy("lang").agg(F.sum("f").alias("n"))
+            total = totals.agg(F.sum("n")).first()[0] or 0
         if size < longest:
-            known = _phrase_filter(levels[-1].filter("phrase is not null"))
-    totals = levels[0].filter("phrase is null").groupBy("lang").agg(F.sum("f").alias("n"))
+            known = _phrase_filter(levels[-1].filter("phrase is not null"), total)
     found = levels[0]
     for level in levels[1:]:
         found = found.union(level)

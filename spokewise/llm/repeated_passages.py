@@ -23,7 +23,7 @@ CHUNK = (1 << PLACE_BITS) - 4096
 # Bits of the filter that holds repeated keys: 16 MB at any corpus size.
 FILTER_BITS = 27
 # Bytes of one index, on average, and of the pieces with one key in it, at most.
-INDEXED, CROWDED = 2 << 20, 1 << 20
+INDEXED, CROWDED = 1 << 18, 1 << 20
 # Bytes packed into one number, at 9 bits each so that 0 marks the end of a text.
 PACKED = 7
 BYTES = np.random.default_rng(64).integers(0, 1 << 63, 256, dtype=np.uint64) * 2 + 1
@@ -174,49 +174,29 @@ def _pieces(batches: Iterator[pa.RecordBatch], least: int, by_place: bool = Fals
     yield held, cut(held)
 
 
-def _repeated_pieces(texts: DataFrame, least: int, known: Broadcast) -> tuple[DataFrame, DataFrame]:
-    """Pieces with a repeated key: (key, piece, bytes) for the index, and (piece, address, start) to find them again."""
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for rows, parts in _pieces(batches, least):
-            for row, offset, data, starts, ends, keys in parts:
-                kept = np.flatnonzero(is_set(known.value, (keys >> np.uint64(64 - PLACE_BITS - FILTER_BITS)).astype(np.int64)))
-                pieces = [data[a:b] for a, b in zip(starts[kept].tolist(), ends[kept].tolist())]
-                yield rows, row[kept], offset[kept], keys[kept].astype(np.int64), pieces
-
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, _, keys, pieces in found(batches):
-            digests = [xxh3_128_digest(p) for p in pieces]
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(digests, pa.binary()), pa.array(pieces, pa.binary())], names=["key", "piece", "bytes"])
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, row, offset, _, pieces in found(batches):
-            digests = [xxh3_128_digest(p) for p in pieces]
-            own = [pa.array([rows[i][k] for i in row.tolist()], pa.int64()) for k in range(2)]
-            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), *own, pa.array(offset)], names=["piece", *ADDRESS, "start"])
-
-    return (
-        texts.mapInArrow(contents, "key long, piece binary, bytes binary"),
-        texts.mapInArrow(places, f"piece binary, {ADDRESS[0]} long, {ADDRESS[1]} long, start long"),
-    )
+def _spots(file: np.ndarray, row: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Bit of the filter for a place in a text."""
+    mixed = (file ^ file >> 29) * -7046029254386353131 + row
+    mixed = (mixed ^ mixed >> 29) * -4658895280553007687 + start
+    return (mixed * -7723592293110705685).view(np.uint64) >> np.uint64(64 - FILTER_BITS)
 
 
 def _crowded_runs(pieces: DataFrame, least: int) -> DataFrame:
-    """Runs of repeated starts in pieces too many for one index: every window of theirs is counted."""
+    """Runs of repeated starts in different pieces that are too many for one index: every window of theirs is counted."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece, n, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for piece, data in zip(*(c.to_pylist() for c in batch.columns)):
                 for at in range(0, len(data) - least + 1, CHUNK):
                     some = range(at, min(at + CHUNK, len(data) - least + 1))
                     found = [xxh3_128_digest(data[i : i + least]) for i in some]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([piece] * len(some), pa.binary()), pa.array([n] * len(some), pa.int64()), pa.array(some, pa.int64()), pa.array(found, pa.binary())],
-                        names=["piece", "n", "first", "window"],
+                        [pa.array([piece] * len(some), pa.binary()), pa.array(some, pa.int64()), pa.array(found, pa.binary())],
+                        names=["piece", "first", "window"],
                     )
 
-    every = pieces.select("piece", "n", "bytes").mapInArrow(windows, "piece binary, n long, first long, window binary")
-    repeated = every.groupBy("window").agg(F.sum("n").alias("n")).filter("n > 1").select("window")
+    every = pieces.select("piece", "bytes").distinct().mapInArrow(windows, "piece binary, first long, window binary")
+    repeated = every.groupBy("window").count().filter("count > 1").select("window")
     return every.join(repeated, "window").select("piece", "first", (F.col("first") + 1).alias("end"))
 
 
@@ -249,22 +229,65 @@ def remove_repeated_passages(docs: DataFrame, least: int = 200, doc_id: str = "d
 
     repeated = texts.mapInArrow(keys, "key long").groupBy("key").count().filter("count > 1")
     known = bit_filter(repeated.select(F.shiftright("key", 64 - PLACE_BITS - FILTER_BITS).alias("place")), FILTER_BITS)
-    contents, places = _repeated_pieces(texts, least, known)
-    pieces = stored(contents.groupBy("key", "piece").agg(F.count("*").alias("n"), F.first("bytes").alias("bytes")), "pieces")
-    size = F.sum(F.length("bytes"))
-    crowded = stored(pieces.groupBy("key").agg(size.alias("size")).filter(F.col("size") > CROWDED).select("key"), "crowded-keys")
-    total = pieces.agg(size).first()[0] or 0
-    copied = pieces.filter("n > 1").select("piece", F.lit(0).cast("long").alias("first"), (F.length("bytes") - least + 1).cast("long").alias("end"))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, parts in _pieces(batches, least):
+            address = np.array([r[:2] for r in rows], dtype=np.int64).reshape(-1, 2)
+            for row, offset, data, starts, ends, found in parts:
+                kept = np.flatnonzero(is_set(known.value, (found >> np.uint64(64 - PLACE_BITS - FILTER_BITS)).astype(np.int64)))
+                digests = [xxh3_128_digest(data[a:b]) for a, b in zip(starts[kept].tolist(), ends[kept].tolist())]
+                file, line = address[row[kept]].T
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[kept].astype(np.int64)), pa.array(digests, pa.binary()), pa.array(file), pa.array(line),
+                     pa.array(offset[kept]), pa.array(ends[kept] - starts[kept])],
+                    names=["key", "piece", *ADDRESS, "start", "size"],
+                )
+
+    found = stored(texts.mapInArrow(places, f"key long, piece binary, {ADDRESS[0]} long, {ADDRESS[1]} long, start long, size long"), "pieces")
+    pieces = found.groupBy("key", "piece").agg(F.count("*").alias("n"), F.min(F.struct(*ADDRESS, "start")).alias("at"), F.first("size").alias("size"))
+    copied = pieces.filter("n > 1").select("piece", F.lit(0).cast("long").alias("first"), (F.col("size") - least + 1).alias("end"))
+    # A key with copies of one piece alone has no more to tell.
+    per_key = pieces.groupBy("key").agg(F.count("*").alias("pieces"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    unsettled = stored(per_key.filter("pieces > 1 or n = 1").select("key", (F.col("size") > CROWDED).alias("crowded"), "size"), "open-keys")
+
+    def spots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_spots(*(c.to_numpy() for c in batch.columns)).astype(np.int64))], names=["place"])
+
+    firsts = pieces.join(unsettled.select("key"), "key", "left_semi").select(*(f"at.{c}" for c in (*ADDRESS, "start")))
+    chosen = bit_filter(firsts.mapInArrow(spots, "place long"), FILTER_BITS)
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, parts in _pieces(batches, least):
+            address = np.array([r[:2] for r in rows], dtype=np.int64).reshape(-1, 2)
+            for row, offset, data, starts, ends, found in parts:
+                kept = np.flatnonzero(is_set(known.value, (found >> np.uint64(64 - PLACE_BITS - FILTER_BITS)).astype(np.int64)))
+                kept = kept[is_set(chosen.value, _spots(*address[row[kept]].T, offset[kept]).astype(np.int64))]
+                texts = [data[a:b] for a, b in zip(starts[kept].tolist(), ends[kept].tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[kept].astype(np.int64)), pa.array(map(xxh3_128_digest, texts), pa.binary()), pa.array(texts, pa.binary())],
+                    names=["key", "piece", "bytes"],
+                )
 
     def index(group: pa.Table) -> pa.Table:
-        found = list(repeated_starts(group["bytes"].to_pylist(), least))
-        row, first, end = (pa.array(c, pa.int64()) for c in (zip(*found) if found else ((), (), ())))
-        return pa.table({"piece": group["piece"].combine_chunks().take(row), "first": first, "end": end})
+        texts = dict(zip(group["piece"].to_pylist(), group["bytes"].to_pylist()))  # some may have come twice
+        names = list(texts)
+        runs = [(names[i], a, b) for i, a, b in repeated_starts(list(texts.values()), least)]
+        columns = list(zip(*runs)) or [()] * 3
+        return pa.table({n: pa.array(c, k) for n, c, k in zip(("piece", "first", "end"), columns, (pa.binary(), pa.int64(), pa.int64()))})
 
+    total = unsettled.filter("not crowded").agg(F.sum("size")).first()[0] or 0
     bucket = F.pmod(F.xxhash64("key"), F.lit(total // INDEXED + 1))
-    indexed = pieces.join(crowded, "key", "left_anti").groupBy(bucket.alias("bucket")).applyInArrow(index, "piece binary, first long, end long")
-    matched = stored(copied.union(indexed).union(_crowded_runs(pieces.join(crowded, "key", "left_semi"), least)), "repeated-runs")
-    covered = places.join(matched, "piece").groupBy(*ADDRESS).agg(
+    whole = texts.mapInArrow(contents, "key long, piece binary, bytes binary")
+    indexed = (
+        whole.join(unsettled.filter("crowded"), "key", "left_anti").groupBy(bucket.alias("bucket"))
+        .applyInArrow(index, "piece binary, first long, end long")
+    )
+    matched = copied.union(indexed)
+    if not unsettled.filter("crowded").isEmpty():
+        matched = matched.union(_crowded_runs(whole.join(unsettled.filter("crowded"), "key", "left_semi"), least))
+    matched = stored(matched, "repeated-runs")
+    covered = found.join(matched, "piece").groupBy(*ADDRESS).agg(
         F.collect_list(F.struct((F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("end") + least - 1).alias("b"))).alias("covered")
     )
 
