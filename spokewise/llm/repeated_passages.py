@@ -124,44 +124,53 @@ def repeated_starts(texts: list[bytes], least: int) -> Iterator[tuple[int, int,
         yield text, int(a - index.starts[text]), int(b - index.starts[text])
 
 
-def _window_keys(data: np.ndarray, least: int) -> np.ndarray:
-    """Smallest hash of ``GRAM`` bytes in a row within each window of ``least`` bytes, with the first place of that hash as its last bits."""
+def _window_keys(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Key of each window of ``least`` bytes, and the hashes of twice ``GRAM`` bytes in a row.
+
+    The key is the smallest hash of ``GRAM`` bytes in a row within the window,
+    with the first place of that hash as its last bits.
+    """
     h, done, factor = BYTES[data], 1, 0x9E3779B97F4A7C15
     while done < GRAM:
         h = h[:-done] * np.uint64(factor) + h[done:]
         factor, done = factor * factor % (1 << 64), done * 2
+    double = (h[:-GRAM] * np.uint64(factor) + h[GRAM:]) * np.uint64(0x94D049BB133111EB)
     h ^= h >> np.uint64(31)
     h = h * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(h), dtype=np.uint64)
     width, done = least - GRAM + 1, 1
     while done * 2 <= width:
         h, done = np.minimum(h[:-done], h[done:]), done * 2
-    return np.minimum(h[: len(h) - (width - done)], h[width - done :])
+    return np.minimum(h[: len(h) - (width - done)], h[width - done :]), double
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], least: int, by_place: bool = False) -> Iterator[tuple]:
-    """Cut texts into pieces whose windows have a common key, or a common place of it, too.
+def _parts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tuple]:
+    """Runs of windows with one key and place, for parts of the texts at a time.
 
-    Yields some rows and, for parts of their texts, each piece's row, its offset
-    there, the part, the piece's start and end in it, and its key.
+    Yields some rows and of each run its row, its offset in the text, its start
+    and end in the part, its key, and the hashes of twice ``GRAM`` bytes that
+    start and end with those of the key; and the part. A window reaches
+    ``GRAM`` bytes beyond those of its key on one side at least. So where a
+    window repeats, one of the two hashes does.
     """
 
     def cut(rows: list[tuple]) -> Iterator[tuple]:
         data = b"".join(r[-1] for r in rows)
         sizes = np.array([len(r[-1]) for r in rows])
         ends = np.cumsum(sizes)
+        address = np.array([r[:2] for r in rows], dtype=np.int64).reshape(-1, 2)
         for at in range(0, len(data) - least + 1, CHUNK):
             part = data[at : at + CHUNK + least - 1]
-            keys = _window_keys(np.frombuffer(part, dtype=np.uint8), least)
-            if not by_place:
-                keys >>= np.uint64(PLACE_BITS)
+            keys, double = _window_keys(np.frombuffer(part, dtype=np.uint8), least)
             place = np.arange(at, at + len(keys))
             row = np.searchsorted(ends, place, "right")
             whole = place + least <= ends[row]
             new = np.append(True, (keys[1:] != keys[:-1]) | (row[1:] != row[:-1]))
             starts = np.flatnonzero(new & whole)
             last = np.flatnonzero(np.append(new[1:] | ~whole[1:], True) & whole)
-            row = row[starts]
-            yield row, starts + at - (ends - sizes)[row], part, starts, last + least, keys[starts]
+            row, keys = row[starts], keys[starts]
+            gram = (keys & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+            sides = double[np.minimum(gram, len(double) - 1)], double[np.maximum(gram - GRAM, 0)]
+            yield address[row], starts + at - (ends - sizes)[row], starts, last + least, (keys >> np.uint64(PLACE_BITS)).astype(np.int64), sides, part
 
     held, size = [], 0
     for batch in batches:
@@ -169,9 +178,21 @@ def _pieces(batches: Iterator[pa.RecordBatch], least: int, by_place: bool = Fals
             held.append(row)
             size += len(row[-1])
             if size >= CHUNK:
-                yield held, cut(held)
+                yield from cut(held)
                 held, size = [], 0
-    yield held, cut(held)
+    yield from cut(held)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], least: int, known: np.ndarray) -> Iterator[tuple]:
+    """Pieces of text whose windows have one key and may repeat: (address, offset, key, size, start), and the part that holds them."""
+    for address, offset, starts, ends, keys, sides, part in _parts(batches, least):
+        if len(starts):
+            may = np.logical_or(*(is_set(known, (s >> np.uint64(64 - FILTER_BITS)).astype(np.int64)) for s in sides))
+            first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (starts[1:] != ends[:-1] - least + 1)))
+            last = np.append(first[1:], len(keys)) - 1
+            kept = np.logical_or.reduceat(may, first)
+            first, last = first[kept], last[kept]
+            yield address[first], offset[first], keys[first], ends[last] - starts[first], starts[first], part
 
 
 def _spots(file: np.ndarray, row: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -210,41 +231,35 @@ def remove_repeated_passages(docs: DataFrame, least: int = 200, doc_id: str = "d
     which may cut a character). A null text is empty. Other columns are ignored,
     and an empty table gives an empty result.
 
-    Windows of ``least`` bytes are dealt by their smallest hash of ``GRAM`` bytes, so equal
-    ones meet. Neighbouring windows with one key make up a piece, and only pieces
-    with a repeated key are looked at again. Equal pieces are merged, the rest
+    Windows of ``least`` bytes are dealt by their smallest hash of ``GRAM`` bytes,
+    so equal ones meet. Neighbouring windows with one key make up a piece. Only
+    pieces that may repeat are looked at again. Equal ones are merged, the rest
     goes into run-length indexes whose matching statistics show what repeats.
     Where one key has too many pieces for an index, their windows are counted.
     """
-    if least < GRAM:
-        raise ValueError(f"least must be {GRAM} or more")
+    if least < 3 * GRAM:
+        raise ValueError(f"least must be {3 * GRAM} or more")
     rows = with_row_address(docs).select(*ADDRESS, F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     texts = rows.select(*ADDRESS, "text")
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A text that repeats itself may do so within one piece; then the key has several places there.
-        for _, parts in _pieces(batches, least, by_place=True):
-            for *_, found in parts:
-                yield pa.RecordBatch.from_arrays([pa.array((found >> np.uint64(PLACE_BITS)).astype(np.int64))], names=["key"])
+    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, found, _ in _parts(batches, least):
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["side"])
 
-    repeated = texts.mapInArrow(keys, "key long").groupBy("key").count().filter("count > 1")
-    known = bit_filter(repeated.select(F.shiftright("key", 64 - PLACE_BITS - FILTER_BITS).alias("place")), FILTER_BITS)
+    repeated = texts.mapInArrow(sides, "side long").groupBy("side").count().filter("count > 1")
+    known = bit_filter(repeated.select(F.shiftrightunsigned("side", 64 - FILTER_BITS).alias("place")), FILTER_BITS)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, parts in _pieces(batches, least):
-            address = np.array([r[:2] for r in rows], dtype=np.int64).reshape(-1, 2)
-            for row, offset, data, starts, ends, found in parts:
-                kept = np.flatnonzero(is_set(known.value, (found >> np.uint64(64 - PLACE_BITS - FILTER_BITS)).astype(np.int64)))
-                digests = [xxh3_128_digest(data[a:b]) for a, b in zip(starts[kept].tolist(), ends[kept].tolist())]
-                file, line = address[row[kept]].T
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[kept].astype(np.int64)), pa.array(digests, pa.binary()), pa.array(file), pa.array(line),
-                     pa.array(offset[kept]), pa.array(ends[kept] - starts[kept])],
-                    names=["key", "piece", *ADDRESS, "start", "size"],
-                )
-
-    found = stored(texts.mapInArrow(places, f"key long, piece binary, {ADDRESS[0]} long, {ADDRESS[1]} long, start long, size long"), "pieces")
+        for address, offset, keys, size, start, part in _pieces(batches, least, known.value):
+            digests = [xxh3_128_digest(part[a : a + n]) for a, n in zip(start.tolist(), size.tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), pa.array(digests, pa.binary()), *map(pa.array, address.T), pa.array(offset), pa.array(size)],
+                names=["key", "piece", *ADDRESS, "start", "size"],
+            )
+
+    found = stored(texts.mapInArrow(places, f"key long, piece binary, {ADDRESS[0]} long, {ADDRESS[1]} long, start long, size long"), "places")
     pieces = found.groupBy("key", "piece").agg(F.count("*").alias("n"), F.min(F.struct(*ADDRESS, "start")).alias("at"), F.first("size").alias("size"))
+    pieces = stored(pieces, "pieces")
     copied = pieces.filter("n > 1").select("piece", F.lit(0).cast("long").alias("first"), (F.col("size") - least + 1).alias("end"))
     # A key with copies of one piece alone has no more to tell.
     per_key = pieces.groupBy("key").agg(F.count("*").alias("pieces"), F.sum("n").alias("n"), F.sum("size").alias("size"))
@@ -258,16 +273,13 @@ def remove_repeated_passages(docs: DataFrame, least: int = 200, doc_id: str = "d
     chosen = bit_filter(firsts.mapInArrow(spots, "place long"), FILTER_BITS)
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, parts in _pieces(batches, least):
-            address = np.array([r[:2] for r in rows], dtype=np.int64).reshape(-1, 2)
-            for row, offset, data, starts, ends, found in parts:
-                kept = np.flatnonzero(is_set(known.value, (found >> np.uint64(64 - PLACE_BITS - FILTER_BITS)).astype(np.int64)))
-                kept = kept[is_set(chosen.value, _spots(*address[row[kept]].T, offset[kept]).astype(np.int64))]
-                texts = [data[a:b] for a, b in zip(starts[kept].tolist(), ends[kept].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[kept].astype(np.int64)), pa.array(map(xxh3_128_digest, texts), pa.binary()), pa.array(texts, pa.binary())],
-                    names=["key", "piece", "bytes"],
-                )
+        for address, offset, keys, size, start, part in _pieces(batches, least, known.value):
+            kept = np.flatnonzero(is_set(chosen.value, _spots(*address.T, offset).astype(np.int64)))
+            texts = [part[a : a + n] for a, n in zip(start[kept].tolist(), size[kept].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[kept]), pa.array(map(xxh3_128_digest, texts), pa.binary()), pa.array(texts, pa.binary())],
+                names=["key", "piece", "bytes"],
+            )
 
     def index(group: pa.Table) -> pa.Table:
         texts = dict(zip(group["piece"].to_pylist(), group["bytes"].to_pylist()))  # some may have come twice
