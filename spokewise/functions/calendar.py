@@ -79,3 +79,10 @@ def hour_start(ts: Column) -> Column:
 
 def month_start(ts: Column) -> Column:
     return F.trunc(F.to_date(ts), "month")
+
+
+def wall_micros(ts: Column) -> Column:
+    """Microseconds since 1970 on the wall clock, in which every day has 24 hours."""
+    days = F.datediff(F.to_date(ts), date_lit("1970-01-01")).cast("long")
+    seconds = days * 86_400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")

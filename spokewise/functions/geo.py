@@ -178,14 +178,11 @@ def decode_polyline_sql(encoded: str) -> str:
         f"transform({tokens}, tok -> CASE WHEN ({value}) & 1 = 1 "
         f"THEN -shiftright({value}, 1) - 1 ELSE shiftright({value}, 1) END)"
     )
-    lat = "transform(filter(d, (x, i) -> i % 2 = 0), (x, i) -> x)"
-    lon = "transform(filter(d, (x, i) -> i % 2 = 1), (x, i) -> x)"
-    # Bind the delta arrays with single-element arrays so each is computed once.
+    start = "cast(named_struct('lat', 0, 'lon', 0, 'points', array()) as struct<lat:bigint,lon:bigint,points:array<struct<lat:double,lon:double>>>)"
+    # The array of one element binds the deltas, so they are computed once.
     return (
         f"aggregate(array({signed}), cast(null as array<struct<lat:double,lon:double>>), (z, d) -> "
-        f"aggregate(array(struct({lat} as la, {lon} as lo)), z, (z2, p) -> "
-        f"transform(filter(sequence(0, greatest(least(size(p.la), size(p.lo)) - 1, 0)), "
-        f"j -> j < least(size(p.la), size(p.lo))), j -> named_struct("
-        f"'lat', aggregate(slice(p.la, 1, j + 1), cast(0 as bigint), (s, y) -> s + y) / 1e5, "
-        f"'lon', aggregate(slice(p.lo, 1, j + 1), cast(0 as bigint), (s, y) -> s + y) / 1e5))))"
+        f"aggregate(slice(sequence(0, size(d)), 1, size(d) div 2), {start}, (s, i) -> named_struct("
+        "'lat', s.lat + d[2 * i], 'lon', s.lon + d[2 * i + 1], 'points', concat(s.points, array(named_struct("
+        "'lat', (s.lat + d[2 * i]) / 1e5D, 'lon', (s.lon + d[2 * i + 1]) / 1e5D)))), s -> s.points))"
     )

@@ -163,3 +163,43 @@ def grouped_exact_quantile(
     return picked.join(names, "gk").select(
         *keys, (F.col("x1") + F.col("frac") * (F.col("x2") - F.col("x1"))).alias(col)
     )
+
+
+def grouped_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str, float], count: str) -> DataFrame:
+    """Exact interpolated quantiles of ``col`` for any number of groups, and the number of values in each.
+
+    ``probs`` maps result columns to probabilities. Equal values are counted
+    first. Counts per range of values, each about one per cent wide, show in which
+    range an order statistic lies, and only that range is sorted by value. So
+    neither the table of groups nor a group that holds most rows has to fit one
+    task. NULL values are left out, NULL keys form groups of their own.
+    """
+    gk = F.struct(*keys)
+    v = F.col(col).cast("double")
+    span = F.signum("v") * F.floor(F.log1p(F.abs("v")) * 100)
+    values = df.select(gk.alias("gk"), v.alias("v")).filter(F.col("v").isNotNull()).groupBy("gk", "v").agg(F.count("*").alias("n")).withColumn("span", span)
+    group = Window.partitionBy("gk")
+    spans = values.groupBy("gk", "span").agg(F.sum("n").alias("n")).withColumns({
+        "total": F.sum("n").over(group),
+        "below": F.sum("n").over(group.orderBy("span").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n"),
+    })
+    wanted = []
+    for i, p in enumerate(probs.values()):
+        h = (F.col("total") - 1) * F.lit(float(p))
+        for side, rank in enumerate((F.floor(h) + 1, F.least(F.floor(h) + 2, F.col("total")))):
+            wanted.append(F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"), (rank - F.col("below")).alias("rank"), (h - F.floor(h)).alias("part")))
+    hit = F.filter(F.array(*wanted), lambda w: (w["rank"] > 0) & (w["rank"] <= F.col("n")))
+    targets = spans.select("gk", "span", "total", hit.alias("wanted")).filter(F.size("wanted") > 0)
+    reach = F.sum("n").over(Window.partitionBy("gk", "span").orderBy("v"))
+    met = F.filter("wanted", lambda w: (w["rank"] <= F.col("reach")) & (w["rank"] > F.col("reach") - F.col("n")))
+    found = values.join(targets, ["gk", "span"]).withColumn("reach", reach).select("gk", "total", "v", F.explode(met).alias("w"))
+
+    def at(i: int, side: int, value) -> F.Column:
+        return F.max(F.when((F.col("w.i") == i) & (F.col("w.side") == side), value))
+
+    stats = [
+        (at(i, 0, F.col("v")) + at(i, 0, F.col("w.part")) * (at(i, 1, F.col("v")) - at(i, 0, F.col("v")))).alias(name)
+        for i, name in enumerate(probs)
+    ]
+    out = found.groupBy("gk").agg(F.max("total").alias(count), *stats)
+    return out.select("gk.*", count, *probs)

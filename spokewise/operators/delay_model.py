@@ -45,8 +45,27 @@ def t_two_sided_p(t: float, df: float) -> float:
     return min(1.0, area * math.exp(scale + (df - 1) * math.log(math.cos(start))))
 
 
+def _independent(xtx: np.ndarray) -> list[int]:
+    """Terms that don't follow from those before them, such as gender where all rides have the same."""
+    kept: list[int] = []
+    scale = np.sqrt(np.diag(xtx))
+    scale[scale == 0] = 1
+    unit = xtx / np.outer(scale, scale)
+    for i in range(len(xtx)):
+        rest = unit[i, i]
+        if kept:
+            rest -= unit[i, kept] @ np.linalg.solve(unit[np.ix_(kept, kept)], unit[kept, i])
+        if rest > 1e-10:
+            kept.append(i)
+    return kept
+
+
 def fit_delay_model(known: DataFrame) -> DataFrame:
-    """Coefficients, standard errors, t and p values, R² and n of the linear delay model."""
+    """Coefficients, standard errors, t and p values, R² and n of the linear delay model.
+
+    A term that follows from the ones before it has no coefficient: its
+    statistics are NULL, and the others are fitted without it.
+    """
     spark = SparkSession.getActiveSession()
     x = _design(known)
     y = F.col("difference").cast("double")
@@ -66,18 +85,24 @@ def fit_delay_model(known: DataFrame) -> DataFrame:
         for j in range(i, p):
             xtx[i, j] = xtx[j, i] = row[f"xx{i}{j}"]
     xty = np.array([row[f"xy{i}"] for i in range(p)])
-    beta = np.linalg.solve(xtx, xty)
+    kept = _independent(xtx)
+    beta, inverse = np.zeros(p), np.zeros((p, p))
+    beta[kept] = np.linalg.solve(xtx[np.ix_(kept, kept)], xty[kept])
+    inverse[np.ix_(kept, kept)] = np.linalg.inv(xtx[np.ix_(kept, kept)])
     mean_y = row["sy"] / n
     pred = sum(F.lit(float(b)) * xi for b, xi in zip(beta, x))
     ss = known.agg(
         F.sum(F.pow(y - pred, 2)).alias("rss"), F.sum(F.pow(y - F.lit(mean_y), 2)).alias("tss")
     ).first()
-    dof = n - p
+    dof = n - len(kept)
     sigma2 = ss["rss"] / dof if dof > 0 else float("nan")
-    cov = sigma2 * np.linalg.inv(xtx)
+    cov = sigma2 * inverse
     r2 = 1.0 - ss["rss"] / ss["tss"] if ss["tss"] else float("nan")
     rows = []
     for i, term in enumerate(TERMS):
+        if i not in kept:
+            rows.append((term, None, None, None, None, float(r2), int(n)))
+            continue
         se = math.sqrt(float(cov[i, i])) if cov[i, i] >= 0 else float("nan")
         t = float(beta[i]) / se if se else float("nan")
         rows.append((term, float(beta[i]), se, t, float(t_two_sided_p(t, dof)), float(r2), int(n)))
@@ -91,7 +116,7 @@ def score_delay(known: DataFrame, fit: DataFrame) -> DataFrame:
     """Rides with ``predicted_linear`` from the fitted coefficients."""
     coef = {r["term"]: r["estimate"] for r in fit.collect()}
     x = _design(known)
-    pred = sum(F.lit(coef[t]) * xi for t, xi in zip(TERMS, x))
+    pred = sum(F.lit(coef[t]) * xi for t, xi in zip(TERMS, x) if coef[t] is not None)
     return known.select(
         "trip_id", "gender", "age", "distance_in_miles", "difference", pred.alias("predicted_linear")
     )

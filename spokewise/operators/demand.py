@@ -15,10 +15,14 @@ from spokewise.functions.calendar import (
     day_name,
     is_rush_hour,
     is_weekday,
+    month_start,
     since,
+    wall_micros,
     with_calendar,
 )
-from spokewise.sources.tables import bounded_broadcast
+from spokewise.functions.quantiles import grouped_quantiles
+from spokewise.operators.spatial import containing_polygon
+from spokewise.sources.tables import bounded_broadcast, cut_lineage
 
 WEATHER_MEASURES = (
     "precipitation", "snow_depth", "snowfall", "max_temperature", "min_temperature",
@@ -94,6 +98,63 @@ def borough_hourly_flows(hourly: DataFrame, stations: DataFrame, core: str = "Ma
     )
 
 
+def cross_borough_flows(flows: DataFrame) -> DataFrame:
+    """Those of the borough flows that lead from one class of boroughs to the other."""
+    return flows.filter(F.col("start_boro") != F.col("end_boro"))
+
+
+def neighbourhood_ridership(docked: DataFrame, dockless: DataFrame, stations: DataFrame, tracts: DataFrame) -> DataFrame:
+    """Trips that start and end in each neighbourhood per month, docked and dockless ones together.
+
+    A docked trip's end lies where its station does, a dockless one's in the
+    tract that holds its coordinates; an end without station, coordinates or
+    tract counts under a null neighbourhood. Trips are added up by month and
+    place before any join, and each place is looked up once.
+    """
+    def ends(trips: DataFrame, *names: str) -> DataFrame:
+        """Starts and ends per month and place."""
+        sides = [
+            F.struct(*(F.col(f"{side}_{n}").alias(n) for n in names), *(F.lit(int(side == s)).cast("long").alias(f"{s}s") for s in ("start", "end")))
+            for side in ("start", "end")
+        ]
+        return trips.select(month_start(F.col("start_time")).alias("month"), F.inline(F.array(*sides))).groupBy("month", *names).agg(
+            F.sum("starts").alias("starts"), F.sum("ends").alias("ends")
+        )
+
+    known = stations.select(F.col("normalized_id").alias("station_id"), "ntaname")
+    at_stations = ends(docked, "station_id").join(bounded_broadcast(known), "station_id", "left").select(
+        "month", "ntaname", "starts", "ends", F.lit(0).alias("dockless_starts"), F.lit(0).alias("dockless_ends")
+    )
+    spots = cut_lineage(ends(dockless, "longitude", "latitude").withColumn("place", F.struct("longitude", "latitude")))
+    places = spots.select("place", *(F.col(f"place.{c}").cast("double").alias(c) for c in ("longitude", "latitude"))).dropDuplicates(["place"])
+    found = containing_polygon(places, "place", "longitude", "latitude", tracts).join(tracts.select("gid", "ntaname"), "gid").drop("gid")
+    free = spots.join(found, "place", "left").select(
+        "month", "ntaname", "starts", "ends", F.col("starts").alias("dockless_starts"), F.col("ends").alias("dockless_ends")
+    )
+    counts = ("starts", "ends", "dockless_starts", "dockless_ends")
+    return at_stations.unionByName(free).groupBy("month", "ntaname").agg(*(F.sum(c).alias(c) for c in counts))
+
+
+def taxi_zone_travel_times(trips: DataFrame, stations: DataFrame, taxi_zones: DataFrame) -> DataFrame:
+    """Trips and quartiles of their duration between taxi zones, by weekday or weekend and start hour.
+
+    Zones are named by the number that taxi records use. Trips without a
+    duration, or with an end outside every zone, are left out.
+    """
+    zones = stations.join(taxi_zones.select(F.col("gid").alias("taxi_zone_gid"), "locationid"), "taxi_zone_gid")
+    riding = (wall_micros(F.col("stop_time")) - wall_micros(F.col("start_time"))) / 1_000_000
+    t = F.col("start_time")
+    rides = trips.select(
+        "start_station_id", "end_station_id", is_weekday(F.to_date(t)).alias("weekday"), F.hour(t).alias("hour"),
+        F.coalesce(F.col("trip_duration"), riding).alias("duration"),
+    ).filter(F.col("duration").isNotNull())
+    for side in ("start", "end"):
+        known = zones.select(F.col("normalized_id").alias(f"{side}_station_id"), F.col("locationid").cast("int").alias(f"{side}_locationid"))
+        rides = rides.join(bounded_broadcast(known), f"{side}_station_id")
+    keys = ["start_locationid", "end_locationid", "weekday", "hour"]
+    return grouped_quantiles(rides, keys, "duration", {"p25": 0.25, "median": 0.5, "p75": 0.75}, "trips")
+
+
 def hourly_profile(trips: DataFrame, first_day: str) -> DataFrame:
     """Trips per start hour on weekdays and weekends, with days and trips per day."""
     t = F.col("start_time")

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.calendar import date_lit, month_start
+from spokewise.functions.calendar import date_lit, month_start, wall_micros
+
+DAY_MICROS = 86_400_000_000
 
 
 def daily_station_presence(trips: DataFrame) -> DataFrame:
@@ -74,20 +76,16 @@ def rolling_distinct(presence: DataFrame, key: str, start: str, end: str, days:
     )
 
 
-def _sort_key(bike: F.Column, ts: F.Column) -> F.Column:
-    """A long that orders rows by (bike, start second), computed without any time zone."""
-    secs = (
-        F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 86400
-        + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.floor(F.second(ts))
-    )
-    return bike.cast("long") * (1 << 35) + secs
+# Order of a bike's trips with equal start time, where a result may not depend on trip ids.
+BY_STOP = ("stop_time", "end_station_id", "start_station_id")
 
 
-def bike_next_trip(trips: DataFrame, chunks: int | None = None) -> DataFrame:
+def bike_next_trip(trips: DataFrame, chunks: int | None = None, ties=("id",)) -> DataFrame:
     """Each drop-off with the station and time of the same bike's next pick-up.
 
-    Trips are ordered per bike by start time, then id. Trips without a bike
-    id are left out, as are trips with no following pick-up station.
+    Trips are ordered per bike by start time, then by the columns ``ties``,
+    nulls last. Trips without a bike id are left out, as are trips with no
+    following pick-up station.
 
     Rows are cut into about ``chunks`` chunks of similar size at quantiles
     of a (bike, start second) key, so a bike holding a large share of all
@@ -99,15 +97,17 @@ def bike_next_trip(trips: DataFrame, chunks: int | None = None) -> DataFrame:
 
     spark = trips.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A double holds any bike id. Rounding may join seconds of one bike in a chunk, but never changes their order.
+    key = F.col("bike_id").cast("double") * (1 << 35) + F.floor(wall_micros(F.col("start_time")) / 1_000_000)
     keyed = (
         trips.filter(F.col("bike_id").isNotNull())
         .select("id", "bike_id", "start_time", "stop_time", "start_station_id", "end_station_id")
-        .withColumn("k", _sort_key(F.col("bike_id"), F.col("start_time")).cast("double"))
+        .withColumn("k", key)
     )
     cuts = keyed.stat.approxQuantile("k", [i / n for i in range(1, n)], 1.0 / (10 * n))
     splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
     chunked = Bucketizer(splits=splits, inputCol="k", outputCol="chunk", handleInvalid="keep").transform(keyed)
-    order = ["bike_id", "start_time", "id"]
+    order = [c for name in ("bike_id", "start_time", *ties) for c in (F.col(name).isNull(), F.col(name))]
     w = Window.partitionBy("chunk").orderBy(*order)
     nxt = F.lead(F.struct("bike_id", "start_station_id", "start_time")).over(w)
     within = chunked.withColumn("nxt", nxt)
@@ -128,6 +128,49 @@ def bike_next_trip(trips: DataFrame, chunks: int | None = None) -> DataFrame:
     )
 
 
+def long_gaps(drop_offs: DataFrame, days: float = 7) -> DataFrame:
+    """Drop-offs whose bike was next picked up more than ``days`` days later, with the gap in days."""
+    gap = (wall_micros(F.col("next_start_time")) - wall_micros(F.col("stop_time"))) / DAY_MICROS
+    return drop_offs.withColumn("gap_days", gap).filter(F.col("gap_days") > days)
+
+
+def station_bike_stock(drop_offs: DataFrame) -> DataFrame:
+    """Average number of bikes standing at each station on each day.
+
+    A bike stands from its drop-off to its next pick-up if both are at the same
+    station. A stand gives the hours of its first and last day, and two marks:
+    one where its full days begin and one where they end. The running sum of
+    the marks is the number of bikes that stood all day, so a stand of years
+    adds no more rows than one of two days.
+    """
+    came, went = wall_micros(F.col("stop_time")), wall_micros(F.col("next_start_time"))
+    stands = drop_offs.filter(F.col("end_station_id") == F.col("next_start_station_id")).select(
+        F.col("end_station_id").alias("station_id"), came.alias("came"), went.alias("went")
+    ).filter(F.col("went") > F.col("came"))
+    first, last = F.floor(F.col("came") / DAY_MICROS), F.floor(F.col("went") / DAY_MICROS)
+
+    def entry(day, part, full) -> F.Column:
+        return F.struct(day.cast("int").alias("day"), part.cast("long").alias("part"), F.lit(full).alias("full"))
+
+    none = F.lit(0)
+    within = F.array(entry(first, F.col("went") - F.col("came"), 0))
+    across = F.array(
+        entry(first, (first + 1) * DAY_MICROS - F.col("came"), 0), entry(first + 1, none, 1),
+        entry(last, F.col("went") - last * DAY_MICROS, -1),
+    )
+    marks = stands.select("station_id", F.inline(F.when(first == last, within).otherwise(across)))
+    daily = marks.groupBy("station_id", "day").agg(F.sum("part").alias("part"), F.sum("full").alias("full"))
+    by_day = Window.partitionBy("station_id").orderBy("day")
+    level = daily.withColumns({"full": F.sum("full").over(by_day), "next": F.coalesce(F.lead("day").over(by_day), F.col("day") + 1)})
+    # Between two marks the number of bikes that stand all day doesn't change.
+    until = F.when(F.col("full") > 0, F.col("next") - 1).otherwise(F.col("day"))
+    days = level.withColumn("at", F.explode(F.sequence("day", until)))
+    part = F.when(F.col("at") == F.col("day"), F.col("part")).otherwise(0)
+    return days.select(
+        "station_id", F.date_add(date_lit("1970-01-01"), F.col("at")).alias("date"), (part / DAY_MICROS + F.col("full")).alias("avg_bikes")
+    ).filter(F.col("avg_bikes") > 0)
+
+
 def _transfer_counts(drop_offs: DataFrame, *keys) -> DataFrame:
     moved = (F.col("end_station_id") != F.col("next_start_station_id")).cast("bigint")
     return drop_offs.groupBy(*keys).agg(

@@ -12,11 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.geo import contains_sql
-from spokewise.sources.tables import BROADCAST_MAX_ROWS
+from spokewise.functions.geo import EARTH_RADIUS_M, contains_sql, haversine_m
+from spokewise.sources.tables import BROADCAST_MAX_ROWS, cut_lineage
 
 # Grid cell edge in degrees (about 1 km in latitude at New York).
 CELL_DEG = 0.01
+# Parts that the points of each cell are dealt to when shapes are too many to broadcast.
+CELL_PARTS = 16
+# Width of the smallest cells in which the nearest place is looked for.
+FIRST_CELL_M = 500
 
 
 def polygon_cells(layer: DataFrame, cell: float = CELL_DEG) -> DataFrame:
@@ -59,9 +63,14 @@ def containing_polygon(
     small = _layer_bounded(layer, cell)
     cells = polygon_cells(layer, cell)
     shapes = layer.select("gid", "geom", "min_lon", "min_lat", "max_lon", "max_lat")
+    own = ["cx", "cy"]
     if small:
         cells, shapes = F.broadcast(cells), F.broadcast(shapes)
-    cand = pts.join(cells, ["cx", "cy"]).join(shapes, "gid")
+    else:  # a crowded cell is split over tasks
+        own.append("part")
+        cells = cells.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CELL_PARTS - 1))))
+        pts = pts.withColumn("part", F.pmod(F.hash("px", "py"), F.lit(CELL_PARTS)))
+    cand = pts.join(cells, own).join(shapes, "gid")
     inside = cand.filter(
         F.col("px").between(F.col("min_lon"), F.col("max_lon"))
         & F.col("py").between(F.col("min_lat"), F.col("max_lat"))
@@ -70,6 +79,44 @@ def containing_polygon(
     return inside.groupBy(key).agg(F.min("gid").alias("gid"))
 
 
+def nearest_place(points: DataFrame, key: str, places: DataFrame, place: str, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+    """(key, place, distance_in_meters): the nearest of ``places`` to each point, the smallest id on a tie.
+
+    Points and places lie on a sphere, cut into cubic cells. A point is compared
+    with the places in its own and the neighbouring cells. If the nearest one is
+    no farther than a cell is wide, no other can be closer. The remaining points
+    try cells four times as wide, until one cell holds the whole sphere. Rows
+    without coordinates are left out, and without places there is no result.
+    """
+    x, y = F.radians("lon"), F.radians("lat")
+    axes = {"x": F.cos(y) * F.cos(x), "y": F.cos(y) * F.sin(x), "z": F.sin(y)}
+
+    def on_sphere(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.col(name), F.col(lon).cast("double").alias("lon"), F.col(lat).cast("double").alias("lat")).dropna().withColumns(axes)
+
+    known = cut_lineage(on_sphere(places, place).select(F.col(place).alias("id"), F.col("lon").alias("to_lon"), F.col("lat").alias("to_lat"), *axes))
+    left, found, width = cut_lineage(on_sphere(points, key)), [], FIRST_CELL_M / EARTH_RADIUS_M
+    while not known.isEmpty() and not left.isEmpty():
+        cells = [F.floor(F.col(a) / width).alias(f"c{a}") for a in axes]
+        near = left.select(key, "lon", "lat", *cells)
+        for a in axes:
+            near = near.withColumn(f"c{a}", F.explode(F.sequence(F.col(f"c{a}") - 1, F.col(f"c{a}") + 1)))
+        pairs = near.join(known.select("id", "to_lon", "to_lat", *cells), [f"c{a}" for a in axes])
+        away = haversine_m(F.col("lon"), F.col("lat"), F.col("to_lon"), F.col("to_lat"))
+        best = pairs.groupBy(key).agg(F.min(F.struct(away.alias("away"), "id")).alias("best"))
+        chord = 2 * F.sin(F.col("best.away") / (2 * EARTH_RADIUS_M))
+        # Cells wider than the sphere leave nothing out.
+        settled = cut_lineage(best.filter((chord < width * (1 - 1e-9)) | F.lit(width > 2)))
+        found.append(settled.select(key, F.col("best.id").alias(place), F.col("best.away").alias("distance_in_meters")))
+        left, width = cut_lineage(left.join(settled.select(key), key, "left_anti")), width * 4
+    if not found:
+        return left.limit(0).select(key, F.lit(None).cast(places.schema[place].dataType).alias(place), F.lit(None).cast("double").alias("distance_in_meters"))
+    out = found[0]
+    for more in found[1:]:
+        out = out.union(more)
+    return out
+
+
 def tag_points(
     points: DataFrame,
     key: str,

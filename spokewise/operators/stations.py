@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.operators.spatial import tag_points
+from spokewise.operators.spatial import nearest_place, tag_points
 from spokewise.sources.tables import bounded_broadcast, cut_lineage
 
-TRIPS_SOURCE = "trips_data"
+TRIPS_SOURCE, OFFICIAL_SOURCE = "trips_data", "website"
 ZONE_COLUMNS = ("nyct2010_gid", "boroname", "ntacode", "ntaname", "taxi_zone_gid", "taxi_zone_name")
 STATION_COLUMNS = ("normalized_id", "name", "latitude", "longitude", "data_source")
 
@@ -84,6 +84,22 @@ def upsert_stations(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def station_crosswalk(stations: DataFrame) -> DataFrame:
+    """Each station known only from trips, with the nearest one of the official list.
+
+    Names play no part, and distance has no limit. Without any official station
+    the official columns and the distance are NULL.
+    """
+    placed = stations.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    listed = placed.filter(F.col("data_source") == OFFICIAL_SOURCE).withColumnRenamed("normalized_id", "official_id")
+    known = placed.filter(F.col("data_source") == TRIPS_SOURCE)
+    return (
+        known.select("normalized_id", "name").join(nearest_place(known, "normalized_id", listed, "official_id"), "normalized_id", "left")
+        .join(listed.select("official_id", F.col("name").alias("official_name")), "official_id", "left")
+        .select("normalized_id", "name", "official_id", "official_name", "distance_in_meters")
+    )
+
+
 def tag_station_zones(stations: DataFrame, tracts: DataFrame, taxi_zones: DataFrame) -> DataFrame:
     """Tract and taxi zone of each station, recomputed from scratch; NULLs outside."""
     # Both layers read the station list twice (candidates and the final join),

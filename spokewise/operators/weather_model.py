@@ -267,3 +267,17 @@ def fit_station_weather_models(station_daily: DataFrame, start=START) -> DataFra
         .groupBy("station_id")
         .applyInPandas(fit_one, "station_id string, term string, estimate double, n bigint, converged boolean")
     )
+
+
+def long_bands(temperature: DataFrame, precipitation: DataFrame, snow_depth: DataFrame) -> DataFrame:
+    """One row per weather band and series ('actual' or 'predicted')."""
+    factors = {
+        "temperature": (temperature, F.col("temperature_bucket").cast("int").cast("string"), "avg_max_temperature"),
+        "precipitation": (precipitation, F.col("precip_bucket"), "avg_precip"),
+        "snow_depth": (snow_depth, F.col("snow_bucket"), "avg_snow_depth"),
+    }
+    parts = [
+        df.select(F.lit(name).alias("factor"), band.alias("band"), F.col(average).alias("average"), "actual", "predicted")
+        for name, (df, band, average) in factors.items()
+    ]
+    return parts[0].union(parts[1]).union(parts[2]).unpivot(["factor", "band", "average"], ["actual", "predicted"], "variable", "value")

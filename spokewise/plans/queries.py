@@ -155,6 +155,11 @@ def station_upsert(spark: SparkSession, d: str) -> DataFrame:
     return stations.upsert_stations(official_station_load(spark, d), station_inference(spark, d))
 
 
+def station_id_crosswalk(spark: SparkSession, d: str) -> DataFrame:
+    """The nearest officially listed station to each one known only from trips."""
+    return stations.station_crosswalk(stations_table(spark, d))
+
+
 def station_zone_tagging(spark: SparkSession, d: str) -> DataFrame:
     return stations.tag_station_zones(
         station_upsert(spark, d), tract_layer_load(spark, d), taxi_zone_layer_load(spark, d)
@@ -197,6 +202,22 @@ def borough_hourly_flows(spark: SparkSession, d: str) -> DataFrame:
     return demand.borough_hourly_flows(weekday_hourly_pair_counts(spark, d), stations_table(spark, d))
 
 
+def cross_borough_hourly_flows(spark: SparkSession, d: str) -> DataFrame:
+    return demand.cross_borough_flows(borough_hourly_flows(spark, d))
+
+
+def neighbourhood_monthly_ridership(spark: SparkSession, d: str) -> DataFrame:
+    """Starts and ends per neighbourhood and month, trips without stations included."""
+    return demand.neighbourhood_ridership(
+        trips(spark, d), dockless_trip_ingest(spark, d), stations_table(spark, d), tract_layer_load(spark, d)
+    )
+
+
+def taxi_zone_travel_times(spark: SparkSession, d: str) -> DataFrame:
+    """Quartiles of bike travel time between taxi zones, to hold against those of taxi trips."""
+    return demand.taxi_zone_travel_times(trips(spark, d), stations_table(spark, d), read_table(spark, d, "taxi_zones"))
+
+
 def hourly_profile(spark: SparkSession, d: str) -> DataFrame:
     return demand.hourly_profile(trips(spark, d), ANALYSIS_SINCE)
 
@@ -252,6 +273,16 @@ def bike_next_trip(spark: SparkSession, d: str) -> DataFrame:
     return fleet.bike_next_trip(trips(spark, d))
 
 
+def bike_next_trip_gap(spark: SparkSession, d: str, days: float = 7) -> DataFrame:
+    """Drop-offs whose bike was out of use for more than a week: repairs and storage, not rebalancing."""
+    return fleet.long_gaps(fleet.bike_next_trip(trips(spark, d), ties=fleet.BY_STOP), days)
+
+
+def station_bike_stock(spark: SparkSession, d: str) -> DataFrame:
+    """Bikes standing at each station, as an average over each day."""
+    return fleet.station_bike_stock(fleet.bike_next_trip(trips(spark, d), ties=fleet.BY_STOP))
+
+
 def station_transfers(spark: SparkSession, d: str) -> DataFrame:
     return fleet.station_transfers(bike_next_trip(spark, d))
 
@@ -433,6 +464,11 @@ def trips_by_snow_depth(spark: SparkSession, d: str) -> DataFrame:
     return _bands(s, cond, key, "snow_depth", "avg_snow_depth")
 
 
+def weather_bands_long(spark: SparkSession, d: str) -> DataFrame:
+    """Actual and predicted trips of every weather band, one row each, for plotting."""
+    return wm.long_bands(trips_by_temperature(spark, d), trips_by_precipitation(spark, d), trips_by_snow_depth(spark, d))
+
+
 def residual_histogram(spark: SparkSession, d: str, width: float = 1000.0) -> DataFrame:
     s = weather_model_scores(spark, d).filter(F.col("resid").isNotNull())
     return s.groupBy((F.floor(F.col("resid") / width) * width).cast("double").alias("bin_start")).agg(
