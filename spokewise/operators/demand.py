@@ -155,12 +155,12 @@ def taxi_zone_travel_times(trips: DataFrame, stations: DataFrame, taxi_zones: Da
     return grouped_quantiles(rides, keys, "duration", {"p25": 0.25, "median": 0.5, "p75": 0.75}, "trips")
 
 
-def hourly_profile(trips: DataFrame, first_day: str) -> DataFrame:
-    """Trips per start hour on weekdays and weekends, with days and trips per day."""
+def hourly_profile(trips: DataFrame, first_day: str, *by: str) -> DataFrame:
+    """Trips per start hour on weekdays and weekends (and the columns ``by``), with days and trips per day."""
     t = F.col("start_time")
     return (
         trips.filter(since(t, first_day))
-        .groupBy(F.hour(t).alias("hour"), is_weekday(F.to_date(t)).alias("weekday"))
+        .groupBy(*by, F.hour(t).alias("hour"), is_weekday(F.to_date(t)).alias("weekday"))
         .agg(F.count(F.lit(1)).alias("trips"), F.countDistinct(F.to_date(t)).alias("number_of_days"))
         .withColumn("avg", F.col("trips") / F.col("number_of_days"))
     )

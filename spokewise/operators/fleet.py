@@ -183,8 +183,8 @@ def station_transfers(drop_offs: DataFrame) -> DataFrame:
     return _transfer_counts(drop_offs, "end_station_id")
 
 
-def station_month_transfers(drop_offs: DataFrame) -> DataFrame:
-    return _transfer_counts(drop_offs, month_start(F.col("stop_time")).alias("month"), "end_station_id")
+def station_month_transfers(drop_offs: DataFrame, *by: str) -> DataFrame:
+    return _transfer_counts(drop_offs, *by, month_start(F.col("stop_time")).alias("month"), "end_station_id")
 
 
 def station_hour_transfers(drop_offs: DataFrame) -> DataFrame:

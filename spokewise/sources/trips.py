@@ -98,8 +98,11 @@ def _typed(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
         "gender": lenient_int(raw["gender"]),
     }
     # Names of the fields whose text did not parse, comma separated; empty when all parsed.
+    # A line read from a file may also have too few or too many fields.
+    malformed = [F.when(F.col("malformed"), F.lit("number of fields"))] if "malformed" in lines.columns else []
     problems = F.concat_ws(
         ",",
+        *malformed,
         *[
             F.when(raw[f].isNotNull() & typed[f].isNull() & (F.lit(f not in NULL_TEXT_FIELDS) | (raw[f] != "NULL")), F.lit(f))
             for f in typed
