@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.operators.demand import trailing_sum
+from spokewise.operators.speed import bucketize, interval_labels
 from spokewise.sources.tables import cut_lineage
 
 TERMS = (
@@ -269,6 +271,62 @@ def fit_station_weather_models(station_daily: DataFrame, start=START) -> DataFra
     )
 
 
+def _bands(scores: DataFrame, cond, key, avg_col: str, avg_name: str) -> DataFrame:
+    return (
+        scores.filter(cond)
+        .groupBy(key)
+        .agg(
+            F.avg("trips").alias("actual"), F.avg(avg_col).alias(avg_name),
+            F.avg("predicted_nls").alias("predicted"), F.count(F.lit(1)).alias("count"),
+        )
+        .filter(F.col("count") >= 3)
+    )
+
+
+def _working_day() -> F.Column:
+    return F.coalesce(F.col("weekday") & ~F.col("holiday"), F.lit(False))
+
+
+def trips_by_temperature(scores: DataFrame) -> DataFrame:
+    """Actual and predicted trips per 5 °F, on dry working days without lying snow."""
+    cond = _working_day() & F.coalesce((F.col("precipitation") == 0) & (F.col("snow_depth") == 0), F.lit(False))
+    key = (F.floor(F.col("max_temperature") / 5) * 5).cast("double").alias("temperature_bucket")
+    return _bands(scores, cond, key, "max_temperature", "avg_max_temperature")
+
+
+def trips_by_precipitation(scores: DataFrame) -> DataFrame:
+    """Actual and predicted trips per band of precipitation, on warm working days without lying snow."""
+    cond = _working_day() & F.coalesce((F.col("snow_depth") == 0) & (F.col("max_temperature") >= 60), F.lit(False))
+    breaks = (0, 0.001, 0.2, 0.4, 0.6, 0.8, 1, 2)
+    key = bucketize(F.col("precipitation"), breaks, interval_labels(breaks)).alias("precip_bucket")
+    return _bands(scores, cond, key, "precipitation", "avg_precip")
+
+
+def trips_by_snow_depth(scores: DataFrame) -> DataFrame:
+    """Actual and predicted trips per band of snow depth, on cold working days."""
+    cond = _working_day() & F.coalesce(F.col("max_temperature") < 40, F.lit(False))
+    breaks = (0, 0.001, 3, 6, 9, 12, 60)
+    key = bucketize(F.col("snow_depth"), breaks, interval_labels(breaks)).alias("snow_bucket")
+    return _bands(scores, cond, key, "snow_depth", "avg_snow_depth")
+
+
+def residual_histogram(scores: DataFrame, width: float = 1000.0) -> DataFrame:
+    """Days per range of ``width`` trips by which the model was wrong."""
+    start = (F.floor(F.col("resid") / width) * width).cast("double").alias("bin_start")
+    return scores.filter(F.col("resid").isNotNull()).groupBy(start).agg(F.count(F.lit(1)).alias("count"))
+
+
+def trailing_actual_vs_predicted(scores: DataFrame, k: int = 28) -> DataFrame:
+    """Actual and predicted trips of the ``k`` rows up to each day."""
+    s = scores.select("date", F.col("trips").cast("double").alias("actual"), F.col("predicted_nls").alias("predicted"))
+    return trailing_sum(trailing_sum(s, "actual", "date", k), "predicted", "date", k).select("date", "actual", "predicted")
+
+
+def long_series(trailing: DataFrame) -> DataFrame:
+    """One row per date and series, for plotting."""
+    return trailing.unpivot("date", ["actual", "predicted"], "variable", "value")
+
+
 def long_bands(temperature: DataFrame, precipitation: DataFrame, snow_depth: DataFrame) -> DataFrame:
     """One row per weather band and series ('actual' or 'predicted')."""
     factors = {

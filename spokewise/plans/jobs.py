@@ -21,7 +21,8 @@ from spokewise.sources import stations as station_src
 from spokewise.sources import trips as trip_src
 from spokewise.sources import weather as weather_src
 from spokewise.sources import zones as zone_src
-from spokewise.sources.tables import read_table, scratch_dir
+from spokewise.sources.snapshots import publish
+from spokewise.sources.tables import path_exists, read_table, scratch_dir
 from spokewise.streaming.ingest import ingest_new_files, read_loaded
 
 ROLLING = ("2013-08-01", "2015-12-31", 28)
@@ -50,8 +51,10 @@ def build_station_registry(
     official = station_src.official_station_load(read_table(spark, tables_dir, "station_list"))
     merged = stations.upsert_stations(official, stations.infer_stations(trips, official))
     merged = _store(spark, merged, dest, "stations_merged", written)
-    feed = _store(spark, station_src.flatten_station_feed(read_table(spark, tables_dir, "station_feed")), dest, "station_feed_stations", written)
-    station_src.export_station_lists(feed, f"{dest}/station_lists_csv")
+    if path_exists(spark, f"{tables_dir}/station_feed.parquet"):
+        feed = _store(spark, station_src.flatten_station_feed(read_table(spark, tables_dir, "station_feed")), dest, "station_feed_stations", written)
+        station_src.export_station_lists(feed, f"{dest}/station_lists_csv")
+    _store(spark, stations.station_crosswalk(merged), dest, "station_id_crosswalk", written)
     return _store(spark, stations.tag_station_zones(merged, tracts, zones), dest, "stations", written)
 
 
@@ -63,8 +66,9 @@ def build_analysis_tables(
     raw_legs = read_table(spark, tables_dir, "route_legs")
     legs = _store(spark, route_src.route_legs_load(raw_legs), dest, "route_legs", written)
     _store(spark, route_src.repeated_route_legs(raw_legs), dest, "route_legs_repeats", written)
-    fetched = _store(spark, route_src.directions_to_legs(read_table(spark, tables_dir, "directions")), dest, "directions_legs", written)
-    _store(spark, route_src.append_route_legs(legs, fetched), dest, "route_legs_with_directions", written)
+    if path_exists(spark, f"{tables_dir}/directions.parquet"):
+        fetched = _store(spark, route_src.directions_to_legs(read_table(spark, tables_dir, "directions")), dest, "directions_legs", written)
+        _store(spark, route_src.append_route_legs(legs, fetched), dest, "route_legs_with_directions", written)
 
     od = _store(spark, demand.pair_counts(trips, ANALYSIS_SINCE), dest, "station_pair_counts", written)
     rush = _store(spark, demand.pair_counts(trips, ANALYSIS_SINCE, rush_hour=True), dest, "rush_hour_pair_counts", written)
@@ -72,7 +76,9 @@ def build_analysis_tables(
     _store(spark, demand.ranked_pairs(rush, st), dest, "ranked_rush_hour_pairs", written)
     _store(spark, demand.neighbourhood_flows(od, st), dest, "neighbourhood_flows", written)
     hourly = _store(spark, demand.weekday_hourly_pair_counts(trips, ANALYSIS_SINCE), dest, "weekday_hourly_pair_counts", written)
-    _store(spark, demand.borough_hourly_flows(hourly, st), dest, "borough_hourly_flows", written)
+    boroughs = _store(spark, demand.borough_hourly_flows(hourly, st), dest, "borough_hourly_flows", written)
+    _store(spark, demand.cross_borough_flows(boroughs), dest, "cross_borough_hourly_flows", written)
+    _store(spark, demand.taxi_zone_travel_times(trips, st, read_table(spark, tables_dir, "taxi_zones")), dest, "taxi_zone_travel_times", written)
     _store(spark, demand.hourly_profile(trips, ANALYSIS_SINCE), dest, "hourly_profile", written)
     _store(spark, demand.stations_used(st, trips, ANALYSIS_SINCE), dest, "stations_used", written)
 
@@ -87,6 +93,9 @@ def build_analysis_tables(
     sdw = _store(spark, demand.station_daily_weather(trips, weather, st), dest, "station_daily_weather", written)
 
     drops = _store(spark, fleet.bike_next_trip(trips), dest, "bike_next_trip", written)
+    stands = _store(spark, fleet.bike_next_trip(trips, ties=fleet.BY_STOP), dest, "bike_next_trip_by_stop", written)
+    _store(spark, fleet.long_gaps(stands), dest, "bike_next_trip_gap", written)
+    _store(spark, fleet.station_bike_stock(stands), dest, "station_bike_stock", written)
     by_station = _store(spark, fleet.station_transfers(drops), dest, "station_transfers", written)
     by_month = _store(spark, fleet.station_month_transfers(drops), dest, "station_month_transfers", written)
     by_hour = _store(spark, fleet.station_hour_transfers(drops), dest, "station_hour_transfers", written)
@@ -115,7 +124,13 @@ def build_analysis_tables(
     model = wm.fit_weather_model(daily)
     _store(spark, model.coefficients(spark), dest, "weather_model_fit", written)
     _store(spark, model.summary(spark), dest, "weather_model_summary", written)
-    _store(spark, wm.score_weather(daily, model.theta), dest, "weather_model_scores", written)
+    scores = _store(spark, wm.score_weather(daily, model.theta), dest, "weather_model_scores", written)
+    bands = {name: getattr(wm, name)(scores) for name in ("trips_by_temperature", "trips_by_precipitation", "trips_by_snow_depth")}
+    bands = [_store(spark, df, dest, name, written) for name, df in bands.items()]
+    _store(spark, wm.long_bands(*bands), dest, "weather_bands_long", written)
+    _store(spark, wm.residual_histogram(scores), dest, "residual_histogram", written)
+    trailing = _store(spark, wm.trailing_actual_vs_predicted(scores), dest, "trailing_actual_vs_predicted", written)
+    _store(spark, wm.long_series(trailing), dest, "actual_vs_predicted_long", written)
     _store(spark, wm.temperature_response(spark, model.theta), dest, "temperature_response", written)
     _store(spark, wm.fit_station_weather_models(sdw), dest, "station_weather_model_fit", written)
 
@@ -157,12 +172,16 @@ def monthly_refresh_job(
     """Load newly landed trip files, rebuild stations and zones, refresh every table.
 
     Trip files already loaded by an earlier run are skipped; the analysis
-    tables are rebuilt from the whole loaded trip table.
+    tables are rebuilt from the whole loaded trip table. They go into a new
+    snapshot under ``dest``, which readers (``snapshots.read_current``) see once
+    it is complete.
     """
     ingest_new_files(spark, landing, f"{dest}/load", f"{dest}/_stream_checkpoints", max_files_per_trigger)
     written: list = []
     trips = read_loaded(spark, f"{dest}/load", "trips")
-    out = f"{dest}/tables"
-    st = build_station_registry(spark, trips, tables_dir, out, written)
-    build_analysis_tables(spark, trips, st, tables_dir, out, written)
-    return _summary(spark, out, written)
+
+    def write(out: str) -> None:
+        st = build_station_registry(spark, trips, tables_dir, out, written)
+        build_analysis_tables(spark, trips, st, tables_dir, out, written)
+
+    return _summary(spark, publish(spark, dest, write), written)

@@ -23,7 +23,7 @@ from spokewise.sources import stations as station_src
 from spokewise.sources import trips as trip_src
 from spokewise.sources import weather as weather_src
 from spokewise.sources import zones as zone_src
-from spokewise.sources.tables import read_table, scratch_dir
+from spokewise.sources.tables import hadoop_path, read_table, scratch_dir
 
 ROLLING_START, ROLLING_END, ROLLING_DAYS = "2013-08-01", "2015-12-31", 28
 
@@ -38,17 +38,17 @@ ROLLING_START, ROLLING_END, ROLLING_DAYS = "2013-08-01", "2015-12-31", 28
 _STORED: dict[tuple, str] = {}
 
 
-def _stamp(tables_dir: str, names) -> tuple:
+def _stamp(spark: SparkSession, tables_dir: str, names) -> tuple:
+    """Size and time of change of each table's files, wherever they are stored."""
     out = []
     for n in names:
-        path = os.path.join(tables_dir, f"{n}.parquet")
-        st = os.stat(path) if os.path.exists(path) else None
-        out.append((n, st.st_size, st.st_mtime_ns) if st else (n, None, None))
+        fs, path = hadoop_path(spark, f"{tables_dir}/{n}.parquet")
+        out.append((n, tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path)) if fs.exists(path) else ())))
     return tuple(out)
 
 
 def _stored(spark: SparkSession, d: str, name: str, inputs, build, partition_by=()) -> DataFrame:
-    key = (spark.sparkContext.applicationId, os.path.abspath(d), name, _stamp(d, inputs))
+    key = (spark.sparkContext.applicationId, os.path.abspath(d), name, _stamp(spark, d, inputs))
     path = _STORED.get(key)
     if path is None:
         path = scratch_dir(spark, name)
@@ -367,11 +367,11 @@ def speed_by_distance(spark: SparkSession, d: str, min_count: int = 1000) -> Dat
 
 
 def delay_model_fit(spark: SparkSession, d: str) -> DataFrame:
-    return delay_model.fit_delay_model(known_subscriber_rides(spark, d).cache())
+    return delay_model.fit_delay_model(known_subscriber_rides(spark, d))
 
 
 def delay_model_scores(spark: SparkSession, d: str) -> DataFrame:
-    known = known_subscriber_rides(spark, d).cache()
+    known = known_subscriber_rides(spark, d)
     return delay_model.score_delay(known, delay_model.fit_delay_model(known))
 
 
@@ -406,7 +406,7 @@ def _weather_fit(spark: SparkSession, d: str):
     """The stored daily table and the weather model fitted to it (fitted once per input)."""
     inputs = ("legacy_rides", "modern_rides", "weather_daily")
     daily = _stored(spark, d, "daily_trips_weather", inputs, lambda: daily_trips_weather(spark, d))
-    key = (spark.sparkContext.applicationId, os.path.abspath(d), _stamp(d, inputs))
+    key = (spark.sparkContext.applicationId, os.path.abspath(d), _stamp(spark, d, inputs))
     if key not in _FITS:
         _FITS[key] = wm.fit_weather_model(daily)
     return daily, _FITS[key]
@@ -425,43 +425,16 @@ def weather_model_scores(spark: SparkSession, d: str) -> DataFrame:
     return wm.score_weather(daily, fit.theta)
 
 
-def _bands(scores: DataFrame, cond, key, avg_col: str, avg_name: str) -> DataFrame:
-    return (
-        scores.filter(cond)
-        .groupBy(key)
-        .agg(
-            F.avg("trips").alias("actual"), F.avg(avg_col).alias(avg_name),
-            F.avg("predicted_nls").alias("predicted"), F.count(F.lit(1)).alias("count"),
-        )
-        .filter(F.col("count") >= 3)
-    )
-
-
-def _working_day() -> F.Column:
-    return F.coalesce(F.col("weekday") & ~F.col("holiday"), F.lit(False))
-
-
 def trips_by_temperature(spark: SparkSession, d: str) -> DataFrame:
-    s = weather_model_scores(spark, d)
-    cond = _working_day() & F.coalesce((F.col("precipitation") == 0) & (F.col("snow_depth") == 0), F.lit(False))
-    key = (F.floor(F.col("max_temperature") / 5) * 5).cast("double").alias("temperature_bucket")
-    return _bands(s, cond, key, "max_temperature", "avg_max_temperature")
+    return wm.trips_by_temperature(weather_model_scores(spark, d))
 
 
 def trips_by_precipitation(spark: SparkSession, d: str) -> DataFrame:
-    s = weather_model_scores(spark, d)
-    cond = _working_day() & F.coalesce((F.col("snow_depth") == 0) & (F.col("max_temperature") >= 60), F.lit(False))
-    breaks = (0, 0.001, 0.2, 0.4, 0.6, 0.8, 1, 2)
-    key = speed.bucketize(F.col("precipitation"), breaks, speed.interval_labels(breaks)).alias("precip_bucket")
-    return _bands(s, cond, key, "precipitation", "avg_precip")
+    return wm.trips_by_precipitation(weather_model_scores(spark, d))
 
 
 def trips_by_snow_depth(spark: SparkSession, d: str) -> DataFrame:
-    s = weather_model_scores(spark, d)
-    cond = _working_day() & F.coalesce(F.col("max_temperature") < 40, F.lit(False))
-    breaks = (0, 0.001, 3, 6, 9, 12, 60)
-    key = speed.bucketize(F.col("snow_depth"), breaks, speed.interval_labels(breaks)).alias("snow_bucket")
-    return _bands(s, cond, key, "snow_depth", "avg_snow_depth")
+    return wm.trips_by_snow_depth(weather_model_scores(spark, d))
 
 
 def weather_bands_long(spark: SparkSession, d: str) -> DataFrame:
@@ -470,18 +443,11 @@ def weather_bands_long(spark: SparkSession, d: str) -> DataFrame:
 
 
 def residual_histogram(spark: SparkSession, d: str, width: float = 1000.0) -> DataFrame:
-    s = weather_model_scores(spark, d).filter(F.col("resid").isNotNull())
-    return s.groupBy((F.floor(F.col("resid") / width) * width).cast("double").alias("bin_start")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    return wm.residual_histogram(weather_model_scores(spark, d), width)
 
 
 def trailing_actual_vs_predicted(spark: SparkSession, d: str, k: int = ROLLING_DAYS) -> DataFrame:
-    s = weather_model_scores(spark, d).select(
-        "date", F.col("trips").cast("double").alias("actual"), F.col("predicted_nls").alias("predicted")
-    )
-    s = demand.trailing_sum(s, "actual", "date", k)
-    return demand.trailing_sum(s, "predicted", "date", k).select("date", "actual", "predicted")
+    return wm.trailing_actual_vs_predicted(weather_model_scores(spark, d), k)
 
 
 def temperature_response(spark: SparkSession, d: str) -> DataFrame:
@@ -489,9 +455,7 @@ def temperature_response(spark: SparkSession, d: str) -> DataFrame:
 
 
 def actual_vs_predicted_long(spark: SparkSession, d: str) -> DataFrame:
-    return trailing_actual_vs_predicted(spark, d).unpivot(
-        "date", ["actual", "predicted"], "variable", "value"
-    )
+    return wm.long_series(trailing_actual_vs_predicted(spark, d))
 
 
 def station_weather_model_fit(spark: SparkSession, d: str) -> DataFrame:

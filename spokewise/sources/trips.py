@@ -61,12 +61,24 @@ DOCKLESS_COLUMNS = (
     "bike_id", "user_type", "birth_year", "gender", "ride_id", "rideable_type",
 )
 
+# Types of the trip columns that aren't text.
+TYPES = {
+    "id": "bigint", "trip_duration": "double", "start_time": "timestamp_ntz", "stop_time": "timestamp_ntz", "bike_id": "int",
+    "birth_year": "int", "gender": "int", "line_number": "bigint",
+    **dict.fromkeys(("start_latitude", "start_longitude", "end_latitude", "end_longitude"), COORD),
+}
+
 # Fields in which the text NULL stands for a missing value.
 NULL_TEXT_FIELDS = ("birth_year", "gender")
 # Bits of a trip id below the file ordinal: the line number within its file.
 LINE_BITS = 32
 
 
+def stored_schema(columns) -> str:
+    """Schema of a stored trip table, so that one without rows reads back, too."""
+    return ", ".join(f"{c} {TYPES.get(c, 'string')}" for c in columns)
+
+
 def file_month(path: Column) -> Column:
     """First 'YYYY[-]MM' in a path, as 'YYYY-MM'; it decides the file layout."""
     pattern = r"(\d{4})-?(\d{2})"

@@ -144,4 +144,4 @@ def ingest_new_files(
 def read_loaded(spark: SparkSession, dest: str, table: str = "trips") -> DataFrame:
     """The docked (``trips``) or dockless table written by the incremental load."""
     cols = trip_src.DOCKED_COLUMNS if table == "trips" else trip_src.DOCKLESS_COLUMNS
-    return spark.read.option("basePath", f"{dest}/{table}").parquet(f"{dest}/{table}").select(*cols)
+    return spark.read.schema(trip_src.stored_schema(cols)).option("basePath", f"{dest}/{table}").parquet(f"{dest}/{table}").select(*cols)
