@@ -8,7 +8,6 @@ from array import array
 from bisect import bisect_left
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +31,14 @@ NEIGHBOURS = 15
 # A neighbour's vote is 1 / (VOTE - cosine), so that a copy outvotes all others.
 VOTE = 1.005
 # Texts compared with the examples at a time, and the share of examples from which on a term's weights lie in a dense matrix.
-BATCH, COMMON = 64, 0.1
+BATCH, COMMON = 128, 0.05
+# Examples in a block, at most, and the number of examples that others are grouped around.
+BLOCK, LEADERS = 512, 16
+# Tokens whose terms each worker remembers.
+TOKENS = 250_000
 REJECTED = 0.7
+# ASCII letters in lower case and blanks for all other ASCII characters: no word changes, but far fewer tokens differ.
+LETTERS = bytes(ord(chr(i).lower()) if chr(i).isalpha() else 32 for i in range(128)) + bytes(range(128, 256))
 
 
 def word_terms(token: bytes) -> list[str]:
@@ -56,7 +61,7 @@ class ChosenTerms:
 
     def among(self, tokens: list[bytes]) -> set[str]:
         if "tokens" not in self.__dict__:
-            self.tokens = Remembered(self._find)
+            self.tokens = Remembered(self._find, TOKENS)
         return {t for found in map(self.tokens.__getitem__, tokens) if found for t in found}
 
 
@@ -94,8 +99,8 @@ class TermWeights:
     def vector(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
         """Terms of a whole text and their weights: (1 + log count) * idf, each part scaled to its length."""
         if "tokens" not in self.__dict__:
-            self.tokens = Remembered(self._find)
-        found = np.frombuffer(b"".join(map(self.tokens.__getitem__, (text or b"").split())), dtype=np.int32)
+            self.tokens = Remembered(self._find, TOKENS)
+        found = np.frombuffer(b"".join(map(self.tokens.__getitem__, (text or b"").translate(LETTERS).split())), dtype=np.int32)
         at, counts = np.unique(found, return_counts=True)
         weights = (1 + np.log(counts)) * self.idf[at]
         edge = np.searchsorted(at, len(self.signs))
@@ -108,58 +113,100 @@ class TermWeights:
 
 
 class ExampleIndex:
-    """Labelled examples, each with its vector under ``weights``, held by term.
+    """Labelled examples, each with its vector under ``weights``, in an inverted index with block maxima.
 
-    Every example's cosine is added up, so the neighbours found are exact:
-    terms that many examples hold by a matrix product, all others from lists of
-    the examples that hold them.
+    Similar examples lie side by side in blocks. For terms that many examples
+    hold, each block has its largest weight. These give a bound on the cosine of
+    any example in the block, and blocks whose bound is below the neighbours
+    already found are skipped. So the neighbours are exact.
     """
 
     def __init__(self, weights: TermWeights, ids: list, toxic: list, terms: list[np.ndarray], values: list[np.ndarray]):
-        self.weights, self.ids, self.labels = weights, ids, np.array(toxic, dtype=np.float64)
+        self.weights = weights
         # Share of toxic documents among all examples.
-        self.prior = (self.labels.sum() + 0.5) / (len(self.labels) + 1)
+        self.prior = (sum(toxic) + 0.5) / (len(toxic) + 1)
         rows = np.repeat(np.arange(len(terms), dtype=np.int32), [len(t) for t in terms])
         at = np.concatenate([np.empty(0, dtype=np.int32), *terms])
-        order = np.argsort(at, kind="stable").astype(np.int32)
+        values = np.concatenate([np.empty(0, dtype=np.float32), *values])
         held = np.bincount(at, minlength=len(weights.idf))
-        self.rows, self.edges = rows[order], np.concatenate(([0], np.cumsum(held)))
-        self.values = np.concatenate([np.empty(0, dtype=np.float32), *values])[order]
         common = np.flatnonzero(held > COMMON * len(terms))
         self.column = np.full(len(held), -1, dtype=np.int32)
         self.column[common] = np.arange(len(common))
-        self.dense = np.zeros((len(common), len(terms)), dtype=np.float32)
-        for own, a, b in zip(self.dense, self.edges[common], self.edges[common + 1]):
-            own[self.rows[a:b]] = self.values[a:b]
-
-    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Cosine of each vector with each example."""
+        dense = np.zeros((len(common), len(terms)), dtype=np.float32)
+        often = self.column[at] >= 0
+        dense[self.column[at[often]], rows[often]] = values[often]
+        self.place, self.edges = self._blocks(dense)
+        self.dense = np.ascontiguousarray(dense[:, self.place])
+        self.most = np.array([self.dense[:, a:b].max(axis=1) for a, b in zip(self.edges, self.edges[1:])]).reshape(-1, len(common)).T
+        self.ids, self.labels = [ids[i] for i in self.place], np.array(toxic, dtype=np.float64)[self.place]
+        moved = np.empty(len(terms), dtype=np.int32)
+        moved[self.place] = np.arange(len(terms))
+        rows, at, values = moved[rows[~often]], at[~often], values[~often]
+        order = np.argsort(at, kind="stable")
+        self.rows, self.values = rows[order], values[order]
+        self.starts = np.concatenate(([0], np.cumsum(np.bincount(at, minlength=len(held)))))
+
+    @staticmethod
+    def _blocks(dense: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An order in which each example is near others most like the same one of a few that differ, and the edges of blocks."""
+        n = dense.shape[1]
+        if not n:
+            return np.empty(0, dtype=np.int64), np.zeros(1, dtype=np.int64)
+        nearest, group, leader = np.full(n, -1.0), np.zeros(n, dtype=np.int64), 0
+        for k in range(LEADERS):
+            alike = dense[:, leader] @ dense
+            group[alike > nearest] = k
+            nearest = np.maximum(nearest, alike)
+            leader = int(nearest.argmin())
+        order = np.argsort(group, kind="stable")
+        first = np.flatnonzero(np.append(True, np.diff(group[order]) != 0))
+        edges = [e for a, b in zip(first, np.append(first[1:], n)) for e in range(a, b, BLOCK)]
+        return order, np.array([*edges, n])
+
+    def neighbours(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Rows and cosines of the ``NEIGHBOURS`` examples nearest to each vector; ties go to the example that came first."""
         asked = np.zeros((len(vectors), len(self.dense)), dtype=np.float32)
-        for own, (terms, weights) in zip(asked, vectors):
+        found = np.zeros((len(vectors), len(self.ids)), dtype=np.float32)
+        for own, rare, (terms, weights) in zip(asked, found, vectors):
             column = self.column[terms]
             own[column[column >= 0]] = weights[column >= 0]
-        found = asked @ self.dense
-        for own, (terms, weights) in zip(found, vectors):
-            rare = self.column[terms] < 0
-            terms, weights = terms[rare], weights[rare]
-            first, size = self.edges[terms], self.edges[terms + 1] - self.edges[terms]
+            terms, weights = terms[column < 0], weights[column < 0]
+            first, size = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
             at = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
-            own += np.bincount(self.rows[at], self.values[at] * np.repeat(weights, size), len(own))
-        return found
+            rare += np.bincount(self.rows[at], self.values[at] * np.repeat(weights, size), len(rare))
+        bound = asked @ self.most + np.maximum.reduceat(found, self.edges[:-1], axis=1)
+        best = bound.argmax(axis=1)
+        least = np.full(len(vectors), -1.0)
+        seen = np.zeros(bound.shape, dtype=bool)
+        # Each text's most promising block first; it tells which others can hold a nearer example.
+        for promising in (True, False):
+            for block, (a, b) in enumerate(zip(self.edges, self.edges[1:])):
+                who = np.flatnonzero(best == block if promising else (bound[:, block] >= least - 1e-5) & (best != block))
+                if len(who):
+                    found[who, a:b] += asked[who] @ self.dense[:, a:b]
+                    seen[who, block] = True
+                    if promising and b - a >= NEIGHBOURS:
+                        least[who] = np.partition(found[who, a:b], -NEIGHBOURS, axis=1)[:, -NEIGHBOURS]
+        found[~np.repeat(seen, np.diff(self.edges), axis=1)] = -1
+        out = []
+        for own, low in zip(found, least):
+            rows = np.flatnonzero(own >= max(low - 1e-5, 1e-12))
+            rows = rows[np.lexsort((self.place[rows], -own[rows].round(5)))[:NEIGHBOURS]]
+            out.append((rows, own[rows]))
+        return out
 
     def scores(self, texts: list[bytes | None]) -> list[tuple[float, list]]:
         """Share of toxic votes among each text's neighbours, weighted by closeness, and their ids.
 
         The prior has half a vote, and is the score of a text that shares no
-        word with any example. Ties go to the example that comes first.
+        word with any example.
         """
+        if not self.ids:
+            return [(self.prior, []) for _ in texts]
         out = []
         for start in range(0, len(texts), BATCH):
-            for own in self.cosines([self.weights.vector(t) for t in texts[start : start + BATCH]]):
-                least = np.partition(own, -NEIGHBOURS)[-NEIGHBOURS] if len(own) > NEIGHBOURS else 0
-                rows = np.flatnonzero((own > 0) & (own >= least - 1e-5))
-                rows = rows[np.lexsort((rows, -own[rows].round(5)))[:NEIGHBOURS]]
-                votes = 1 / (VOTE - np.minimum(own[rows], 1).astype(np.float64))
+            for rows, cosines in self.neighbours([self.weights.vector(t) for t in texts[start : start + BATCH]]):
+                votes = 1 / (VOTE - np.minimum(cosines, 1).astype(np.float64))
                 score = (votes @ self.labels[rows] + 0.5 * self.prior) / (votes.sum() + 0.5)
                 out.append((float(score), [self.ids[r] for r in rows.tolist()]))
         return out
@@ -211,9 +258,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
 
     Equal texts are one example, toxic if half of them are labelled so. Vectors
     hold all words of the examples, and once more the terms that their labels
-    depend on beyond chance. Document frequencies are counted over all of
-    ``docs``. The examples' texts stay in the tasks; only their vectors are
-    collected.
+    depend on beyond chance. Document frequencies, too, are those of the
+    examples. Their texts stay in the tasks; only their vectors are collected.
     """
     named = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     marked = labels.select(F.col(doc_id).alias("doc_id"), (F.col(toxic) > 0).cast("int").alias("toxic"))
@@ -224,7 +270,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     bad, good = size.get(1, 0), size.get(0, 0)
     if not bad or not good:
         examples.unpersist()
-        return ExampleIndex(TermWeights({}, np.empty(0), np.empty(0)), [], [1] * bad + [0] * good, [], [])
+        index = ExampleIndex(TermWeights({}, np.empty(0), np.empty(0)), [], [], [], [])
+        index.prior = (bad + 0.5) / (bad + good + 1)
+        return index
     seen = count_terms(examples, "text", "toxic", _document_terms).groupBy("term").agg(
         F.sum(F.when(F.col("by") == "1", F.col("n")).otherwise(0)).alias("a"),
         F.sum(F.when(F.col("by") == "0", F.col("n")).otherwise(0)).alias("b"),
@@ -250,14 +298,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     telling = explaining_terms(candidates, [r.held for r in held.collect()], share, by_chance)
 
     parts = context.broadcast(VectorTerms(telling))
-    known, spread = (
-        count_terms(df.withColumn("all", F.lit("")), "text", "all", lambda words: parts.value.among(words)) for df in (examples, named)
-    )
+    spread = count_terms(examples.withColumn("all", F.lit("")), "text", "all", lambda words: parts.value.among(words))
     sign = F.when(F.col("term").startswith("+"), F.expr("substring(term, 2)")).alias("sign")
     # As Arrow columns, digests of a million words take little of the driver's memory.
-    spread = spread.join(known.select("term"), "term", "left_semi").select(F.xxhash64("term").alias("word"), sign, "n").toArrow()
-    total = named.count()
-    idf = np.log((total + 1) / (spread["n"].to_numpy() + 1)) + 1
+    spread = spread.select(F.xxhash64("term").alias("word"), sign, "n").toArrow()
+    idf = np.log((bad + good + 1) / (spread["n"].to_numpy() + 1)) + 1
     words, is_word = spread["word"].to_numpy(), spread["sign"].is_null().to_numpy()
     signs = dict(zip(spread["sign"].drop_null().to_pylist(), idf[~is_word].tolist()))
     order = np.argsort(words[is_word])
@@ -295,10 +340,11 @@ def drop_toxic(docs: DataFrame, index: ExampleIndex, text: str = "text", rejecte
     """``docs`` without the rows that score ``rejected`` or more, columns unchanged."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
-    @F.pandas_udf("boolean")
-    def clean(texts: pd.Series) -> pd.Series:
-        found = shared.value.scores([None if t is None else t.encode() for t in texts])
-        return pd.Series([score < rejected for score, _ in found], dtype=bool)
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        # A few texts at a time, so that no batch is held twice.
+        parts = (texts.slice(i, BATCH).cast(pa.binary()).to_pylist() for i in range(0, len(texts), BATCH))
+        return pa.array([score < rejected for part in parts for score, _ in shared.value.scores(part)], pa.bool_())
 
     return docs.filter(clean(F.col(text)))
 
