@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from spokewise.sources.tables import scratch_dir
 
-ADDRESS = ["_file", "_row"]
+ADDRESS = ["_from_file", "_from_row"]
 
 
 class Remembered(dict):
@@ -101,7 +101,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_row_address(df: DataFrame) -> DataFrame:
-    """Add ``_file`` and ``_row``: the file a row was read from and its position there.
+    """Add ``_from_file`` and ``_from_row``: the file a row was read from and its position there.
 
     The pair tells apart rows that repeat in every column, and stays the same
     however the files are dealt to tasks. A frame that isn't read from files
@@ -111,7 +111,7 @@ def with_row_address(df: DataFrame) -> DataFrame:
         return df
     try:
         return df.select(
-            "*", F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+            "*", F.xxhash64("_metadata.file_path").alias("_from_file"), F.col("_metadata.row_index").alias("_from_row")
         )
     except AnalysisException:
         return with_row_address(stored(df, "addressed"))
@@ -123,9 +123,10 @@ def add_from_text(
     """Replace column ``text`` by columns computed from it, one Arrow batch at a time.
 
     ``compute`` gets the batch's texts as UTF-8 bytes (None for null) and
-    returns one array for each of ``fields``.
+    returns one array for each of ``fields``. Columns of ``df`` with the same
+    names are replaced.
     """
-    keep = [c for c in df.columns if c != text]
+    keep = [c for c in df.columns if c not in (text, *(f.name for f in fields))]
     names = keep + [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -101,7 +101,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """Group documents whose texts are equal apart from ASCII white space.
 
     One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``,
-    ``text_sha256`` and the row's address (``_file``, ``_row``). The row with
+    ``text_sha256`` and the row's address (``_from_file``, ``_from_row``). The row with
     the most code points in its original text stays, then the one with the
     smallest id, then the first one read. Null texts count as empty, and all
     empty texts are one group. A null id loses every tie. An empty table gives
@@ -142,14 +142,14 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         "part", F.when(F.col("collided"), F.col("text_sha256")).otherwise("")
     )
     key = [*key, "part"]
-    best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("_less"), (-F.col("_file").cast("decimal(20,0)")).alias("_f"),
-                          (-F.col("_row")).alias("_r"), "doc_id", *ADDRESS))
+    best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("_less"), (-F.col("_from_file").cast("decimal(20,0)")).alias("_f"),
+                          (-F.col("_from_row")).alias("_r"), "doc_id", *ADDRESS))
     groups = classes.groupBy(*key).agg(F.count("*").alias("group_size"), best.alias("best"))
     return classes.join(groups, key).select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",
-        ((F.col("best._file") == F.col("_file")) & (F.col("best._row") == F.col("_row"))).alias("kept"),
+        ((F.col("best._from_file") == F.col("_from_file")) & (F.col("best._from_row") == F.col("_from_row"))).alias("kept"),
         "text_sha256",
         *ADDRESS,
     )

@@ -53,7 +53,7 @@ class LanguageModel:
 
     def _logs(self, counts: dict[str, Counter], least: int, smoothing: float) -> dict[str, bytes]:
         terms = [t for t, n in sum(counts.values(), Counter()).items() if n >= least]
-        n = np.array([[found[t] for found in counts.values()] for t in terms]).reshape(len(terms), -1)
+        n = np.array([[found[t] for found in counts.values()] for t in terms]).reshape(len(terms), len(counts))
         n = n + smoothing / max(len(counts), 1)
         logs = (np.log(n) - np.log(n.sum(axis=0))).astype(np.float32)
         return {t: row.tobytes() for t, row in zip(terms, logs)}

@@ -166,7 +166,7 @@ def near_duplicates(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("best.doc_id").alias("component_id"),
-        ((F.col("best._file") == F.col("_file")) & (F.col("best._row") == F.col("_row"))).alias("kept"),
+        ((F.col("best._from_file") == F.col("_from_file")) & (F.col("best._from_row") == F.col("_from_row"))).alias("kept"),
         *ADDRESS,
     )
 

@@ -74,19 +74,20 @@ def assign_cells(counts: np.ndarray, owner: np.ndarray, capacity: Sequence[int])
 def shard_rows(df: DataFrame, key: str, shards: int = 16, virtual_nodes: int = VIRTUAL_NODES) -> DataFrame:
     """Put every row into a shard so that shard sizes differ by one row at most.
 
-    Adds the row address (``_file``, ``_row``), ``shard`` (from 0) and ``slot``
+    Adds the row address (``_from_file``, ``_from_row``), ``shard`` (from 0) and ``slot``
     (the row's place in its shard, gapless from 0) to the columns of ``df``.
     A key's hash picks its place on the ring, whose next virtual node names
     its shard; keys that overflow a full shard continue clockwise. Null keys
     hash like any other value. A key that repeats, however often, is spread by
     its rows' addresses: its rows may land in several shards only when a shard
-    is full. An empty table gives an empty result.
+    is full. Columns named ``shard`` or ``slot`` are replaced. An empty table
+    gives an empty result.
 
     Only counts per ring cell and salt reach the driver: at most
     ``CELLS * SALTS`` numbers, whatever the table's size.
     """
     spark = df.sparkSession
-    named = df.columns
+    named = [c for c in df.columns if c not in ("shard", "slot")]
     rows = stored(
         with_row_address(df).select(
             *named,

@@ -137,7 +137,7 @@ class ExampleIndex:
         dense[self.column[at[often]], rows[often]] = values[often]
         self.place, self.edges = self._blocks(dense)
         self.dense = np.ascontiguousarray(dense[:, self.place])
-        self.most = np.array([self.dense[:, a:b].max(axis=1) for a, b in zip(self.edges, self.edges[1:])]).reshape(-1, len(common)).T
+        self.most = np.array([self.dense[:, a:b].max(axis=1) for a, b in zip(self.edges, self.edges[1:])]).reshape(len(self.edges) - 1, len(common)).T
         self.ids, self.labels = [ids[i] for i in self.place], np.array(toxic, dtype=np.float64)[self.place]
         moved = np.empty(len(terms), dtype=np.int32)
         moved[self.place] = np.arange(len(terms))
