@@ -171,9 +171,11 @@ class ExampleIndex:
             column = self.column[terms]
             own[column[column >= 0]] = weights[column >= 0]
             terms, weights = terms[column < 0], weights[column < 0]
-            first, size = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
-            at = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
-            rare += np.bincount(self.rows[at], self.values[at] * np.repeat(weights, size), len(rare))
+            first, last = self.starts[terms], self.starts[terms + 1]
+            lists = [slice(a, b) for a, b in zip(first.tolist(), last.tolist()) if a < b]
+            if lists:
+                values = np.concatenate([self.values[s] for s in lists]) * np.repeat(weights, last - first)
+                rare += np.bincount(np.concatenate([self.rows[s] for s in lists]), values, len(rare))
         bound = asked @ self.most + np.maximum.reduceat(found, self.edges[:-1], axis=1)
         best = bound.argmax(axis=1)
         least = np.full(len(vectors), -1.0)
