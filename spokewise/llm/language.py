@@ -52,7 +52,11 @@ class LanguageModel:
         self.words, self.grams = self._logs(words, 1, 1), self._logs(grams, 3, 5)
 
     def _logs(self, counts: dict[str, Counter], least: int, smoothing: float) -> dict[str, bytes]:
-        terms = [t for t, n in sum(counts.values(), Counter()).items() if n >= least]
+        total = Counter()
+        for found in counts.values():
+            total.update(found)
+        terms = [t for t, n in total.items() if n >= least]
+        del total
         n = np.array([[found[t] for found in counts.values()] for t in terms]).reshape(len(terms), len(counts))
         n = n + smoothing / max(len(counts), 1)
         logs = (np.log(n) - np.log(n.sum(axis=0))).astype(np.float32)
