@@ -523,6 +523,23 @@ stations AS (
 
 STATION_ZONE_TAGGING_SQL = STATIONS_SQL + "SELECT * FROM stations"
 
+ANONYMOUS_TRIP_RELEASE_SQL = STATIONS_SQL + """,
+once AS (SELECT DISTINCT * EXCLUDE (id) FROM trips),
+r0 AS (
+  SELECT row_number() OVER () AS k, start_time AS t, start_station_id AS id, ntaname, boroname, user_type, gender,
+         year(start_time) - birth_year AS age, 10 * floor((year(start_time) - birth_year) / 10) AS tens
+  FROM once LEFT JOIN stations ON start_station_id = normalized_id
+),
+r1 AS (SELECT *, count(*) OVER (PARTITION BY date_trunc('hour', t), id, user_type, gender, age) AS n FROM r0),
+r2 AS (SELECT * EXCLUDE (n), count(*) OVER (PARTITION BY date_trunc('day', t), id, user_type, gender, age) AS n FROM r1 WHERE n < 5),
+r3 AS (SELECT * EXCLUDE (n), count(*) OVER (PARTITION BY date_trunc('month', t), ntaname, user_type, gender, tens) AS n FROM r2 WHERE n < 5),
+r4 AS (SELECT * EXCLUDE (n), count(*) OVER (PARTITION BY date_trunc('year', t), boroname, user_type, gender, tens) AS n FROM r3 WHERE n < 5)
+SELECT 1 AS level, CAST(date_trunc('hour', t) AS TIMESTAMP) AS period, id AS place, user_type, gender, age, count(*) AS trips
+FROM r1 WHERE n >= 5 GROUP BY ALL
+UNION ALL SELECT 2, CAST(date_trunc('day', t) AS TIMESTAMP), id, user_type, gender, age, count(*) FROM r2 WHERE n >= 5 GROUP BY ALL
+UNION ALL SELECT 3, CAST(date_trunc('month', t) AS TIMESTAMP), ntaname, user_type, gender, tens, count(*) FROM r3 WHERE n >= 5 GROUP BY ALL
+UNION ALL SELECT 4, CAST(date_trunc('year', t) AS TIMESTAMP), boroname, user_type, gender, tens, count(*) FROM r4 WHERE n >= 5 GROUP BY ALL"""
+
 STATIONS_USED_SQL = STATIONS_SQL + f"""
 SELECT normalized_id AS id, latitude, longitude, name, boroname, ntaname FROM stations
 WHERE normalized_id IN (SELECT start_station_id FROM trips WHERE {SINCE})
@@ -728,6 +745,7 @@ def queries() -> dict[str, str]:
         "hourly_anonymity_classes": HOURLY_ANONYMITY_CLASSES_SQL,
         "daily_anonymity_classes": DAILY_ANONYMITY_CLASSES_SQL,
         "unique_trip_fraction": UNIQUE_TRIP_FRACTION_SQL,
+        "anonymous_trip_release": ANONYMOUS_TRIP_RELEASE_SQL,
         "weather_load": WEATHER_LOAD_SQL,
         "route_legs_load": ROUTE_LEGS_LOAD_SQL,
         "expected_durations": EXPECTED_DURATIONS_SQL,

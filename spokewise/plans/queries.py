@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.calendar import ANALYSIS_SINCE
 from spokewise.functions.quantiles import approx_quantiles, exact_quantiles
-from spokewise.operators import delay_model, demand, fleet, privacy, routes, speed, stations
+from spokewise.operators import delay_model, demand, fleet, forecast, privacy, routes, speed, stations, street_network
 from spokewise.operators import weather_model as wm
 from spokewise.sources import routes as route_src
 from spokewise.sources import stations as station_src
@@ -324,6 +324,11 @@ def segment_traffic(spark: SparkSession, d: str) -> DataFrame:
     return routes.segment_traffic(station_pair_counts(spark, d), route_legs_load(spark, d))
 
 
+def network_route_estimates(spark: SparkSession, d: str) -> DataFrame:
+    """Cycling time between all stations over the streets that saved routes use."""
+    return street_network.network_estimates(route_legs_load(spark, d))
+
+
 def route_requests(spark: SparkSession, d: str) -> DataFrame:
     return routes.route_requests(trips(spark, d), station_upsert(spark, d))
 
@@ -482,3 +487,16 @@ def unique_trip_fraction(spark: SparkSession, d: str) -> DataFrame:
 
 def unique_fraction_by_demographic(spark: SparkSession, d: str, min_total: int = 5000) -> DataFrame:
     return privacy.unique_fraction_by_demographic(hourly_anonymity_classes(spark, d), min_total=min_total)
+
+
+def anonymous_trip_release(spark: SparkSession, d: str) -> DataFrame:
+    """Trip counts fit for publication, in groups of at least five."""
+    return privacy.anonymous_release(trips(spark, d), stations_table(spark, d))
+
+
+# ---------------------------------------------------------------- forecast
+
+
+def station_hour_forecast(spark: SparkSession, d: str) -> DataFrame:
+    """Trips starting at each station in each hour of the last four weeks, beside what earlier trips foretold."""
+    return forecast.station_hour_forecast(trips(spark, d))
