@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -78,10 +79,16 @@ class _Builder(HTMLParser):
     def handle_data(self, data):
         self.open[-1].parts.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...]>`` as browsers do, whatever it holds."""
+        return self.parse_bogus_comment(i, report)
+
 
 def parse(html: str) -> Node:
     builder = _Builder()
     builder.feed(html)
+    if builder.rawdata.startswith("<!--"):
+        builder.reset()  # a comment without an end runs to the end of the page
     builder.close()
     return builder.open[0]
 
@@ -214,6 +221,8 @@ def extract_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     )
 
     def learn(found: pd.DataFrame) -> pd.DataFrame:
+        # Trees are matched level by level, and some pages nest thousands of elements.
+        sys.setrecursionlimit(1 << 20)
         return pd.DataFrame({"host": [found["host"].iat[0]], "template": [induce(found["html"].tolist())]})
 
     templates = picked.groupBy("host").applyInPandas(learn, "host string, template array<string>").filter("size(template) > 0")
