@@ -31,36 +31,31 @@ def _words(tokens: list[bytes]) -> Counter:
     return found
 
 
+# A word between marks for its beginning and end, and all n-grams of that.
+GRAMS = f"""flatten(transform(sequence(1, {LONGEST}), size -> transform(
+    filter(sequence(1, length(marked)), at -> at + size - 1 <= length(marked)), at -> substring(marked, at, size))))"""
+
+
+def _log_frequencies(counts: pa.Table, smoothing: float) -> dict[str, bytes]:
+    """Packed log frequencies by term; the first column of ``counts`` has the terms, each other one the counts in a language."""
+    terms, *by_language = counts.columns
+    if not by_language:
+        return {}
+    n = np.stack([c.to_numpy() for c in by_language], axis=1) + smoothing / len(by_language)
+    logs = np.log(n / n.sum(axis=0)).astype(np.float32)
+    return {t.as_py(): row.tobytes() for t, row in zip(terms, logs)}
+
+
 class LanguageModel:
     """Log frequencies of words and character n-grams in each language.
 
-    ``counts`` has columns by (language), term (word) and n. Frequencies are
-    kept as packed 32-bit floats, one per language, so the values of many words
-    are summed at once.
+    Frequencies are kept as packed 32-bit floats, one per language, so the
+    values of many words are summed at once.
     """
 
-    def __init__(self, counts: pd.DataFrame):
-        self.languages = sorted(counts["by"].unique())
-        words = {name: Counter() for name in self.languages}
-        grams = {name: Counter() for name in self.languages}
-        for name, word, n in zip(counts["by"], counts["term"], counts["n"].tolist()):
-            words[name][word] += n
-            marked, found = f"<{word}>", grams[name]
-            for size in range(1, LONGEST + 1):
-                for i in range(len(marked) - size + 1):
-                    found[marked[i : i + size]] += n
-        self.words, self.grams = self._logs(words, 1, 1), self._logs(grams, 3, 5)
-
-    def _logs(self, counts: dict[str, Counter], least: int, smoothing: float) -> dict[str, bytes]:
-        total = Counter()
-        for found in counts.values():
-            total.update(found)
-        terms = [t for t, n in total.items() if n >= least]
-        del total
-        n = np.array([[found[t] for found in counts.values()] for t in terms]).reshape(len(terms), len(counts))
-        n = n + smoothing / max(len(counts), 1)
-        logs = (np.log(n) - np.log(n.sum(axis=0))).astype(np.float32)
-        return {t: row.tobytes() for t, row in zip(terms, logs)}
+    def __init__(self, languages: list[str], words: pa.Table, grams: pa.Table):
+        self.languages = languages
+        self.words, self.grams = _log_frequencies(words, 1), _log_frequencies(grams, 5)
 
     def _backoff(self, gram: str) -> bytes:
         known = self.grams.get(gram)
@@ -83,16 +78,17 @@ class LanguageModel:
         """Log frequencies of each of a token's words, closed by a 1."""
         return b"".join([self.word(run) + ONE for run in letter_runs(token.decode())])
 
-
     def predict(self, texts: list) -> tuple[list[str], list[float]]:
         """Most likely language of each text and its probability; ``und`` and 0 for a text without letters."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts)
         if "tokens" not in self.__dict__:
             self.tokens = Remembered(self.token)
         names, scores = [], []
         for text in texts:
             found = b"".join(map(self.tokens.__getitem__, (text or b"").split()))
             total = np.frombuffer(found, dtype=np.float32).reshape(-1, len(self.languages) + 1).sum(axis=0, dtype=np.float64)
-            if not total[-1] or not self.languages:
+            if not total[-1]:
                 names.append(UNKNOWN)
                 scores.append(0.0)
                 continue
@@ -122,9 +118,19 @@ def fit_language_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     totals = counts.groupBy("by").agg(F.sum("n").alias("total")).cache()
     most = max(words, OWN_WORDS * totals.count())
     ranked = counts.join(F.broadcast(totals), "by").orderBy(F.desc(F.col("n") / F.col("total")), "by", "term")
-    model = LanguageModel(ranked.select("by", "term", "n").limit(most).toPandas())
-    counts.unpersist()
-    totals.unpersist()
+    kept = ranked.select("by", "term", "n").limit(most).cache()
+    languages = sorted(r.by for r in kept.select("by").distinct().collect())
+
+    def by_language(terms: DataFrame, least: int) -> pa.Table:
+        """One row per term that occurs ``least`` times, with its count in each language."""
+        each = [F.sum(F.when(F.col("by") == name, F.col("n")).otherwise(0)).alias(str(i)) for i, name in enumerate(languages)]
+        return terms.groupBy("term").agg(F.sum("n").alias("all"), *each).filter(F.col("all") >= least).drop("all").toArrow()
+
+    # N-grams are counted in the tasks, as there are many times more of them than words.
+    grams = kept.withColumn("marked", F.concat(F.lit("<"), "term", F.lit(">"))).select("by", "n", F.explode(F.expr(GRAMS)).alias("term"))
+    model = LanguageModel(languages, by_language(kept, 1), by_language(grams, 3))
+    for frame in (kept, counts, totals):
+        frame.unpersist()
     return model
 
 

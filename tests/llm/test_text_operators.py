@@ -169,6 +169,20 @@ def test_a_rare_language_is_learned_beside_a_large_one(spark):
     assert model.predict([b"xa xo", b"ba bo"])[0] == ["zz", "aa"]
 
 
+def test_no_language_is_known_without_labelled_texts(spark):
+    df = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
+    assert fit_language_model(df).predict([b"some words", None]) == (["und", "und"], [0.0, 0.0])
+
+
+def test_unseen_words_use_their_longest_known_n_grams(spark):
+    rows = [(1, "abab abab abab", "aa"), (2, "cdcd cdcd cdcd", "zz")]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {"<abab", "abab>", "ab", "<"} <= set(model.grams) and not {"<abab>", "<>", ""} & set(model.grams)
+    # Each language has 3 of the 3 + 2 * 2.5 smoothed counts of "<abab", against all n-grams of its own.
+    total = 3 * (6 + 5 + 4 + 3 + 2) + 2.5 * len(model.grams)
+    assert np.allclose(np.frombuffer(model.grams["<abab"], np.float32), np.log([5.5 / total, 2.5 / total]), atol=1e-5)
+
+
 def test_toxicity_of_held_out_texts(spark):
     """Invented insults among invented words."""
     rng = np.random.default_rng(1)
@@ -231,3 +245,12 @@ def test_marked_wrappers_keep_their_article():
         "<article>text</article><div class='comments'><article>a longer comment</article></div>",
     ):
         assert main_text(page) == "text"
+
+
+def test_pages_with_broken_markup(spark):
+    """Pages made up for the test."""
+    assert main_text("<p>a<![foo]>b</p><![CDATA[c]]><p>d") == "ab d"
+    assert main_text("<p>a</p><!-- never closed <p>b</p>") == "a"
+    rows = [(i, f"http://h/{i}", "<article>" + "<div>x" * 3000 + f"page {i}") for i in range(4)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.text.endswith(f"page {r.page_id}") for r in found) and len(found) == 4
