@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from spokewise.sources import trips as trip_src
-from spokewise.sources.tables import bounded_broadcast
+from spokewise.sources.tables import bounded_broadcast, path_exists, scratch_dir
 
 LAYOUTS = {"legacy": trip_src.LEGACY_FIELDS, "modern": trip_src.MODERN_FIELDS}
 LAYOUT_CODE = {"legacy": 0, "modern": 1}
@@ -44,70 +44,77 @@ def line_schema(fields) -> StructType:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _manifest(spark: SparkSession, root: str, layout: str, batch_id: int) -> DataFrame:
     """Runs of lines that other batches of this layout have loaded; empty before the first batch is done."""
-    if not _exists(spark, root):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], MANIFEST)
     return spark.read.schema(MANIFEST).parquet(root).filter((F.col("layout") == layout) & (F.col("batch") != batch_id))
 
 
 def _line_runs(lines: DataFrame) -> DataFrame:
-    """Runs of consecutive line numbers per trip file."""
+    """Runs of consecutive line numbers per trip file, and whether a run holds a line more than once."""
     # Within a run, line number less rank is constant. Blocks keep one large file out of a single task.
     block = F.floor(F.col("line_number") / 1_000_000)
-    rank = F.row_number().over(Window.partitionBy("source_file", "block").orderBy("line_number"))
+    rank = F.dense_rank().over(Window.partitionBy("source_file", "block").orderBy("line_number"))
+    first, last = F.min("line_number"), F.max("line_number")
     return (
-        lines.withColumn("block", block)
+        lines.select("source_file", "line_number", block.alias("block"))
         .withColumn("run", F.col("line_number") - rank)
-        .groupBy("source_file", "file_ordinal", "block", "run")
-        .agg(F.min("line_number").alias("first_line"), F.max("line_number").alias("last_line"))
+        .groupBy("source_file", "block", "run")
+        .agg(first.alias("first_line"), last.alias("last_line"), (F.count("line_number") > last - first + 1).alias("repeats"))
         .drop("block", "run")
     )
 
 
-def _load_batch(batch: DataFrame, batch_id: int, layout: str, dest: str) -> None:
-    spark = batch.sparkSession
+def _load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: str, dest: str) -> None:
+    """Load one batch; ``spark`` is the caller's session, which plans adaptively where a stream's own may not."""
+    typed, path = trip_src.typed_lines(batch, layout), scratch_dir(spark, "typed-lines")
+    typed.write.parquet(path)
+    lines = spark.read.schema(typed.schema).parquet(path)
     loaded = _manifest(spark, f"{dest}/_manifest", layout, batch_id).cache()
-    lines = trip_src.typed_lines(batch, layout).dropDuplicates(["source_file", "line_number"])
-    again = (F.col("l.source_file") == F.col("m.source_file")) & F.col("l.line_number").between(
-        F.col("m.first_line"), F.col("m.last_line")
-    )
-    lines = lines.alias("l").join(loaded.alias("m"), again, "left_anti").cache()
+    after = loaded.agg(F.max("file_ordinal")).first()[0]
+    if after is not None:
+        again = (F.col("l.source_file") == F.col("m.source_file")) & F.col("l.line_number").between(
+            F.col("m.first_line"), F.col("m.last_line")
+        )
+        lines = lines.alias("l").join(bounded_broadcast(loaded).alias("m"), again, "left_anti")
+    runs = _line_runs(lines).cache()
+    repeated = runs.filter("repeats").select("source_file").distinct()
+    if not repeated.isEmpty():
+        # Whole lines are shuffled only for files that hold a line more than once.
+        once = lines.join(repeated, "source_file", "left_semi").dropDuplicates(["source_file", "line_number"])
+        lines = lines.join(repeated, "source_file", "left_anti").unionByName(once)
     known = loaded.groupBy("source_file").agg(F.min("file_ordinal").alias("known"))
-    after = loaded.agg(F.coalesce(F.max("file_ordinal"), F.lit(0))).first()[0]
     files = (
         lines.groupBy("source_file")
         .agg((F.max(F.length("problems")) == 0).alias("file_ok"))
         .join(known, "source_file", "left")
-        .withColumn("new", F.row_number().over(Window.orderBy(F.col("known").isNotNull(), "source_file")) + after)
+        .withColumn("new", F.row_number().over(Window.orderBy(F.col("known").isNotNull(), "source_file")) + (after or 0))
         .select("source_file", "file_ok", F.coalesce("known", "new").cast("long").alias("file_ordinal"))
     )
+    files = bounded_broadcast(files)
     layout_bit = F.lit(LAYOUT_CODE[layout] << (FILE_BITS + trip_src.LINE_BITS))
     ident = F.shiftleft("file_ordinal", trip_src.LINE_BITS) + F.col("line_number") + layout_bit
-    parsed = lines.join(bounded_broadcast(files), "source_file").withColumn("id", ident)
+    parsed = lines.join(files, "source_file").withColumn("id", ident)
     try:
         part = f"layout={layout}/batch={batch_id}"
         for name, table in (
             ("trips", trip_src.docked_trips(parsed)),
             ("dockless_trips", trip_src.dockless_trips(parsed)),
         ):
+            # Gathered by month, so that a batch adds few files however many tasks read it.
             (
                 trip_src.with_month_partition(table)
+                .hint("rebalance", "year", "month")
                 .write.mode("overwrite")
                 .partitionBy("year", "month")
                 .parquet(f"{dest}/{name}/{part}")
             )
         trip_src.quarantined_lines(parsed).write.mode("overwrite").parquet(f"{dest}/quarantine/{part}")
-        _line_runs(parsed.filter("file_ok")).write.mode("overwrite").parquet(f"{dest}/_manifest/{part}")
+        entries = runs.join(files.filter("file_ok"), "source_file").select("source_file", "file_ordinal", "first_line", "last_line")
+        entries.coalesce(1).write.mode("overwrite").parquet(f"{dest}/_manifest/{part}")
     finally:
-        lines.unpersist()
+        runs.unpersist()
         loaded.unpersist()
 
 
@@ -132,7 +139,7 @@ def ingest_new_files(
         )
         query = (
             stream.writeStream.foreachBatch(
-                lambda df, bid, layout=layout: _load_batch(df, bid, layout, dest)
+                lambda df, bid, layout=layout: _load_batch(spark, df, bid, layout, dest)
             )
             .option("checkpointLocation", os.path.join(checkpoint, layout))
             .trigger(availableNow=True)

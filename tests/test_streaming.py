@@ -91,3 +91,9 @@ def test_a_rejected_file_loads_once_repaired(spark, tmp_path):
 def test_a_crash_in_the_first_manifest_write_does_not_stop_restarts(spark, tmp_path):
     os.makedirs(tmp_path / "load" / "_manifest" / "layout=legacy" / "batch=0" / "_temporary")
     assert _load(spark, str(tmp_path), [(A, 2, GOOD)], [(B, 2, GOOD)]) == 2
+
+
+def test_a_batch_writes_one_file_a_month(spark, tmp_path):
+    rows = [(A, n, GOOD) for n in range(2, 400)]
+    assert _load(spark, str(tmp_path), rows) == len(rows)
+    assert len(list((tmp_path / "load" / "trips").rglob("*.parquet"))) == 1
