@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.calendar import date_lit, month_start, wall_micros
+from spokewise.sources.tables import bounded_broadcast, stored_once
 
 DAY_MICROS = 86_400_000_000
 
@@ -35,7 +36,8 @@ def rolling_distinct(presence: DataFrame, key: str, start: str, end: str, days:
     Dates whose window holds no presence row at all give no row; a window
     holding only NULL keys gives 0.
     """
-    p = presence.select("date", key).distinct()
+    # Read several times below, and much smaller than the trips it comes from.
+    p = stored_once(presence.select("date", key).distinct(), "presence")
     nxt = F.lead("date").over(Window.partitionBy(key).orderBy("date"))
     keyed = (
         p.filter(F.col(key).isNotNull())
@@ -203,8 +205,6 @@ def transfer_rate(counts: DataFrame) -> DataFrame:
 
 
 def _with_station(counts: DataFrame, stations: DataFrame) -> DataFrame:
-    from spokewise.sources.tables import bounded_broadcast
-
     st = bounded_broadcast(stations.select(F.col("normalized_id").alias("end_station_id"), "ntaname"))
     return counts.join(st, "end_station_id")
 

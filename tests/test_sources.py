@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from spokewise.sources.trip_files import read_trip_files
+from spokewise.plans import queries as q
 from spokewise.sources.tables import read_table
 
 
@@ -60,3 +61,8 @@ def test_unparseable_line_rejects_its_whole_file(spark):
     assert len(docked) == 2 and len({r.id for r in docked}) == 2
     q = trip_src.quarantined_lines(parsed).collect()
     assert [(r.source_file, r.line_number, r.failed_fields) for r in q] == [("2015-trips/201501-trips/a.csv", 3, "start_time")]
+
+
+def test_trips_are_stored_by_the_tasks_that_read_them(spark, small_tables):
+    tasks = q.trip_ingest(spark, small_tables).rdd.getNumPartitions()
+    assert len(q.trips(spark, small_tables).inputFiles()) <= tasks
