@@ -143,7 +143,7 @@ def build_analysis_tables(
 def analysis_tables_job(spark: SparkSession, tables_dir: str, dest: str) -> DataFrame:
     """Ingest trips once, build stations, then every analysis table; returns the summary."""
     written: list = []
-    parsed = trip_src.parsed_lines(read_table(spark, tables_dir, "legacy_rides"), read_table(spark, tables_dir, "modern_rides"))
+    parsed = trip_src.parsed_lines(read_table(spark, tables_dir, "legacy_rides"), read_table(spark, tables_dir, "modern_rides"), store=True)
     trip_src.write_trip_tables(parsed, dest)
     written += ["trips", "dockless_trips", "quarantine"]
     trips = spark.read.parquet(f"{dest}/trips").select(*trip_src.DOCKED_COLUMNS)
@@ -157,7 +157,7 @@ def trip_files_job(spark: SparkSession, csv_root: str, dest: str) -> DataFrame:
     from spokewise.sources.trip_files import read_trip_files
 
     legacy, modern = read_trip_files(spark, csv_root)
-    trip_src.write_trip_tables(trip_src.parsed_lines(legacy, modern), dest)
+    trip_src.write_trip_tables(trip_src.parsed_lines(legacy, modern, store=True), dest)
     return _summary(spark, dest, ["trips", "dockless_trips", "quarantine"])
 
 
