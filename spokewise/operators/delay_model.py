@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TERMS = ("(Intercept)", "gendermale", "age", "distance_in_miles")
@@ -66,7 +66,7 @@ def fit_delay_model(known: DataFrame) -> DataFrame:
     A term that follows from the ones before it has no coefficient: its
     statistics are NULL, and the others are fitted without it.
     """
-    spark = SparkSession.getActiveSession()
+    spark = known.sparkSession
     x = _design(known)
     y = F.col("difference").cast("double")
     p = len(x)

@@ -256,6 +256,8 @@ def fit_station_weather_models(station_daily: DataFrame, start=START) -> DataFra
             {"station_id": sid, "term": list(TERMS), "estimate": est, "n": n, "converged": bool(ok)}
         )
 
+    # The rows are few but the fits take long, so they are dealt to all cores whatever their size.
+    parts = 4 * station_daily.sparkSession.sparkContext.defaultParallelism
     return (
         station_daily.withColumn("weekday_non_holiday", F.col("dow").between(1, 5) & ~F.col("holiday"))
         .filter(
@@ -266,6 +268,7 @@ def fit_station_weather_models(station_daily: DataFrame, start=START) -> DataFra
             & F.col("snow_depth").isNotNull()
         )
         .select(*cols)
+        .repartition(parts, "station_id")
         .groupBy("station_id")
         .applyInPandas(fit_one, "station_id string, term string, estimate double, n bigint, converged boolean")
     )

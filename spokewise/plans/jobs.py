@@ -9,6 +9,10 @@ row count.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +40,24 @@ def _store(spark: SparkSession, df: DataFrame, dest: str, name: str, written: li
     return out
 
 
+def _together(*steps: Callable[[list], None]) -> list:
+    """Run steps that don't need each other at the same time; returns the tables they wrote, in the order of the steps.
+
+    Most tables are small, so one job alone leaves most cores idle.
+    """
+    written = [[] for _ in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for done in [pool.submit(inheritable_thread_target(step), names) for step, names in zip(steps, written)]:
+            done.result()
+    return [name for names in written for name in names]
+
+
 def _summary(spark: SparkSession, dest: str, written: list) -> DataFrame:
-    counts = [(name, spark.read.parquet(f"{dest}/{name}").count()) for name in written]
+    def rows(name: str) -> tuple[str, int]:
+        return name, spark.read.parquet(f"{dest}/{name}").count()
+
+    with ThreadPoolExecutor(8) as pool:
+        counts = list(pool.map(inheritable_thread_target(rows), written))
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
@@ -61,7 +81,7 @@ def build_station_registry(
 def build_analysis_tables(
     spark: SparkSession, trips: DataFrame, st: DataFrame, tables_dir: str, dest: str, written: list
 ) -> None:
-    """Every derived analysis table, in dependency order."""
+    """Every derived analysis table, in dependency order; groups of tables that don't need each other are built at the same time."""
     weather = _store(spark, weather_src.weather_load(read_table(spark, tables_dir, "weather_daily")), dest, "weather", written)
     raw_legs = read_table(spark, tables_dir, "route_legs")
     legs = _store(spark, route_src.route_legs_load(raw_legs), dest, "route_legs", written)
@@ -70,74 +90,83 @@ def build_analysis_tables(
         fetched = _store(spark, route_src.directions_to_legs(read_table(spark, tables_dir, "directions")), dest, "directions_legs", written)
         _store(spark, route_src.append_route_legs(legs, fetched), dest, "route_legs_with_directions", written)
 
-    od = _store(spark, demand.pair_counts(trips, ANALYSIS_SINCE), dest, "station_pair_counts", written)
-    rush = _store(spark, demand.pair_counts(trips, ANALYSIS_SINCE, rush_hour=True), dest, "rush_hour_pair_counts", written)
-    _store(spark, demand.ranked_pairs(od, st), dest, "ranked_station_pairs", written)
-    _store(spark, demand.ranked_pairs(rush, st), dest, "ranked_rush_hour_pairs", written)
-    _store(spark, demand.neighbourhood_flows(od, st), dest, "neighbourhood_flows", written)
-    hourly = _store(spark, demand.weekday_hourly_pair_counts(trips, ANALYSIS_SINCE), dest, "weekday_hourly_pair_counts", written)
-    boroughs = _store(spark, demand.borough_hourly_flows(hourly, st), dest, "borough_hourly_flows", written)
-    _store(spark, demand.cross_borough_flows(boroughs), dest, "cross_borough_hourly_flows", written)
-    _store(spark, demand.taxi_zone_travel_times(trips, st, read_table(spark, tables_dir, "taxi_zones")), dest, "taxi_zone_travel_times", written)
-    _store(spark, demand.hourly_profile(trips, ANALYSIS_SINCE), dest, "hourly_profile", written)
-    _store(spark, demand.stations_used(st, trips, ANALYSIS_SINCE), dest, "stations_used", written)
-
-    presence = _store(spark, fleet.daily_station_presence(trips), dest, "daily_station_presence", written)
-    active = _store(spark, fleet.rolling_distinct(presence, "station_id", *ROLLING, "stations"), dest, "rolling_active_stations", written)
-    bikes = _store(spark, fleet.daily_bike_presence(trips), dest, "daily_bike_presence", written)
-    _store(spark, fleet.rolling_distinct(bikes, "bike_id", *ROLLING, "bikes"), dest, "rolling_active_bikes", written)
-    daily = _store(spark, demand.daily_trips_weather(trips, weather, active), dest, "daily_trips_weather", written)
-    weather_src.export_weather(daily, f"{dest}/daily_trips_weather_csv")
-    _store(spark, demand.trailing_daily_trips(daily), dest, "trailing_daily_trips", written)
-    _store(spark, demand.dow_average_trips(daily, ANALYSIS_SINCE), dest, "dow_average_trips", written)
-    sdw = _store(spark, demand.station_daily_weather(trips, weather, st), dest, "station_daily_weather", written)
-
-    drops = _store(spark, fleet.bike_next_trip(trips), dest, "bike_next_trip", written)
-    stands = _store(spark, fleet.bike_next_trip(trips, ties=fleet.BY_STOP), dest, "bike_next_trip_by_stop", written)
-    _store(spark, fleet.long_gaps(stands), dest, "bike_next_trip_gap", written)
-    _store(spark, fleet.station_bike_stock(stands), dest, "station_bike_stock", written)
-    by_station = _store(spark, fleet.station_transfers(drops), dest, "station_transfers", written)
-    by_month = _store(spark, fleet.station_month_transfers(drops), dest, "station_month_transfers", written)
-    by_hour = _store(spark, fleet.station_hour_transfers(drops), dest, "station_hour_transfers", written)
-    _store(spark, fleet.transfer_rate(by_station), dest, "transfer_rate", written)
-    _store(spark, fleet.neighbourhood_transfer_rate(by_station, st), dest, "neighbourhood_transfer_rate", written)
-    _store(spark, fleet.neighbourhood_hour_transfer_rate(by_hour, st), dest, "neighbourhood_hour_transfer_rate", written)
-    _store(spark, fleet.monthly_transfer_rate(by_month), dest, "monthly_transfer_rate", written)
-
-    expected = _store(spark, routes.expected_durations(legs), dest, "expected_durations", written)
-    _store(spark, routes.segment_traffic(od, legs), dest, "segment_traffic", written)
-    speeds = _store(spark, speed.ride_speeds(speed.rush_hour_rides(trips, expected)), dest, "ride_speeds", written)
-    _store(spark, exact_quantiles(speeds, "trip_mph").withColumnRenamed("value", "trip_mph"), dest, "speed_quantiles", written)
-    _store(spark, approx_quantiles(speeds, "trip_mph").withColumnRenamed("value", "trip_mph"), dest, "speed_quantiles_approx", written)
-    _store(spark, speed.speed_by_user_type(speeds), dest, "speed_by_user_type", written)
-    known = _store(spark, speed.known_subscribers(speeds), dest, "known_subscriber_rides", written)
-    _store(spark, speed.speed_by_cohort(known), dest, "speed_by_cohort", written)
-    _store(spark, speed.delay_by_age(known), dest, "delay_by_age", written)
-    _store(spark, speed.speed_by_distance(known), dest, "speed_by_distance", written)
-    fit = _store(spark, delay_model.fit_delay_model(known), dest, "delay_model_fit", written)
-    scored = _store(spark, delay_model.score_delay(known, fit), dest, "delay_model_scores", written)
-    _store(spark, delay_model.delay_error_by(scored, "gender"), dest, "delay_error_by_gender", written)
-    _store(spark, delay_model.delay_error_by(scored, "age"), dest, "delay_error_by_age", written)
-    tenth = scored.withColumn("granular_distance_bucket", speed.tenth_of_mile(F.col("distance_in_miles")))
-    _store(spark, delay_model.delay_error_by(tenth, "granular_distance_bucket"), dest, "delay_error_by_distance", written)
-
-    model = wm.fit_weather_model(daily)
-    _store(spark, model.coefficients(spark), dest, "weather_model_fit", written)
-    _store(spark, model.summary(spark), dest, "weather_model_summary", written)
-    scores = _store(spark, wm.score_weather(daily, model.theta), dest, "weather_model_scores", written)
-    bands = {name: getattr(wm, name)(scores) for name in ("trips_by_temperature", "trips_by_precipitation", "trips_by_snow_depth")}
-    bands = [_store(spark, df, dest, name, written) for name, df in bands.items()]
-    _store(spark, wm.long_bands(*bands), dest, "weather_bands_long", written)
-    _store(spark, wm.residual_histogram(scores), dest, "residual_histogram", written)
-    trailing = _store(spark, wm.trailing_actual_vs_predicted(scores), dest, "trailing_actual_vs_predicted", written)
-    _store(spark, wm.long_series(trailing), dest, "actual_vs_predicted_long", written)
-    _store(spark, wm.temperature_response(spark, model.theta), dest, "temperature_response", written)
-    _store(spark, wm.fit_station_weather_models(sdw), dest, "station_weather_model_fit", written)
-
-    hourly_classes = _store(spark, privacy.hourly_anonymity_classes(trips), dest, "hourly_anonymity_classes", written)
-    daily_classes = _store(spark, privacy.daily_anonymity_classes(trips), dest, "daily_anonymity_classes", written)
-    _store(spark, privacy.unique_trip_fraction(hourly_classes, daily_classes), dest, "unique_trip_fraction", written)
-    _store(spark, privacy.unique_fraction_by_demographic(hourly_classes), dest, "unique_fraction_by_demographic", written)
+    def flows(written: list) -> None:
+        od = _store(spark, demand.pair_counts(trips, ANALYSIS_SINCE), dest, "station_pair_counts", written)
+        rush = _store(spark, demand.pair_counts(trips, ANALYSIS_SINCE, rush_hour=True), dest, "rush_hour_pair_counts", written)
+        _store(spark, demand.ranked_pairs(od, st), dest, "ranked_station_pairs", written)
+        _store(spark, demand.ranked_pairs(rush, st), dest, "ranked_rush_hour_pairs", written)
+        _store(spark, demand.neighbourhood_flows(od, st), dest, "neighbourhood_flows", written)
+        hourly = _store(spark, demand.weekday_hourly_pair_counts(trips, ANALYSIS_SINCE), dest, "weekday_hourly_pair_counts", written)
+        boroughs = _store(spark, demand.borough_hourly_flows(hourly, st), dest, "borough_hourly_flows", written)
+        _store(spark, demand.cross_borough_flows(boroughs), dest, "cross_borough_hourly_flows", written)
+        _store(spark, demand.taxi_zone_travel_times(trips, st, read_table(spark, tables_dir, "taxi_zones")), dest, "taxi_zone_travel_times", written)
+        _store(spark, demand.hourly_profile(trips, ANALYSIS_SINCE), dest, "hourly_profile", written)
+        _store(spark, demand.stations_used(st, trips, ANALYSIS_SINCE), dest, "stations_used", written)
+        _store(spark, routes.segment_traffic(od, legs), dest, "segment_traffic", written)
+
+    def days(written: list) -> None:
+        presence = _store(spark, fleet.daily_station_presence(trips), dest, "daily_station_presence", written)
+        active = _store(spark, fleet.rolling_distinct(presence, "station_id", *ROLLING, "stations"), dest, "rolling_active_stations", written)
+        bikes = _store(spark, fleet.daily_bike_presence(trips), dest, "daily_bike_presence", written)
+        _store(spark, fleet.rolling_distinct(bikes, "bike_id", *ROLLING, "bikes"), dest, "rolling_active_bikes", written)
+        daily = _store(spark, demand.daily_trips_weather(trips, weather, active), dest, "daily_trips_weather", written)
+        weather_src.export_weather(daily, f"{dest}/daily_trips_weather_csv")
+        _store(spark, demand.trailing_daily_trips(daily), dest, "trailing_daily_trips", written)
+        _store(spark, demand.dow_average_trips(daily, ANALYSIS_SINCE), dest, "dow_average_trips", written)
+
+        model = wm.fit_weather_model(daily)
+        _store(spark, model.coefficients(spark), dest, "weather_model_fit", written)
+        _store(spark, model.summary(spark), dest, "weather_model_summary", written)
+        scores = _store(spark, wm.score_weather(daily, model.theta), dest, "weather_model_scores", written)
+        bands = {name: getattr(wm, name)(scores) for name in ("trips_by_temperature", "trips_by_precipitation", "trips_by_snow_depth")}
+        bands = [_store(spark, df, dest, name, written) for name, df in bands.items()]
+        _store(spark, wm.long_bands(*bands), dest, "weather_bands_long", written)
+        _store(spark, wm.residual_histogram(scores), dest, "residual_histogram", written)
+        trailing = _store(spark, wm.trailing_actual_vs_predicted(scores), dest, "trailing_actual_vs_predicted", written)
+        _store(spark, wm.long_series(trailing), dest, "actual_vs_predicted_long", written)
+        _store(spark, wm.temperature_response(spark, model.theta), dest, "temperature_response", written)
+
+    def station_days(written: list) -> None:
+        sdw = _store(spark, demand.station_daily_weather(trips, weather, st), dest, "station_daily_weather", written)
+        _store(spark, wm.fit_station_weather_models(sdw), dest, "station_weather_model_fit", written)
+
+    def drop_offs(written: list) -> None:
+        drops = _store(spark, fleet.bike_next_trip(trips), dest, "bike_next_trip", written)
+        stands = _store(spark, fleet.bike_next_trip(trips, ties=fleet.BY_STOP), dest, "bike_next_trip_by_stop", written)
+        _store(spark, fleet.long_gaps(stands), dest, "bike_next_trip_gap", written)
+        _store(spark, fleet.station_bike_stock(stands), dest, "station_bike_stock", written)
+        by_station = _store(spark, fleet.station_transfers(drops), dest, "station_transfers", written)
+        by_month = _store(spark, fleet.station_month_transfers(drops), dest, "station_month_transfers", written)
+        by_hour = _store(spark, fleet.station_hour_transfers(drops), dest, "station_hour_transfers", written)
+        _store(spark, fleet.transfer_rate(by_station), dest, "transfer_rate", written)
+        _store(spark, fleet.neighbourhood_transfer_rate(by_station, st), dest, "neighbourhood_transfer_rate", written)
+        _store(spark, fleet.neighbourhood_hour_transfer_rate(by_hour, st), dest, "neighbourhood_hour_transfer_rate", written)
+        _store(spark, fleet.monthly_transfer_rate(by_month), dest, "monthly_transfer_rate", written)
+
+    def rides(written: list) -> None:
+        expected = _store(spark, routes.expected_durations(legs), dest, "expected_durations", written)
+        speeds = _store(spark, speed.ride_speeds(speed.rush_hour_rides(trips, expected)), dest, "ride_speeds", written)
+        _store(spark, exact_quantiles(speeds, "trip_mph").withColumnRenamed("value", "trip_mph"), dest, "speed_quantiles", written)
+        _store(spark, approx_quantiles(speeds, "trip_mph").withColumnRenamed("value", "trip_mph"), dest, "speed_quantiles_approx", written)
+        _store(spark, speed.speed_by_user_type(speeds), dest, "speed_by_user_type", written)
+        known = _store(spark, speed.known_subscribers(speeds), dest, "known_subscriber_rides", written)
+        _store(spark, speed.speed_by_cohort(known), dest, "speed_by_cohort", written)
+        _store(spark, speed.delay_by_age(known), dest, "delay_by_age", written)
+        _store(spark, speed.speed_by_distance(known), dest, "speed_by_distance", written)
+        fit = _store(spark, delay_model.fit_delay_model(known), dest, "delay_model_fit", written)
+        scored = _store(spark, delay_model.score_delay(known, fit), dest, "delay_model_scores", written)
+        _store(spark, delay_model.delay_error_by(scored, "gender"), dest, "delay_error_by_gender", written)
+        _store(spark, delay_model.delay_error_by(scored, "age"), dest, "delay_error_by_age", written)
+        tenth = scored.withColumn("granular_distance_bucket", speed.tenth_of_mile(F.col("distance_in_miles")))
+        _store(spark, delay_model.delay_error_by(tenth, "granular_distance_bucket"), dest, "delay_error_by_distance", written)
+
+    def classes(written: list) -> None:
+        hourly_classes = _store(spark, privacy.hourly_anonymity_classes(trips), dest, "hourly_anonymity_classes", written)
+        daily_classes = _store(spark, privacy.daily_anonymity_classes(trips), dest, "daily_anonymity_classes", written)
+        _store(spark, privacy.unique_trip_fraction(hourly_classes, daily_classes), dest, "unique_trip_fraction", written)
+        _store(spark, privacy.unique_fraction_by_demographic(hourly_classes), dest, "unique_fraction_by_demographic", written)
+
+    written += _together(station_days, flows, days, drop_offs, rides, classes)
 
 
 def analysis_tables_job(spark: SparkSession, tables_dir: str, dest: str) -> DataFrame:

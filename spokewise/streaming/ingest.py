@@ -46,9 +46,10 @@ def line_schema(fields) -> StructType:
 
 def _manifest(spark: SparkSession, root: str, layout: str, batch_id: int) -> DataFrame:
     """Runs of lines that other batches of this layout have loaded; empty before the first batch is done."""
-    if not path_exists(spark, root):
+    own = f"{root}/layout={layout}"  # the other layout may be loading at the same time
+    if not path_exists(spark, own):
         return spark.createDataFrame([], MANIFEST)
-    return spark.read.schema(MANIFEST).parquet(root).filter((F.col("layout") == layout) & (F.col("batch") != batch_id))
+    return spark.read.schema(MANIFEST).option("basePath", root).parquet(own).filter(F.col("batch") != batch_id)
 
 
 def _line_runs(lines: DataFrame) -> DataFrame:
@@ -128,16 +129,17 @@ def ingest_new_files(
     """Load every trip file that has landed since the last run, once.
 
     ``landing`` maps a layout name ('legacy', 'modern') to its landing
-    folder. Runs each layout's stream until the files present have been
-    processed, then returns.
+    folder. Runs the layouts' streams side by side until the files present have
+    been processed, then returns.
     """
+    queries = []
     for layout, folder in landing.items():
         stream = (
             spark.readStream.schema(line_schema(LAYOUTS[layout]))
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(folder)
         )
-        query = (
+        queries.append(
             stream.writeStream.foreachBatch(
                 lambda df, bid, layout=layout: _load_batch(spark, df, bid, layout, dest)
             )
@@ -145,7 +147,12 @@ def ingest_new_files(
             .trigger(availableNow=True)
             .start()
         )
-        query.awaitTermination()
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()  # the others, if one has failed
 
 
 def read_loaded(spark: SparkSession, dest: str, table: str = "trips") -> DataFrame:

@@ -1,7 +1,10 @@
 """Physical plans: no row-at-a-time Python, no nested-loop joins, filters reach the scan."""
 
+import threading
+
 import pytest
 
+from spokewise.plans import jobs
 from spokewise.plans import queries as q
 
 
@@ -25,3 +28,15 @@ def test_since_filter_and_columns_reach_the_trip_scan(spark, small_tables):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(start_time,2015-09-01T00:00)" in plan
     assert "ReadSchema: struct<start_time:timestamp_ntz,start_station_id:string,end_station_id:string>" in plan
+
+
+def test_steps_that_need_nothing_of_each_other_run_at_the_same_time():
+    meet = threading.Barrier(2, timeout=30)
+
+    def step(name):
+        def run(written):
+            meet.wait()
+            written.append(name)
+        return run
+
+    assert jobs._together(step("a"), step("b")) == ["a", "b"]
