@@ -23,7 +23,7 @@ def _write_files(lines_df, root, layout_fields):
 
 
 def test_csv_round_trip_keeps_files_lines_and_layouts(spark, small_tables):
-    from spokewise.sources.trips import LEGACY_FIELDS, MODERN_FIELDS
+    from spokewise.sources.trips import LEGACY_FIELDS, MODERN_FIELDS, typed_lines
 
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     legacy = read_table(spark, small_tables, "legacy_rides").filter(F.col("source_file").rlike("^201[45]"))
@@ -39,6 +39,9 @@ def test_csv_round_trip_keeps_files_lines_and_layouts(spark, small_tables):
         a, b = key(got, fields), key(want, fields)
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0
+    for got, want, layout in zip(read_trip_files(spark, root, typed=True), (legacy, modern), ("legacy", "modern")):
+        a, b = got, typed_lines(want, layout)
+        assert a.columns == b.columns and a.count() == b.count() and a.exceptAll(b).count() == 0
 
 
 def test_unparseable_line_rejects_its_whole_file(spark):
@@ -68,3 +71,10 @@ def test_unparseable_line_rejects_its_whole_file(spark):
 def test_trips_are_stored_by_the_tasks_that_read_them(spark, small_tables):
     tasks = q.trip_ingest(spark, small_tables).rdd.getNumPartitions()
     assert len(q.trips(spark, small_tables).inputFiles()) <= tasks
+
+
+def test_trips_are_stored_in_fewer_bytes_than_by_default(spark, small_tables, tmp_path):
+    stored = [f.removeprefix("file://") for f in q.trips(spark, small_tables).inputFiles()]
+    spark.read.parquet(*stored).write.parquet(str(tmp_path / "plain"))
+    plain = [tmp_path / "plain" / f for f in os.listdir(tmp_path / "plain") if f.endswith(".parquet")]
+    assert sum(map(os.path.getsize, stored)) < 0.9 * sum(map(os.path.getsize, plain))
