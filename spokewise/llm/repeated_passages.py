@@ -299,9 +299,10 @@ def remove_repeated_passages(docs: DataFrame, least: int = 200, doc_id: str = "d
     if not unsettled.filter("crowded").isEmpty():
         matched = matched.union(_crowded_runs(whole.join(unsettled.filter("crowded"), "key", "left_semi"), least))
     matched = stored(matched, "repeated-runs")
-    covered = found.join(matched, "piece").groupBy(*ADDRESS).agg(
-        F.collect_list(F.struct((F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("end") + least - 1).alias("b"))).alias("covered")
-    )
+    # One row per piece, so that a piece with many copies and many runs doesn't give a row for each pair of them.
+    runs = matched.groupBy("piece").agg(F.collect_set(F.struct("first", "end")).alias("runs"))
+    spans = F.transform("runs", lambda r: F.struct((F.col("start") + r["first"]).alias("a"), (F.col("start") + r["end"] + least - 1).alias("b")))
+    covered = found.join(runs, "piece").groupBy(*ADDRESS).agg(F.flatten(F.collect_list(spans)).alias("covered"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
