@@ -93,14 +93,15 @@ def bike_next_trip(trips: DataFrame, chunks: int | None = None, ties=("id",)) ->
     of a (bike, start second) key, so a bike holding a large share of all
     trips spans many chunks and many tasks. ``lead`` runs within each chunk;
     a chunk's last row takes the first row of the next chunk when it is the
-    same bike, from a table of one row per chunk.
+    same bike, from a table of one row per chunk. Quantiles are keys of trips,
+    so the first row of a chunk is among the few whose key is its lower bound.
     """
     from pyspark.ml.feature import Bucketizer
 
     spark = trips.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # A double holds any bike id. Rounding may join seconds of one bike in a chunk, but never changes their order.
-    key = F.col("bike_id").cast("double") * (1 << 35) + F.floor(wall_micros(F.col("start_time")) / 1_000_000)
+    # A double holds any bike id, and no two bikes overlap in years of four digits. Rounding may join seconds of one bike, but never changes their order.
+    key = F.col("bike_id").cast("double") * (1 << 39) + F.floor(wall_micros(F.col("start_time")) / 1_000_000)
     keyed = (
         trips.filter(F.col("bike_id").isNotNull())
         .select("id", "bike_id", "start_time", "stop_time", "start_station_id", "end_station_id")
@@ -109,14 +110,16 @@ def bike_next_trip(trips: DataFrame, chunks: int | None = None, ties=("id",)) ->
     cuts = keyed.stat.approxQuantile("k", [i / n for i in range(1, n)], 1.0 / (10 * n))
     splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
     chunked = Bucketizer(splits=splits, inputCol="k", outputCol="chunk", handleInvalid="keep").transform(keyed)
-    order = [c for name in ("bike_id", "start_time", *ties) for c in (F.col(name).isNull(), F.col(name))]
-    w = Window.partitionBy("chunk").orderBy(*order)
+    columns = ("bike_id", "start_time", *ties)
+    # The key comes first, as it alone tells most trips apart and sorts as a plain number.
+    w = Window.partitionBy("chunk").orderBy(*(F.asc_nulls_last(name) for name in ("k", *columns)))
     nxt = F.lead(F.struct("bike_id", "start_station_id", "start_time")).over(w)
     within = chunked.withColumn("nxt", nxt)
-    firsts = chunked.groupBy("chunk").agg(
-        F.min_by(F.struct("bike_id", "start_station_id", "start_time"), F.struct(*order)).alias("first")
+    order = F.struct(*(c for name in columns for c in (F.col(name).isNull(), F.col(name))))
+    firsts = chunked.filter(F.col("k").isin(cuts) | F.col("k").isNull()).groupBy("chunk").agg(
+        F.min_by(F.struct("bike_id", "start_station_id", "start_time"), order).alias("following")
     )
-    following = firsts.select("chunk", F.lead("first").over(Window.orderBy("chunk")).alias("following"))
+    following = firsts.withColumn("chunk", F.col("chunk") - 1)
     after = F.coalesce(F.col("nxt"), F.col("following"))
     same = after["bike_id"] == F.col("bike_id")
     return (

@@ -260,6 +260,15 @@ def test_next_trip_with_one_hot_bike_across_many_partitions(spark):
     assert got == want
 
 
+def test_next_trip_keeps_bikes_apart_at_any_date(spark):
+    # Made-up mistyped years: such a trip is still its own bike's next one, in whichever chunk it lies.
+    days = [dt.datetime(2015, 1, d) for d in range(1, 21)]
+    starts = [(bike, t) for bike in (1, 2, 3) for t in [*days, dt.datetime(9015, 1, 1)]]
+    rows = [(i, bike, t, t, f"S{i}", "E") for i, (bike, t) in enumerate(starts)]
+    got = {r.id: r.next_start_station_id for r in fleet.bike_next_trip(spark.createDataFrame(rows, TRIP_SCHEMA), chunks=9).collect()}
+    assert got == {a[0]: b[4] for a, b in zip(rows, rows[1:]) if a[1] == b[1]}
+
+
 @pytest.mark.parametrize("per_day", [10, 100])
 def test_weather_fit_finds_planted_parameters(per_day):
     """Days made up from known parameters, without noise."""
